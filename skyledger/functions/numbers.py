@@ -77,3 +77,25 @@ def half_even_ratio(num: Column | str, den: Column | str, places: int) -> Column
 def half_even_mean(total: Column | str, count: Column | str, places: int) -> Column:
     """Mean of integers rounded half-even to ``places`` decimals, exactly; NULL if no rows."""
     return half_even_ratio(total, count, places)
+
+
+def half_even_decimal_ratio(num: Column | str, den: Column | str, places: int) -> Column:
+    """num / den for a non-negative exact decimal ``num`` and a positive count ``den``,
+    rounded half-even to ``places`` decimals, exactly.
+
+    The quotient from decimal division may be off by one in its last place; the
+    exact remainder corrects it before the rounding decision.
+    """
+    scaled = col_(num).cast("decimal(38,9)") * F.lit(10 ** places)
+    d = col_(den).cast("decimal(20,0)")
+    d_safe = F.when(d == 0, F.lit(1).cast("decimal(20,0)")).otherwise(d)
+    q0 = F.floor(scaled / d_safe).cast("decimal(38,0)")
+    r0 = scaled - q0 * d_safe
+    q = F.when(r0 < 0, q0 - 1).when(r0 >= d_safe, q0 + 1).otherwise(q0)
+    r = scaled - q * d_safe
+    rounded = (
+        F.when(r * 2 > d_safe, q + 1)
+        .when((r * 2 == d_safe) & (F.pmod(q, F.lit(2)) == 1), q + 1)
+        .otherwise(q)
+    )
+    return F.when(d != 0, (rounded / F.lit(10 ** places)).cast("double"))
