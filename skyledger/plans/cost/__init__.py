@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import round_money
+from skyledger.operators import batching as BT
 from skyledger.operators import billing as B
+from skyledger.operators import incremental as I
 from skyledger.operators import cost_points as CP
 from skyledger.operators import cost_rollups as R
 from skyledger.sources.tables import Tables
@@ -253,3 +256,97 @@ def latest_attribute(spark: SparkSession, root: str) -> DataFrame:
             "billing_period"
         )
     )
+
+
+# --------------------------------------------------------------------------- incremental
+
+
+def _records_of_recency(c: CostInputs, recency: int) -> DataFrame:
+    """Cost records of the export ``recency`` places from the newest in each period."""
+    exports = B.ranked_exports(c.rows).where(F.col("recency") == recency)
+    rows = B.rows_of_exports(c.rows, exports)
+    return B.cost_records(rows, c.rules, extra=("product_name", "service_name_text"))
+
+
+POINT_IDENTITY = ["name", "ts", "service", "service_name", "region", "billing_period", "date"]
+
+
+def changed_cost_points(spark: SparkSession, root: str) -> DataFrame:
+    """Service points of each period's newest export that are new or revised against
+    those built from the export before it."""
+    c = CostInputs(spark, root)
+
+    def points(recency: int) -> DataFrame:
+        records = _records_of_recency(c, recency)
+        return CP.service_points(R.by_day_service_region(records, c.names(records)))
+
+    changed = I.changed_points(points(1), points(2), POINT_IDENTITY)
+    return changed.select(
+        "name", "billing_period", "date", "service", "region", "value", "previous", "change"
+    )
+
+
+def cost_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
+    """For every export of every period: its monthly summary's size and total, and
+    whether the summary differs from the previous export's."""
+    rows = Tables(spark, root).billing_rows
+    exports = B.ranked_exports(rows)
+    kept = B.kept_rows(B.rows_of_exports(rows, exports)).withColumn("service", B.service_code())
+    per_service = kept.groupBy("billing_period", "export_id", "service").agg(
+        F.sum("cost").alias("cost")
+    ).withColumn("rounded", round_money("cost"))
+    summary = per_service.groupBy("billing_period", "export_id").agg(
+        F.count(F.lit(1)).alias("services"),
+        F.sum("cost").alias("exact_total"),
+        F.sum(F.xxhash64("service", "rounded").cast("decimal(38,0)")).alias("digest_a"),
+        F.sum(F.hash("service", "rounded").cast("decimal(38,0)")).alias("digest_b"),
+    )
+    joined = exports.join(summary, ["billing_period", "export_id"], "left").select(
+        "billing_period", "export_id", "exported_at",
+        F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
+        F.coalesce(round_money("exact_total"), F.lit(0).cast("decimal(28,6)")).alias("total"),
+        F.to_json(F.struct("services", "digest_a", "digest_b", "exact_total")).alias("_d"),
+    )
+    d = F.struct("services", "total", "_d")
+    w = Window.partitionBy("billing_period").orderBy("exported_at", "export_id")
+    return joined.select(
+        "billing_period", "export_id", "exported_at", "services", "total",
+        F.coalesce(F.lag(d).over(w) != d, F.lit(True)).alias("changed"),
+    )
+
+
+def cost_records_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current line items of each period after applying every export in order,
+    with whether an earlier export held a different cost and how many did.
+
+    One aggregate per (period, line item) over all exports: the newest export's
+    row wins and the history counts come along, with no second pass.
+    """
+    rows = Tables(spark, root).billing_rows
+    exports = B.ranked_exports(rows).select("billing_period", "export_id", "recency")
+    marked = B.with_period(rows).join(exports, ["billing_period", "export_id"])
+    text = F.coalesce(F.col("unblended_cost"), F.lit("\u0000"))
+    newest = F.when(F.col("recency") == 1, F.lit(1))
+    per_item = marked.groupBy("billing_period", "line_item_id").agg(
+        F.count_distinct("export_id").alias("versions"),
+        (F.min(text) != F.max(text)).alias("revised"),
+        F.max_by("export_id", newest).alias("export_id"),
+        F.max_by("unblended_cost", newest).alias("unblended_cost"),
+        F.max(newest).alias("_in_newest"),
+    )
+    return per_item.where(F.col("_in_newest") == 1).select(
+        "billing_period", "line_item_id", "export_id", "unblended_cost", "revised", "versions"
+    )
+
+
+def metric_payload_batches(spark: SparkSession, root: str, size: int = 500) -> DataFrame:
+    """Service points cut into consecutive payloads of at most ``size`` points."""
+    points = cost_service_points(spark, root)
+    order = ["name", "billing_period", "date", "service", "region"]
+    batched = BT.cut_batches(points, ["name", "billing_period", "date"], ["service", "region"], size)
+    bounds = BT.batch_bounds(batched, order, ["name", "date"])
+    return bounds.select(
+        "batch", "points",
+        F.col("_first.name").alias("first_name"), F.col("_first.date").alias("first_date"),
+        F.col("_last.name").alias("last_name"), F.col("_last.date").alias("last_date"),
+    )

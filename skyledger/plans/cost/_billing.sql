@@ -21,16 +21,19 @@ export_rows AS (
 latest_rows AS (
   SELECT * FROM export_rows WHERE recency = 1
 ),
-latest_outcomes AS (
+export_outcomes AS (
   SELECT *,
     TRY_CAST(unblended_cost AS DECIMAL(28,10)) AS cost_dec,
     CASE WHEN NOT coalesce(line_item_type IN ('Usage', 'SavingsPlanCoveredUsage', 'DiscountedUsage', 'RIFee', 'SavingsPlanRecurringFee'), false) THEN 'wrong_type'
          WHEN TRY_CAST(unblended_cost AS DECIMAL(28,10)) IS NULL OR TRY_CAST(unblended_cost AS DECIMAL(28,10)) = 0 THEN 'zero_cost'
          ELSE 'kept' END AS outcome
-  FROM latest_rows
+  FROM export_rows
+),
+latest_outcomes AS (
+  SELECT * FROM export_outcomes WHERE recency = 1
 ),
 kept AS (
-  SELECT * FROM latest_outcomes WHERE outcome = 'kept'
+  SELECT * FROM export_outcomes WHERE outcome = 'kept'
 ),
 service_rules AS (
   SELECT pattern, arg_min(value, priority) AS display FROM lookup_rules WHERE kind = 'service_name' GROUP BY pattern
@@ -46,13 +49,16 @@ kept_normal AS (
     coalesce(regexp_replace(coalesce(nullif(k.region_code, ''), nullif(k.region_name, '')), '([0-9])[a-z]$', '\1'), 'global') AS region
   FROM kept k
 ),
-kept_named AS (
+export_named AS (
   SELECT n.* EXCLUDE (service_name),
     coalesce(s.display, nullif(n.product_name, ''), nullif(n.service_name_text, ''), n.service) AS service_name
   FROM kept_normal n LEFT JOIN service_rules s ON s.pattern = n.service
 ),
+kept_named AS (
+  SELECT * FROM export_named WHERE recency = 1
+),
 usage_pairs AS (
-  SELECT DISTINCT service, usage_type FROM kept_named
+  SELECT DISTINCT service, usage_type FROM export_named
 ),
 usage_matches AS (
   SELECT p.service, p.usage_type, arg_min(r.value, r.priority) AS matched
@@ -70,7 +76,7 @@ usage_groups AS (
     ON m.service = p.service AND m.usage_type IS NOT DISTINCT FROM p.usage_type
 ),
 tag_values AS (
-  SELECT n.billing_period, n.line_item_id,
+  SELECT n.export_id, n.line_item_id,
     lower(coalesce(
       nullif(regexp_replace(list_filter(n.tags, lambda t: t.key = 'user:Application')[1].value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ''),
       nullif(regexp_replace(list_filter(n.tags, lambda t: t.key = 'user:application')[1].value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ''),
@@ -84,55 +90,58 @@ tag_values AS (
       nullif(regexp_replace(list_filter(n.tags, lambda t: t.key = 'user:service')[1].value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), ''),
       nullif(regexp_replace(list_filter(n.tags, lambda t: t.key = 'user:Environment')[1].value, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '')
     )) AS tag
-  FROM kept_named n
+  FROM export_named n
 ),
 alias_rules AS (
   SELECT lower(pattern) AS alias, priority, value FROM lookup_rules WHERE kind = 'app_alias'
 ),
 tag_exact AS (
-  SELECT t.billing_period, t.line_item_id, arg_min(a.value, a.priority) AS app
+  SELECT t.export_id, t.line_item_id, arg_min(a.value, a.priority) AS app
   FROM tag_values t JOIN alias_rules a ON t.tag = a.alias
-  GROUP BY t.billing_period, t.line_item_id
+  GROUP BY t.export_id, t.line_item_id
 ),
 tag_contained AS (
-  SELECT t.billing_period, t.line_item_id,
+  SELECT t.export_id, t.line_item_id,
     arg_min(a.value, (-length(a.alias), a.priority)) AS app
   FROM tag_values t JOIN alias_rules a ON contains(t.tag, a.alias)
-  GROUP BY t.billing_period, t.line_item_id
+  GROUP BY t.export_id, t.line_item_id
 ),
 tag_apps AS (
-  SELECT t.billing_period, t.line_item_id,
+  SELECT t.export_id, t.line_item_id,
     coalesce(e.app, c.app,
       nullif(regexp_replace(regexp_replace(t.tag, '[^a-z0-9_-]', '-', 'g'), '^-+|-+$', '', 'g'), '')) AS tag_app
   FROM tag_values t
-  LEFT JOIN tag_exact e USING (billing_period, line_item_id)
-  LEFT JOIN tag_contained c USING (billing_period, line_item_id)
+  LEFT JOIN tag_exact e USING (export_id, line_item_id)
+  LEFT JOIN tag_contained c USING (export_id, line_item_id)
 ),
 resource_names AS (
-  SELECT n.billing_period, n.line_item_id,
+  SELECT n.export_id, n.line_item_id,
     split_part(regexp_replace(
       CASE WHEN starts_with(n.resource_id, 'arn:') THEN split_part(n.resource_id, ':', -1) ELSE n.resource_id END,
       '/+$', ''), '/', -1) AS rname
-  FROM kept_named n
+  FROM export_named n
   WHERE n.resource_id IS NOT NULL AND n.resource_id <> '' AND n.resource_id <> '-'
 ),
 resource_apps AS (
-  SELECT r.billing_period, r.line_item_id, arg_min(x.value, x.priority) AS resource_app
+  SELECT r.export_id, r.line_item_id, arg_min(x.value, x.priority) AS resource_app
   FROM resource_names r JOIN lookup_rules x ON x.kind = 'resource_app' AND regexp_matches(r.rname, x.pattern)
-  GROUP BY r.billing_period, r.line_item_id
+  GROUP BY r.export_id, r.line_item_id
 ),
-records AS (
-  SELECT n.billing_period, n.line_item_id, n.date, n.service, n.region, u.usage_group,
+all_records AS (
+  SELECT n.export_id, n.recency, n.billing_period, n.line_item_id, n.date, n.service, n.region, u.usage_group,
     coalesce(t.tag_app, ra.resource_app) AS application,
     CASE WHEN t.tag_app IS NOT NULL THEN 'tag' WHEN ra.resource_app IS NOT NULL THEN 'resource_id' ELSE 'none' END AS tag_source,
     n.cost_dec AS cost,
     TRY_CAST(n.blended_cost AS DECIMAL(28,10)) AS blended_cost,
     TRY_CAST(n.usage_amount AS DECIMAL(28,10)) AS usage_amount,
     n.service_name, n.product_name, n.service_name_text, n.account, n.usage_type
-  FROM kept_named n
+  FROM export_named n
   LEFT JOIN usage_groups u ON u.service = n.service AND u.usage_type IS NOT DISTINCT FROM n.usage_type
-  LEFT JOIN tag_apps t USING (billing_period, line_item_id)
-  LEFT JOIN resource_apps ra USING (billing_period, line_item_id)
+  LEFT JOIN tag_apps t USING (export_id, line_item_id)
+  LEFT JOIN resource_apps ra USING (export_id, line_item_id)
+),
+records AS (
+  SELECT * EXCLUDE (export_id, recency) FROM all_records WHERE recency = 1
 ),
 names AS (
   SELECT r.service,
