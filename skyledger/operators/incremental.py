@@ -51,6 +51,14 @@ def point_key(identity: list[str]) -> Column:
                                        for c in identity])), 256)
 
 
+def point_key_of_map(name: str, ts: str, attributes: str) -> Column:
+    """Identity of a ``metric_points`` row: name, time and sorted attributes."""
+    return F.sha2(
+        F.to_json(F.struct(F.col(name), F.unix_micros(ts), F.array_sort(F.map_entries(attributes)))),
+        256,
+    )
+
+
 def advance_point_state(state: DataFrame, delivered: DataFrame, places: int = 6) -> DataFrame:
     """State after a successful delivery: the delivered value replaces the old one.
 

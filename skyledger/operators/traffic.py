@@ -377,3 +377,46 @@ def share(window: DataFrame, column: str, places: int, top: int | None) -> DataF
     if places == 0:
         pct = pct.cast("bigint")
     return with_window_total(ranked, window).select(column, "requests", pct.alias("pct"), "rank")
+
+
+def top_visits(window: DataFrame, column: str, top: int, drop_blank: bool = False) -> DataFrame:
+    """The ``top`` values of ``column`` by visits (ties by value, binary order), ranked
+    from 1; with ``drop_blank`` the empty value is removed *after* taking the top."""
+    counts = window.groupBy(column).agg(F.count(F.lit(1)).alias("visits"))
+    order = [F.col("visits").desc(), F.col(column)]
+    best = counts.orderBy(*order).limit(top)
+    if drop_blank:
+        best = best.where(F.col(column) != "")
+    return best.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), column, "visits"
+    )
+
+
+def audience(spark: SparkSession, window: DataFrame) -> DataFrame:
+    """High-intent visits, warm audience (30% of requests, rounded down), the top
+    three countries, the three-hour slot from the peak hour and the audience label."""
+    from skyledger.operators.frames import side_by_side
+
+    intent = None
+    for marker in HIGH_INTENT_MARKERS:
+        cond = F.col("uri").contains(marker)
+        intent = cond if intent is None else intent | cond
+    base = window.agg(
+        F.count_if(intent).alias("high_intent_visits"),
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("device") == "Mobile").alias("mobile"),
+    )
+    countries = share(window, "country", 0, 3).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "country"))),
+                    lambda x: x["country"]).alias("top_countries")
+    )
+    slot = peak(hourly_counts(spark, window)).select(F.col("hour").alias("slot_start"))
+    mobile_pct = F.coalesce(half_even_percent("mobile", "total", 0), F.lit(0))
+    return side_by_side(base, countries, slot).select(
+        "high_intent_visits",
+        F.expr("(total * 3) div 10").alias("warm_audience_size"),
+        F.coalesce("top_countries", F.array().cast("array<string>")).alias("top_countries"),
+        F.col("slot_start").cast("int").alias("slot_start"),
+        F.pmod(F.col("slot_start") + 3, F.lit(24)).cast("int").alias("slot_end"),
+        F.when(mobile_pct > 60, "mobile-first").otherwise("desktop-first").alias("audience_label"),
+    )

@@ -20,6 +20,7 @@ from skyledger.operators import billing as B
 from skyledger.operators import incremental as I
 from skyledger.operators import cost_points as CP
 from skyledger.operators import cost_rollups as R
+from skyledger.operators.points import POINT_COLUMNS, as_metric_points, metric_payloads, union_points
 from skyledger.sources.tables import Tables
 
 RUN_AS_OF = "2027-01-01T00:00:00Z"
@@ -350,3 +351,104 @@ def metric_payload_batches(spark: SparkSession, root: str, size: int = 500) -> D
         F.col("_first.name").alias("first_name"), F.col("_first.date").alias("first_date"),
         F.col("_last.name").alias("last_name"), F.col("_last.date").alias("last_date"),
     )
+
+
+def cost_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
+                file: str = "cost_records") -> DataFrame:
+    """All five cost rollups as ``metric_points`` rows (attributes as a map)."""
+    records, names = _records_and_names(spark, root)
+    common = {"source": "cost", "file": file}
+    service = CP.service_points(R.by_day_service_region(records, names))
+    usage = CP.usage_group_points(R.by_usage_group(records), names)
+    daily = CP.daily_points(R.daily(records), names, as_of)
+    summary = CP.summary_points(R.monthly_summary(records, names), as_of)
+    tags = CP.tag_points(R.by_application(records), names, as_of)
+    return union_points([
+        as_metric_points(service, ["service", "service_name", "region", "date", "billing_period"], common),
+        as_metric_points(usage, ["service", "service_name", "usage_group", "region", "date",
+                                 "billing_period"], common),
+        as_metric_points(daily, ["billing_period", "date", "service", "service_name"], common),
+        as_metric_points(summary, ["billing_period", "service", "service_name"], common),
+        as_metric_points(tags, ["billing_period", "application", "tagged", "service",
+                                "service_name"], common),
+    ])
+
+
+POINT_STATE_SCHEMA = "source STRING, point_key STRING, value DECIMAL(38,6)"
+
+
+def cost_metrics_forward(spark: SparkSession, root: str, state_root: str | None = None,
+                         transport_factory=None, as_of: str = RUN_AS_OF,
+                         run_id: str | None = None) -> DataFrame:
+    """Whole cost forwarding run: build all cost points, keep those that are new or
+    revised against the point state, deliver them in payloads of 500, and save
+    the new state only when every payload was accepted.
+
+    Returns the receipts of the run.  ``state_root`` is a shared folder (a fresh
+    one under the session's checkpoint folder when not given).
+    """
+    import uuid
+
+    from skyledger.operators.delivery import checking_transport, deliver
+    from skyledger.session import checkpoint_root
+
+    run_id = run_id or uuid.uuid4().hex
+    shared = checkpoint_root(spark)
+    if state_root is None:
+        state_root = f"{shared}/cost-forward-{run_id}"
+    state_table = I.VersionedTable(spark, f"{state_root}/point_state", POINT_STATE_SCHEMA)
+    state = state_table.read()
+    points = cost_points(spark, root, as_of).withColumn(
+        "point_key", I.point_key_of_map("name", "ts", "attributes")
+    ).withColumn("source", F.lit("cost"))
+    sent_before = state.select("point_key", F.col("value").alias("_old"))
+    to_send = points.join(sent_before, "point_key", "left").where(
+        F.col("_old").isNull()
+        | (F.bround(F.col("value").cast("decimal(38,10)"), 6) != F.col("_old"))
+    ).drop("_old")
+    to_send = to_send.checkpoint(eager=True)
+    payloads = metric_payloads(to_send.select(*POINT_COLUMNS, "attributes"), run_id, "cost",
+                               {"source": "cost"})
+    receipts = deliver(payloads, transport_factory or checking_transport).checkpoint(eager=True)
+    failed = receipts.where(~F.col("ok")).limit(1).count()
+    if failed == 0:
+        state_table.write(I.advance_point_state(state, to_send.select("source", "point_key", "value")))
+    return receipts
+
+
+def snapshot_heartbeat(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Which monthly summaries a run at the newest export of each period resends.
+
+    The state a run starts from is what the export before it pushed: its summary
+    digest, pushed at its export time.  A summary is sent when it is new,
+    changed, or unchanged but last pushed more than 24 hours before the run.
+    """
+    gate = cost_snapshot_gate(spark, root)
+    rows = Tables(spark, root).billing_rows
+    exports = B.ranked_exports(rows)
+    digests = gate.join(exports.select("billing_period", "export_id", "recency"),
+                        ["billing_period", "export_id"]).withColumn(
+        "digest", F.to_json(F.struct("services", "total"))
+    )
+    current = digests.where(F.col("recency") == 1)
+    previous = digests.where(F.col("recency") == 2).select(
+        F.col("billing_period").alias("source"), "digest", F.col("exported_at").alias("last_push")
+    )
+    run_at = as_of or RUN_AS_OF
+    decisions = I.gate_snapshots(
+        current.select(F.col("billing_period").alias("source"), "digest"), previous, run_at
+    )
+    return decisions.join(
+        current.select(F.col("billing_period").alias("source"), "export_id", "changed"), "source"
+    ).select(
+        F.col("source").alias("billing_period"), "export_id", "last_push", "reason", "send",
+    )
+
+
+def distinct_attribute_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many services were billed and how many log groups produced events."""
+    from skyledger.operators.frames import side_by_side
+
+    services = billing_export_ingest(spark, root).agg(F.count_distinct("service").alias("services"))
+    groups = Tables(spark, root).log_events.agg(F.count_distinct("log_group").alias("log_groups"))
+    return side_by_side(services, groups)

@@ -148,3 +148,23 @@ def log_tail(spark: SparkSession, root: str, lines: int = 100) -> DataFrame:
         "event_id", "ts", "log_group", "message",
         F.lit(None).cast("string").alias("log_level"),
     )
+
+
+def incremental_log_stream(spark: SparkSession, root: str, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Forward ``log_events`` as a stream and report what was delivered per group.
+
+    The stream's checkpoint takes the place of cursors: a restart resumes after
+    the last committed batch.  ``out`` defaults to a fresh folder under the
+    session's checkpoint folder.
+    """
+    import uuid
+
+    from skyledger.session import checkpoint_root
+    from skyledger.streaming import logs as SL
+    from skyledger.streaming.sources import table_stream
+
+    out = out or f"{checkpoint_root(spark)}/log-stream-{uuid.uuid4().hex}"
+    events = table_stream(spark, root, "log_events", max_files_per_trigger)
+    SL.forward_log_stream(events, out, f"{out}/_checkpoint")
+    return SL.delivered_per_group(spark, out)

@@ -171,3 +171,20 @@ def ratio_of_sums(spark: SparkSession, root: str) -> DataFrame:
             "error_pct"
         ),
     )
+
+
+def metric_period_stream(spark: SparkSession, root: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Five-minute statistics computed by a stream over ``metric_samples``; the result
+    holds the latest complete value of every window."""
+    import uuid
+
+    from skyledger.session import checkpoint_root
+    from skyledger.streaming import metrics as SM
+    from skyledger.streaming.sources import table_stream
+
+    out = out or f"{checkpoint_root(spark)}/metric-stream-{uuid.uuid4().hex}"
+    r = ResourceInputs(spark, root)
+    samples = table_stream(spark, root, "metric_samples", max_files_per_trigger)
+    SM.period_stats_stream(samples, r.series, out, f"{out}/_checkpoint")
+    return SM.current_windows(spark, out)

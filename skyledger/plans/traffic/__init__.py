@@ -225,64 +225,20 @@ def method_share(spark: SparkSession, root: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """Most visited paths of the window."""
-    counts = TrafficInputs(spark, root).window().groupBy("uri").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    order = [F.col("visits").desc(), F.col("uri")]
-    best = counts.orderBy(*order).limit(top)
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col("uri").alias("page"),
-        "visits",
+    return T.top_visits(TrafficInputs(spark, root).window(), "uri", top).select(
+        "rank", F.col("uri").alias("page"), "visits"
     )
 
 
 def top_referrers(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ten most common referrers, then without the blank one, renumbered."""
-    counts = TrafficInputs(spark, root).window().groupBy("referer").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    order = [F.col("visits").desc(), F.col("referer")]
-    best = counts.orderBy(*order).limit(top).where(F.col("referer") != "")
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "referer",
-        "visits",
-    )
+    return T.top_visits(TrafficInputs(spark, root).window(), "referer", top, drop_blank=True)
 
 
 def audience_insights(spark: SparkSession, root: str) -> DataFrame:
     """High-intent visits, warm audience size, top three countries and the busiest
     three-hour slot of the window."""
-    c = TrafficInputs(spark, root)
-    window = c.window(enrich=True)
-    intent = None
-    for marker in T.HIGH_INTENT_MARKERS:
-        cond = F.col("uri").contains(marker)
-        intent = cond if intent is None else intent | cond
-    base = window.agg(
-        F.count_if(intent).alias("high_intent_visits"),
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("device") == "Mobile").alias("mobile"),
-    )
-    countries = T.share(window, "country", 0, 3).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "country"))), lambda x: x["country"]).alias(
-            "top_countries"
-        )
-    )
-    peak = T.peak(T.hourly_counts(spark, window)).select(F.col("hour").alias("slot_start"))
-    mobile_pct = F.coalesce(half_even_percent("mobile", "total", 0), F.lit(0))
-    return (
-        side_by_side(base, countries, peak)
-        .select(
-            "high_intent_visits",
-            F.expr("(total * 3) div 10").alias("warm_audience_size"),
-            F.coalesce("top_countries", F.array().cast("array<string>")).alias("top_countries"),
-            F.col("slot_start").cast("int").alias("slot_start"),
-            F.pmod(F.col("slot_start") + 3, F.lit(24)).cast("int").alias("slot_end"),
-            F.when(mobile_pct > 60, "mobile-first").otherwise("desktop-first").alias("audience_label"),
-        )
-    )
+    return T.audience(spark, TrafficInputs(spark, root).window(enrich=True))
 
 
 def web_traffic_report(spark: SparkSession, root: str) -> DataFrame:
@@ -322,3 +278,104 @@ def web_traffic_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(half_even_percent("secure", "total_requests", 1), F.lit(0.0)).alias("https_pct"),
         "top_country",
     )
+
+
+TRAFFIC_PREFIX = "aws.webtraffic."
+
+
+def traffic_points(spark: SparkSession, root: str, as_of: str = AS_OF,
+                   prefix: str = TRAFFIC_PREFIX) -> DataFrame:
+    """The rolling report as its 29 families of one-day gauge points (``metric_points``).
+
+    The window records are computed once and checkpointed to the shared folder,
+    so every section reads them instead of re-parsing the log lines.  Daily
+    counts are stamped at midnight UTC of their date, the rest at report time.
+    """
+    from skyledger.functions.times import DAY_MS, midnight_utc, ts_literal
+    from skyledger.operators.points import as_metric_points, union_points
+    from skyledger.session import checkpoint_root
+
+    checkpoint_root(spark)
+    c = TrafficInputs(spark, root, as_of)
+    window = c.window(prune=True, enrich=True).checkpoint(eager=True)
+    at = ts_literal(as_of)
+    common = {
+        "period": f"{c.cutoff.isoformat()}/{utc(as_of).date().isoformat()}",
+        "generated_at": utc(as_of).isoformat(),
+        "source": "web_traffic",
+    }
+
+    def pts(df: DataFrame, name: str, value: str, ts=None, attrs: dict | None = None) -> DataFrame:
+        attrs = attrs or {}
+        shaped = df.select(
+            F.lit(prefix + name).alias("name"), F.lit("gauge").alias("type"),
+            F.col(value).cast("double").alias("value"),
+            (ts if ts is not None else at).alias("ts"),
+            F.lit(DAY_MS).cast("bigint").alias("interval_ms"),
+            *[F.col(src).cast("string").alias(key) for key, src in attrs.items()],
+        )
+        return as_metric_points(shaped, list(attrs), common)
+
+    hourly = T.hourly_counts(spark, window)
+    devices = T.share(window, "device", 0, None)
+    status = T.status_classes(window)
+    cache = T.cache_ratio(window)
+    response = T.response_stats(window)
+    geo = T.share(window, "country", 0, 8)
+    mobile = window.agg(
+        F.coalesce(half_even_percent(F.count_if(F.col("device") == "Mobile"), F.count(F.lit(1)), 0),
+                   F.lit(0)).cast("bigint").alias("mobile_pct")
+    )
+    summary = side_by_side(
+        T.totals(window, c.days),
+        T.peak(hourly).select(F.col("hour").alias("peak_hour")),
+        mobile,
+        status.agg(F.max("error_rate").alias("error_rate")),
+        cache.select(F.col("hit_pct").alias("cache_hit_pct")),
+        T.https_share(window).select("https_pct"),
+    ).withColumn("desktop_pct", F.lit(100) - F.col("mobile_pct"))
+    insights = T.audience(spark, window)
+    frames = [pts(summary, "summary." + col, col) for col in (
+        "total_requests", "unique_ips", "avg_daily", "mobile_pct", "desktop_pct", "peak_hour",
+        "error_rate", "cache_hit_pct", "https_pct")]
+    frames += [
+        pts(T.daily_counts(spark, window, c.cutoff, utc(as_of).date()), "traffic.daily.requests",
+            "requests", midnight_utc("date"), {"date": "date"}),
+        pts(hourly, "traffic.hourly.requests", "requests", attrs={"hour": "hour"}),
+        pts(T.top_visits(window, "uri", 10), "pages.visits", "visits",
+            attrs={"page": "uri", "rank": "rank"}),
+        pts(T.top_visits(window, "referer", 10, drop_blank=True), "referrers.visits", "visits",
+            attrs={"referer": "referer", "rank": "rank"}),
+        pts(geo, "geo.requests", "requests", attrs={"country": "country"}),
+        pts(geo, "geo.pct", "pct", attrs={"country": "country"}),
+        pts(devices, "devices.pct", "pct", attrs={"device": "device"}),
+        pts(T.share(window, "browser", 1, 5), "browsers.pct", "pct", attrs={"browser": "browser"}),
+        pts(T.share(window, "os", 1, 5), "os.pct", "pct", attrs={"os": "os"}),
+        pts(status, "http.status.count", "count", attrs={"status_code": "status_class"}),
+        pts(status, "http.status.pct", "pct", attrs={"status_code": "status_class"}),
+        pts(T.share(window, "method", 1, None), "http.methods.pct", "pct", attrs={"method": "method"}),
+        pts(cache, "cache.hit_pct", "hit_pct"),
+        pts(cache, "cache.miss_pct", "miss_pct"),
+        pts(response, "response.avg_size_bytes", "avg_size_bytes"),
+        pts(response, "response.avg_time_seconds", "avg_time_seconds"),
+        pts(response, "response.total_bytes", "total_bytes"),
+        pts(response, "request.avg_size_bytes", "avg_request_bytes"),
+        pts(insights, "insights.warm_audience_size", "warm_audience_size"),
+        pts(insights, "insights.high_intent_visits", "high_intent_visits"),
+    ]
+    return union_points(frames)
+
+
+def rolling_traffic_stream(spark: SparkSession, root: str, out: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily requests and distinct client IPs kept by a stream over ``access_lines``."""
+    import uuid
+
+    from skyledger.session import checkpoint_root
+    from skyledger.streaming import traffic as ST
+    from skyledger.streaming.sources import table_stream
+
+    out = out or f"{checkpoint_root(spark)}/traffic-stream-{uuid.uuid4().hex}"
+    lines = table_stream(spark, root, "access_lines", max_files_per_trigger)
+    ST.rolling_traffic_stream(lines, out, f"{out}/_checkpoint")
+    return ST.daily_counts(spark, out)
