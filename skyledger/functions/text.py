@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace removed by strip(): space, tab, newline, carriage return, form feed, vertical tab.
-_EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# Whitespace removed at both ends: space, tab, newline, carriage return, form feed, vertical tab.
+EDGE_WHITESPACE = " \t\n\r\f\x0b"
 
 
 def col_(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def first_filled(*cols: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Trim spaces, tabs and line breaks at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_(c), _EDGE_WHITESPACE, "")
+    return F.btrim(col_(c), F.lit(EDGE_WHITESPACE))
 
 
 def slug(c: Column | str) -> Column:

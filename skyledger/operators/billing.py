@@ -192,15 +192,16 @@ def normalize(kept: DataFrame, service_names: list[Rule]) -> DataFrame:
 def usage_group(usage_rules: list[Rule]) -> Column:
     """First usage rule whose service fits and whose pattern is found in the usage type;
     otherwise the usage type without its leading ``[A-Z0-9]+-`` part, as a slug."""
-    usage_type = F.coalesce(F.col("usage_type"), F.lit(""))
+    usage_type = F.col("usage_type")
     fallback = F.coalesce(
-        blank_to_null(slug(F.regexp_replace(usage_type, "^[A-Z0-9]+-", ""))), F.lit("other")
+        blank_to_null(slug(F.regexp_replace(F.coalesce(usage_type, F.lit("")), "^[A-Z0-9]+-", ""))),
+        F.lit("other"),
     )
     if not usage_rules:
         return fallback
     chain = None
     for rule in usage_rules:
-        cond = usage_type.rlike(rule.pattern)
+        cond = F.coalesce(usage_type, F.lit("")).rlike(rule.pattern)
         if rule.service is not None:
             cond = (F.col("service") == rule.service) & cond
         chain = F.when(cond, F.lit(rule.value)) if chain is None else chain.when(cond, rule.value)
@@ -211,10 +212,16 @@ def usage_group(usage_rules: list[Rule]) -> Column:
 
 
 def application_tag() -> Column:
-    """First application tag key whose (first) value is non-empty after trimming."""
+    """First application tag key whose (first) value is non-empty after trimming.
+
+    Keys are looked up with ``array_position`` on the tag keys, which finds the
+    first entry of a repeated key and stays inside generated code.
+    """
+    keys = F.col("tags.key")
+    values = F.col("tags.value")
+
     def first_value(key: str) -> Column:
-        entries = F.filter("tags", lambda t: t["key"] == F.lit(key))
-        return F.try_element_at(entries, F.lit(1))["value"]
+        return F.get(values, F.array_position(keys, key) - 1)
 
     return F.coalesce(
         *[blank_to_null(strip_whitespace(first_value(k))) for k in APPLICATION_TAG_KEYS]
@@ -263,19 +270,27 @@ def application_from_resource(name: Column, resource_rules: list[Rule]) -> Colum
 
 
 def attribute(kept: DataFrame, aliases: list[Rule], resource_rules: list[Rule]) -> DataFrame:
-    """Add ``application`` and ``tag_source`` (tag, resource_id or none)."""
-    by_tag = application_from_tag(application_tag(), aliases)
-    by_resource = application_from_resource(resource_name(), resource_rules)
+    """Add ``application`` and ``tag_source`` (tag, resource_id or none).
+
+    The tag text and the resource name are computed once as columns, and the
+    rule chains test those columns, so each rule adds one comparison to the
+    generated code rather than a copy of the extraction.
+    """
     return (
-        kept.withColumn("_by_tag", by_tag)
-        .withColumn("application", F.coalesce(F.col("_by_tag"), by_resource))
+        kept.withColumn("_tag", F.lower(application_tag()))
+        .withColumn("_rname", resource_name())
+        .withColumn("_by_tag", application_from_tag(F.col("_tag"), aliases))
+        .withColumn(
+            "application",
+            F.coalesce(F.col("_by_tag"), application_from_resource(F.col("_rname"), resource_rules)),
+        )
         .withColumn(
             "tag_source",
             F.when(F.col("_by_tag").isNotNull(), F.lit("tag"))
             .when(F.col("application").isNotNull(), F.lit("resource_id"))
             .otherwise(F.lit("none")),
         )
-        .drop("_by_tag")
+        .drop("_tag", "_rname", "_by_tag")
     )
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions.numbers import (
     half_even_decimal_ratio,
@@ -58,6 +59,7 @@ SECURE_PROTOCOLS = ("HTTPS", "HTTP/2", "HTTP/3")
 HIGH_INTENT_MARKERS = ("contact", "product", "quote")
 
 STRING_MAP = "map<string,string>"
+BAD_LINE = "_not_an_object"
 
 
 # --------------------------------------------------------------------------- parsing
@@ -92,60 +94,80 @@ def file_hour(file_name: Column) -> Column:
     )
 
 
-def event_time(raw: Column, file_name: Column) -> Column:
-    """Epoch seconds (number or digit text below the millisecond range), else ISO 8601
-    text (offsets converted to UTC; a bare date is midnight), else the file's hour."""
-    number = F.when(
-        raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), lenient_double(raw)
-    )
+def event_time(raw: Column, seconds: Column, file_name: Column) -> Column:
+    """Epoch seconds (``seconds``: the number read from a numeric time text, below the
+    millisecond range), else ISO 8601 text (offsets converted to UTC; a bare date is
+    midnight), else the file's hour."""
     from_epoch = F.when(
-        number < EPOCH_SECONDS_LIMIT,
-        F.timestamp_micros(F.round(number * 1_000_000).cast("bigint")),
+        seconds < EPOCH_SECONDS_LIMIT,
+        F.timestamp_micros(F.round(seconds * 1_000_000).cast("bigint")),
     )
     from_iso = F.when(
         raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), raw.try_cast("timestamp")
     )
-    return F.coalesce(F.when(number.isNotNull(), from_epoch).otherwise(from_iso), file_hour(file_name))
+    return F.coalesce(F.when(seconds.isNotNull(), from_epoch).otherwise(from_iso), file_hour(file_name))
+
+
+def line_schema() -> StructType:
+    """Every accepted key as a text field, plus a column for lines that are not objects."""
+    keys = list(dict.fromkeys(k for aliases in FIELD_ALIASES.values() for k in aliases))
+    return StructType([StructField(k, StringType()) for k in keys] + [StructField(BAD_LINE, StringType())])
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
-    """Typed access records, one per usable line; repeated (file, line) rows once."""
-    fields = F.from_json("line", STRING_MAP)
-    parsed = usable_lines(lines).select("file_name", "line_no", fields.alias("f")).where(
-        F.col("f").isNotNull()
+    """Typed access records, one per usable line; repeated (file, line) rows once.
+
+    Each line is parsed once into a struct of all accepted keys (unknown keys
+    are skipped by the parser, and lines that are not JSON objects land in a
+    separate column).  Then three projections: the raw text of every field
+    (first alias present; a JSON null counts as absent), typed values with the
+    numeric reading of the time, and the event time.  Each step reads the
+    columns of the one before, which keeps the generated code small.
+    """
+    fields = F.from_json("line", line_schema(), {"columnNameOfCorruptRecord": BAD_LINE})
+    # Copies of a line are identical, so repeats go before parsing; the parse
+    # then runs on the shuffled partitions.
+    unique = usable_lines(lines).dropDuplicates(["file_name", "line_no"])
+    parsed = unique.select("file_name", "line_no", fields.alias("f")).where(
+        F.col(f"f.{BAD_LINE}").isNull()
+    )
+    raw = parsed.select(
+        "file_name", "line_no",
+        *[F.coalesce(*[F.col("f").getField(k) for k in keys]).alias(f"_{name}")
+          for name, keys in FIELD_ALIASES.items()],
     )
-    f = F.col("f")
-
-    def field(name: str) -> Column:
-        return first_present(f, FIELD_ALIASES[name])
 
     def text(name: str) -> Column:
-        return F.coalesce(field(name), F.lit(""))
+        return F.coalesce(F.col(f"_{name}"), F.lit(""))
 
     uri = F.substring_index(text("uri"), "?", 1)
     method = F.upper(text("method"))
-    taken = lenient_double(field("time_taken"))
-
-    records = parsed.select(
+    taken = lenient_double(F.col("_time_taken"))
+    time_text = F.col("_time")
+    typed = raw.select(
         "file_name",
         "line_no",
         F.when(uri == "", F.lit("/")).otherwise(uri).alias("uri"),
         text("ua").alias("ua"),
         text("ip").alias("ip"),
         text("loc").alias("loc"),
-        whole_digits_or_zero(field("status")).alias("status"),
-        whole_digits_or_zero(field("sc_bytes")).alias("sc_bytes"),
-        whole_digits_or_zero(field("cs_bytes")).alias("cs_bytes"),
+        whole_digits_or_zero(F.col("_status")).alias("status"),
+        whole_digits_or_zero(F.col("_sc_bytes")).alias("sc_bytes"),
+        whole_digits_or_zero(F.col("_cs_bytes")).alias("cs_bytes"),
         F.when(method == "", F.lit("GET")).otherwise(method).alias("method"),
         text("referer").alias("referer"),
         text("result_type").alias("result_type"),
         F.coalesce(F.when(taken >= 0, taken), F.lit(0.0)).alias("time_taken"),
         F.upper(text("protocol")).alias("protocol"),
-        event_time(field("time"), F.col("file_name")).alias("ts"),
+        time_text.alias("_time"),
+        F.when(time_text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"),
+               lenient_double(time_text)).alias("_seconds"),
     )
-    return records.dropDuplicates(["file_name", "line_no"]).select(
-        "*", utc_date("ts").alias("date"), F.hour("ts").alias("hour")
+    records = typed.select(
+        *ACCESS_RECORD_COLUMNS,
+        event_time(F.col("_time"), F.col("_seconds"), F.col("file_name")).alias("ts"),
     )
+    return records.select("*", utc_date("ts").alias("date"), F.hour("ts").alias("hour"))
 
 
 ACCESS_RECORD_COLUMNS = (

@@ -452,3 +452,42 @@ def distinct_attribute_count(spark: SparkSession, root: str) -> DataFrame:
     services = billing_export_ingest(spark, root).agg(F.count_distinct("service").alias("services"))
     groups = Tables(spark, root).log_events.agg(F.count_distinct("log_group").alias("log_groups"))
     return side_by_side(services, groups)
+
+
+# --------------------------------------------------------------------------- scheduled job
+
+
+def write_cost_records(records: DataFrame, folder: str) -> None:
+    """Write cost records partitioned by billing period; rewriting a period replaces
+    that period only (dynamic partition overwrite)."""
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("billing_period").parquet(folder))
+
+
+def run_cost_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
+    """The scheduled cost job: land the newest exports' cost records and quarantined
+    rows once, then derive the five rollups from the written records.
+
+    Returns the outcome counts (kept, wrong_type, zero_cost) of this run.
+    """
+    c = CostInputs(spark, root)
+    latest = c.latest()
+    write_cost_records(
+        B.cost_records(latest, c.rules, extra=("product_name", "service_name_text")),
+        f"{out}/cost_records",
+    )
+    write_cost_records(billing_row_quarantine(spark, root), f"{out}/quarantine")
+    counts = {r.outcome: r.rows for r in billing_usage_filter(spark, root).groupBy("outcome").agg(
+        F.sum("rows").alias("rows")).collect()}
+    records = spark.read.parquet(f"{out}/cost_records")
+    names = c.names(records)
+    for name, frame in {
+        "by_day_service_region": R.by_day_service_region(records, names),
+        "by_usage_group": R.by_usage_group(records),
+        "daily": R.daily(records),
+        "by_application": R.by_application(records),
+        "monthly_summary": R.monthly_summary(records, names),
+    }.items():
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "billing_period").parquet(f"{out}/{name}")
+    return counts

@@ -168,3 +168,55 @@ def incremental_log_stream(spark: SparkSession, root: str, out: str | None = Non
     events = table_stream(spark, root, "log_events", max_files_per_trigger)
     SL.forward_log_stream(events, out, f"{out}/_checkpoint")
     return SL.delivered_per_group(spark, out)
+
+
+# --------------------------------------------------------------------------- scheduled job
+
+
+CURSOR_SCHEMA = "log_group STRING, last_fetch TIMESTAMP, moved BOOLEAN"
+
+
+def run_log_job(spark: SparkSession, root: str, state_root: str, as_of: str = RUN_AS_OF,
+                cap: int = L.EVENT_CAP, transport_factory=None) -> DataFrame:
+    """The scheduled log job: deliver each group's capped range in payloads of 500,
+    then save the new cursor table in one commit.  Groups with a failed payload
+    keep their cursor; the returned frame is the run summary per source.
+
+    Cursors start from the committed cursor state under ``state_root``, or from
+    the landed ``log_cursors`` table on the first run.
+    """
+    from skyledger.operators import delivery as DL
+    from skyledger.operators.incremental import VersionedTable
+    from skyledger.session import checkpoint_root
+
+    checkpoint_root(spark)
+    t = Tables(spark, root)
+    state = VersionedTable(spark, f"{state_root}/cursors", CURSOR_SCHEMA)
+    cursors = state.read().select("log_group", "last_fetch", F.lit(None).cast("timestamp").alias("updated_at")) \
+        if state.committed_versions() else t.log_cursors
+    ranges = L.ranges(t.log_events, cursors, as_of)
+    cands = L.candidates(t.log_events, ranges)
+    delivered = L.normalize(L.capped_events(cands, cap))
+    batched = L.payload_batches(delivered)
+    entry = F.struct(F.col("timestamp_ms").alias("timestamp"), "message",
+                     F.create_map(F.lit("logStream"), F.col("log_stream")).alias("attributes"))
+    payloads = batched.groupBy("log_group", "batch").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.to_json(F.array(F.struct(
+            F.struct(F.create_map(F.lit("logGroup"), F.first("log_group"), F.lit("service"),
+                                  F.first("service")).alias("attributes")).alias("common"),
+            F.collect_list(entry).alias("logs")))).alias("payload"),
+    ).select(
+        F.lit(as_of).alias("run_id"), F.col("log_group").alias("source"),
+        F.concat_ws("-", "log_group", F.col("batch").cast("string")).alias("batch_id"),
+        F.col("records").cast("bigint").alias("records"), "payload",
+    )
+    receipts = DL.deliver(payloads, transport_factory or DL.checking_transport).checkpoint(eager=True)
+    per_group = receipts.groupBy("source").agg(F.min(F.col("ok").cast("int")).alias("all_ok"))
+    ok_groups = ranges.select("log_group").join(
+        per_group.where("all_ok = 0").select(F.col("source").alias("log_group")), "log_group", "left_anti"
+    )
+    new_cursors = L.advance_cursors(t.log_events, cursors, L.cap_report(cands, cap), ranges,
+                                    ok_groups, as_of)
+    state.write(new_cursors)
+    return DL.run_summary(receipts.withColumn("source", F.lit("logs")))
