@@ -183,6 +183,27 @@ def cost_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_summary(records, names)
 
 
+def stored_monthly_summary(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The monthly summary report written as JSON files, one folder per billing
+    period, and read back as the report files' readers see it.
+
+    Rewriting replaces only the periods present; an empty summary writes
+    nothing.  Without ``folder`` the reports go to a fresh folder below the
+    shared checkpoint folder.
+    """
+    import uuid
+
+    from skyledger.session import checkpoint_root
+    from skyledger.sources import files
+
+    summary = cost_monthly_summary(spark, root)
+    folder = folder or f"{checkpoint_root(spark)}/reports-{uuid.uuid4().hex}"
+    files.write_reports(summary, folder, partition="billing_period")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in summary.schema.fields
+                       if f.name != "billing_period")
+    return files.read_reports(spark, folder, schema)
+
+
 def attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many records (and how much cost) each attribution source resolved."""
     return R.attribution_coverage(CostInputs(spark, root).records())

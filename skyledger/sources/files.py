@@ -38,58 +38,140 @@ BILLING_CSV_COLUMNS = {
     "line_item_id": "identity/LineItemId",
 }
 TAG_PREFIX = "resourceTags/"
+# Most report parts one call reads; the part list is a manifest's, so it stays small.
+MAX_REPORT_PARTS = 20000
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of one CSV file, exactly as written (case kept)."""
-    first = spark.read.option("header", False).csv(path).limit(1).collect()
-    return [c if c is not None else "" for c in first[0]] if first else []
+# ``scheme:///path`` and ``scheme:/path`` name the same file with no authority;
+# paths are compared in the second form.
+EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
 
 
-def read_billing_csv(spark: SparkSession, paths: list[str], export_id: str,
-                     exported_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A file's full path in the form compared with ``_metadata.file_path``."""
+    import re
+
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return re.sub(EMPTY_AUTHORITY, r"\1:/", str(fs.makeQualified(p).toUri().toString()))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of one file, decompressed by its extension.
+
+    Only the first bytes are read, on the driver; used for CSV headers, whose
+    exact text (case, repeats) decides how columns are named.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(conf).open(p)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    if line is not None and line.startswith("\ufeff"):
+        line = line[1:]
+    return line
+
+
+def parse_header(line: str | None) -> list[str]:
+    """Header names of one CSV header line (doubled quotes are escapes)."""
+    import csv
+
+    if not line:
+        return []
+    return next(csv.reader([line]))
+
+
+def _parts_scan(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
+    """One scan of every part sharing ``header``, with positional column names, so
+    tag headers that differ only in case (``user:App``, ``user:app``) or repeat
+    stay apart.  Rows with the wrong number of fields keep their text in ``_corrupt``."""
+    schema = ", ".join(f"c{i} STRING" for i in range(len(header))) + ", _corrupt STRING"
+    return (
+        spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("columnNameOfCorruptRecord", "_corrupt").option("enforceSchema", True)
+        .schema(schema).csv(paths)
+        .withColumn("_file", F.regexp_replace(F.col("_metadata.file_path"), EMPTY_AUTHORITY, "$1:/"))
+        # Spark refuses a scan that reads the corrupt-record column alone (as a
+        # count would); a predicate on the first field that always holds keeps
+        # that field in every plan.
+        .where(F.coalesce(F.length("c0"), F.lit(0)) >= 0)
+    )
+
+
+def _landed(raw: DataFrame, header: list[str], part_of: Column) -> DataFrame:
+    position = {name: i for i, name in reversed(list(enumerate(header)))}
+
+    def text(field: str) -> Column:
+        i = position.get(BILLING_CSV_COLUMNS[field])
+        return F.coalesce(F.col(f"c{i}"), F.lit("")) if i is not None else F.lit("")
+
+    tags = [
+        F.struct(F.lit(name[len(TAG_PREFIX):]).alias("key"), F.col(f"c{i}").alias("value"))
+        for i, name in enumerate(header) if name.startswith(TAG_PREFIX)
+    ]
+    return raw.where(F.col("_corrupt").isNull()).select(
+        *[text(f).alias(f) for f in BILLING_CSV_COLUMNS],
+        part_of["export_id"].alias("export_id"),
+        part_of["report_key"].alias("report_key"),
+        part_of["exported_at"].alias("exported_at"),
+        (F.filter(F.array(*tags), lambda t: t["value"].isNotNull()) if tags
+         else F.array().cast("array<struct<key:string,value:string>>")).alias("tags"),
+    )
+
+
+def read_billing_exports(spark: SparkSession, parts: DataFrame,
+                         max_parts: int = MAX_REPORT_PARTS) -> tuple[DataFrame, DataFrame]:
     """Billing export parts in the ``billing_rows`` shape, and the rows set aside.
 
-    Parts may be gzipped and may differ in their columns; each part is read
-    with positional column names, so tag headers that differ only in case
-    (``user:App`` and ``user:app``) stay apart.  Rows with the wrong number of
-    fields go to the second frame with their file name.
+    ``parts`` has one row per report part: ``export_id``, ``exported_at``,
+    ``report_key`` (as the export names it) and ``report_path`` (where it lies),
+    as :func:`read_manifests` returns.  Parts may be gzipped and may differ in
+    their columns.  Each header is read once on the driver, and all parts
+    that share a header are read by one multi-file scan; a part's export and
+    key come from a small literal map over the file path, so the scan needs no
+    join.  Rows with the wrong number of fields go to the second frame with
+    their part's key.
     """
+    from skyledger.operators.frames import union_all
+
     configure(spark)
+    rows = (parts.select("export_id", "exported_at", "report_key", "report_path").distinct()
+            .limit(max_parts + 1).collect())
+    if len(rows) > max_parts:
+        raise ValueError(f"more than {max_parts} report parts in one read")
+    by_header: dict[tuple[str, ...], list] = {}
+    for r in rows:
+        header = tuple(parse_header(first_line(spark, r.report_path)))
+        if header:
+            by_header.setdefault(header, []).append(r)
     landed, rejected = [], []
-    for path in paths:
-        header = _header(spark, path)
-        if not header:
-            continue
-        schema = ", ".join(f"c{i} STRING" for i in range(len(header))) + ", _corrupt STRING"
-        raw = (
-            spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt").option("enforceSchema", True)
-            .schema(schema).csv(path)
-        )
-        position = {name: i for i, name in reversed(list(enumerate(header)))}
-
-        def text(field: str) -> Column:
-            i = position.get(BILLING_CSV_COLUMNS[field])
-            return F.coalesce(F.col(f"c{i}"), F.lit("")) if i is not None else F.lit("")
-
-        tags = [
-            F.struct(F.lit(name[len(TAG_PREFIX):]).alias("key"), F.col(f"c{i}").alias("value"))
-            for i, name in enumerate(header) if name.startswith(TAG_PREFIX)
-        ]
-        good = raw.where(F.col("_corrupt").isNull())
-        landed.append(good.select(
-            *[text(f).alias(f) for f in BILLING_CSV_COLUMNS],
-            F.lit(export_id).alias("export_id"),
-            F.lit(path).alias("report_key"),
-            F.lit(exported_at).cast("timestamp").alias("exported_at"),
-            (F.filter(F.array(*tags), lambda t: t["value"].isNotNull()) if tags
-             else F.array().cast("array<struct<key:string,value:string>>")).alias("tags"),
-        ))
+    for header, group in by_header.items():
+        entries = []
+        for r in group:
+            entries += [F.lit(qualified_path(spark, r.report_path)),
+                        F.struct(F.lit(r.export_id).alias("export_id"),
+                                 F.lit(r.report_key).alias("report_key"),
+                                 F.lit(r.exported_at).cast("timestamp").alias("exported_at"))]
+        raw = _parts_scan(spark, list(header), [r.report_path for r in group])
+        part_of = F.try_element_at(F.create_map(*entries), F.col("_file"))
+        landed.append(_landed(raw, list(header), part_of))
         rejected.append(raw.where(F.col("_corrupt").isNotNull()).select(
-            F.lit(path).alias("report_key"), F.col("_corrupt").alias("raw")))
-    from skyledger.operators.frames import union_all
-
+            part_of["report_key"].alias("report_key"), F.col("_corrupt").alias("raw")))
+    if not landed:
+        empty = spark.createDataFrame([], "report_key STRING, raw STRING")
+        shape = ", ".join(f"{f} STRING" for f in BILLING_CSV_COLUMNS) + (
+            ", export_id STRING, report_key STRING, exported_at TIMESTAMP,"
+            " tags ARRAY<STRUCT<key: STRING, value: STRING>>")
+        return spark.createDataFrame([], shape), empty
     return union_all(landed), union_all(rejected)
 
 
@@ -98,15 +180,26 @@ MANIFEST_SCHEMA = (
 )
 
 
-def read_manifests(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per report part named by the manifests, with its period bounds."""
-    manifests = spark.read.schema(MANIFEST_SCHEMA).option("multiLine", True).json(paths)
+def read_manifests(spark: SparkSession, paths: str | list[str], bucket_root: str) -> DataFrame:
+    """One row per report part named by the manifests, with its period bounds.
+
+    A manifest names its parts by key within the bucket; ``bucket_root`` is
+    where the bucket's keys lie.  An export's time is when its manifest was
+    written.  Unreadable manifests are left out.
+    """
+    manifests = (
+        spark.read.schema(MANIFEST_SCHEMA + ", _corrupt STRING")
+        .option("columnNameOfCorruptRecord", "_corrupt").option("multiLine", True).json(paths)
+        .select("*", F.col("_metadata.file_modification_time").alias("exported_at"))
+        .where(F.col("_corrupt").isNull() & F.col("reportId").isNotNull())
+    )
     return manifests.select(
         F.col("reportId").alias("export_id"),
+        "exported_at",
         F.col("billingPeriod.start").alias("period_start"),
         F.col("billingPeriod.end").alias("period_end"),
         F.explode("reportKeys").alias("report_key"),
-    )
+    ).withColumn("report_path", F.concat(F.lit(bucket_root.rstrip("/") + "/"), "report_key"))
 
 
 def read_access_logs(spark: SparkSession, folder: str, cutoff: str | dt.date | None = None) -> DataFrame:
@@ -144,11 +237,17 @@ def write_reports(reports: DataFrame, folder: str, partition: str = "period") ->
 
 
 def read_reports(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stored reports read with their declared schema; unreadable ones are dropped."""
+    """Stored reports read with their declared schema; unreadable or missing ones
+    are dropped."""
+    first = spark.createDataFrame([], schema).columns[0]
     return (
         spark.read.schema(schema + ", _corrupt STRING")
         .option("columnNameOfCorruptRecord", "_corrupt").option("ignoreMissingFiles", True)
-        .json(folder).where(F.col("_corrupt").isNull()).drop("_corrupt")
+        .json(folder)
+        # A scan may not read the corrupt-record column alone (as a count would);
+        # an always-true predicate on the first field keeps that field read.
+        .where(F.col("_corrupt").isNull() & (F.coalesce(F.length(F.col(first).cast("string")), F.lit(0)) >= 0))
+        .drop("_corrupt")
     )
 
 
