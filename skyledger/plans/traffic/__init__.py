@@ -124,27 +124,22 @@ def edge_country_lookup(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("loc", T.country(c.edge_codes).alias("country"), "requests")
 
 
-def unique_ips_approx(spark: SparkSession, root: str, relative_error: float = 0.01,
-                      exact_below: int = 1000) -> DataFrame:
-    """Distinct client IPs per date, estimated with mergeable sketches.
-
-    Days whose estimate is below ``exact_below`` are counted exactly, so small
-    days are exact and large days carry the sketch's relative error.
+def unique_ips_approx(spark: SparkSession, root: str, lg_nominal_entries: int = 14) -> DataFrame:
+    """Distinct client IPs per date, estimated with mergeable theta sketches.
+
+    One pass: each task builds a sketch per date and the sketches merge after
+    the shuffle, so a date never gathers its IPs in one place.  A theta sketch
+    keeps every hash until it holds ``2 ** lg_nominal_entries`` of them, so
+    days with fewer distinct IPs are counted exactly; larger days carry a
+    relative standard error of about ``1 / sqrt(2 ** lg_nominal_entries)``
+    (0.8% at the default).  Sketch size is bounded by the same figure.
     """
     dated = TrafficInputs(spark, root).records().where(F.col("date").isNotNull())
     ip = F.nullif("ip", F.lit(""))
-    estimates = dated.groupBy("date").agg(
+    return dated.groupBy("date").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct(ip, relative_error).alias("estimate"),
-    )
-    small_days = estimates.where(F.col("estimate") < exact_below).select("date")
-    exact = (
-        dated.join(small_days, "date", "left_semi")
-        .groupBy("date")
-        .agg(F.count_distinct(ip).alias("exact"))
-    )
-    return estimates.join(exact, "date", "left").select(
-        "date", "requests", F.coalesce("exact", "estimate").cast("bigint").alias("unique_ips")
+        F.theta_sketch_estimate(F.theta_sketch_agg(ip, lg_nominal_entries)).cast("bigint")
+        .alias("unique_ips"),
     )
 
 

@@ -111,3 +111,29 @@ def test_half_even_percent_ties(spark):
                     half_even_percent("a", "b", 1).alias("p1")).collect()
     assert [r.p0 for r in out] == [12, 0, 6, 0, None]
     assert [r.p1 for r in out] == [12.5, 0.2, 6.2, 0.4, None]
+
+
+def test_distinct_ip_estimate_is_exact_when_small_and_close_when_large(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from skyledger.plans import traffic
+
+    # Made-up lines: one day with 40,000 distinct IPs (beyond the sketch's exact
+    # range), each sent twice, plus one day with three IPs and a blank one.
+    big = spark.range(80_000).select(
+        F.lit("DIST.2026-12-30-10.big.gz").alias("file_name"),
+        (F.col("id") + 1).alias("line_no"),
+        F.format_string('{"c-ip": "10.%d.%d.1", "timestamp": "2026-12-30T10:00:00Z"}',
+                        F.floor((F.col("id") % 40_000) / 256), F.col("id") % 40_000 % 256).alias("line"),
+    )
+    small = spark.createDataFrame(
+        [("DIST.2026-12-31-10.small.gz", i + 1, f'{{"c-ip": "{ip}"}}')
+         for i, ip in enumerate(["1.1.1.1", "1.1.1.1", "2.2.2.2", "", "3.3.3.3"])],
+        "file_name string, line_no bigint, line string")
+    root = tmp_path / "tables"
+    big.unionByName(small).write.parquet(str(root / "access_lines.parquet"))
+    rows = {r.date: r for r in traffic.unique_ips_approx(spark, str(root)).collect()}
+    assert (rows[dt.date(2026, 12, 31)].requests, rows[dt.date(2026, 12, 31)].unique_ips) == (5, 3)
+    large = rows[dt.date(2026, 12, 30)]
+    assert large.requests == 80_000
+    assert abs(large.unique_ips - 40_000) <= 0.05 * 40_000
