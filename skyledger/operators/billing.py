@@ -341,22 +341,25 @@ class BillingRules:
         self.resource_apps = rules_of(lookup_rules, "resource_app")
 
 
-def service_names(records_with_text: DataFrame, rules: BillingRules) -> DataFrame:
+def service_names(records_with_text: DataFrame, rules: BillingRules,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Display name per service: the lookup's, else the smallest non-empty product
     name among its items, else the smallest service name column, else the code.
 
     ``records_with_text`` holds ``service``, ``product_name`` and the raw
-    ``service_name`` column as ``service_name_text``.
+    ``service_name`` column as ``service_name_text``.  ``by`` adds keys (one
+    name per service and key).
     """
     display = F.try_element_at(service_display_map(rules.service_names), F.col("service"))
     return (
-        records_with_text.groupBy("service")
+        records_with_text.groupBy(*by, "service")
         .agg(
             F.min(blank_to_null("product_name")).alias("_product"),
             F.min(blank_to_null("service_name_text")).alias("_named"),
             F.count(F.lit(1)).alias("items"),
         )
         .select(
+            *by,
             "service",
             F.coalesce(display, "_product", "_named", "service").alias("service_name"),
             "items",

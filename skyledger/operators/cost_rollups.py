@@ -21,19 +21,22 @@ def _zero_money() -> F.Column:
     return F.lit(0).cast("decimal(28,10)")
 
 
-def by_day_service_region(records: DataFrame, names: DataFrame) -> DataFrame:
+def by_day_service_region(records: DataFrame, names: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Cost, blended cost, usage and count by period, date, service and region.
 
     Unreadable blended cost or usage count as 0.  ``names`` maps service to
-    its display name (small: one row per service).
+    its display name (small: one row per service).  ``by`` adds grouping keys
+    in front (for instance several export versions rolled up in one pass);
+    ``names`` then carries them too.
     """
-    agg = records.groupBy("billing_period", "date", "service", "region").agg(
+    agg = records.groupBy(*by, "billing_period", "date", "service", "region").agg(
         F.sum("cost").alias("cost"),
         F.sum(F.coalesce("blended_cost", _zero_money())).alias("blended_cost"),
         F.sum(F.coalesce("usage_amount", _zero_money())).alias("usage_amount"),
         F.count(F.lit(1)).alias("records"),
     )
-    return agg.join(names.select("service", "service_name"), "service", "left").select(
+    return agg.join(names.select(*by, "service", "service_name"), [*by, "service"], "left").select(
+        *by,
         "billing_period",
         "date",
         "service",

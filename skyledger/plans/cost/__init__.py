@@ -283,26 +283,27 @@ def latest_attribute(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental
 
 
-def _records_of_recency(c: CostInputs, recency: int) -> DataFrame:
-    """Cost records of the export ``recency`` places from the newest in each period."""
-    exports = B.ranked_exports(c.rows).where(F.col("recency") == recency)
-    rows = B.rows_of_exports(c.rows, exports)
-    return B.cost_records(rows, c.rules, extra=("product_name", "service_name_text"))
-
-
 POINT_IDENTITY = ["name", "ts", "service", "service_name", "region", "billing_period", "date"]
 
 
 def changed_cost_points(spark: SparkSession, root: str) -> DataFrame:
     """Service points of each period's newest export that are new or revised against
-    those built from the export before it."""
-    c = CostInputs(spark, root)
+    those built from the export before it.
 
-    def points(recency: int) -> DataFrame:
-        records = _records_of_recency(c, recency)
-        return CP.service_points(R.by_day_service_region(records, c.names(records)))
-
-    changed = I.changed_points(points(1), points(2), POINT_IDENTITY)
+    Both exports of a period are read, deduplicated, attributed and rolled up
+    in one pass, with the export's recency (1 newest, 2 the one before) as an
+    extra grouping key; the two point sets are then compared.
+    """
+    c = CostInputs(spark, root)
+    exports = B.ranked_exports(c.rows).where(F.col("recency") <= 2)
+    rows = B.rows_of_exports(c.rows, exports).join(
+        exports.select("billing_period", "export_id", "recency"), ["billing_period", "export_id"])
+    records = B.cost_records(rows, c.rules, extra=("product_name", "service_name_text", "recency"))
+    names = B.service_names(records, c.rules, by=("recency",))
+    rolled = R.by_day_service_region(records, names, by=("recency",))
+    points = CP.service_points(rolled.where(F.col("recency") == 1).drop("recency"))
+    sent = CP.service_points(rolled.where(F.col("recency") == 2).drop("recency"))
+    changed = I.changed_points(points, sent, POINT_IDENTITY)
     return changed.select(
         "name", "billing_period", "date", "service", "region", "value", "previous", "change"
     )
