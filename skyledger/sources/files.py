@@ -202,13 +202,35 @@ def read_manifests(spark: SparkSession, paths: str | list[str], bucket_root: str
     ).withColumn("report_path", F.concat(F.lit(bucket_root.rstrip("/") + "/"), "report_key"))
 
 
+def _number_lines(batches):
+    """Line numbers within each file, for rows in file order.
+
+    A gzip file is never split, so its lines reach one task contiguously and
+    in order; a file may continue from one Arrow batch into the next.
+    """
+    import pandas as pd
+
+    current, count = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        names = pdf["file_name"]
+        run = names.ne(names.shift()).cumsum()
+        pos = pdf.groupby(run).cumcount() + 1
+        if names.iloc[0] == current:
+            pos = pos.where(run != run.iloc[0], pos + count)
+        current, count = names.iloc[-1], int(pos.iloc[-1])
+        yield pd.DataFrame({"file_name": names, "line_no": pos.astype("int64"), "line": pdf["line"]})
+
+
 def read_access_logs(spark: SparkSession, folder: str, cutoff: str | dt.date | None = None) -> DataFrame:
     """Gzipped JSON-lines access logs as ``access_lines`` rows.
 
     Only ``.gz`` files are listed, unreadable files are skipped, and with a
     ``cutoff`` files stamped before it are left unopened (the file name filter
-    reaches the file listing).  A gzip file is read whole by one task, so the
-    line number is the row's position within its file.
+    reaches the file listing).  A gzip file is read whole by one task, so line
+    numbers are counted within each task as the lines stream by; the logs are
+    never shuffled.
     """
     from skyledger.operators.traffic import file_stamp_date
     from skyledger.functions.times import date_literal
@@ -217,14 +239,12 @@ def read_access_logs(spark: SparkSession, folder: str, cutoff: str | dt.date | N
     text = (
         spark.read.option("pathGlobFilter", "*.gz").option("recursiveFileLookup", True)
         .option("ignoreCorruptFiles", True).text(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
-                F.monotonically_increasing_id().alias("_seq"))
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     )
     if cutoff is not None:
         stamp = file_stamp_date(F.col("file_name"))
         text = text.where(stamp.isNull() | (stamp >= date_literal(str(cutoff))))
-    w = Window.partitionBy("file_name").orderBy("_seq")
-    return text.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    return text.mapInPandas(_number_lines, "file_name STRING, line_no BIGINT, line STRING")
 
 
 def write_reports(reports: DataFrame, folder: str, partition: str = "period") -> None:
