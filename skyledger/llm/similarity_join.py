@@ -112,23 +112,22 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
                     "doc_id long, n_shingles long, node long, band long, sketch array<long>").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     # A few hundred size classes at most: they grow with the logarithm of the longest text.
-    runs = {r["band"]: 2 + (r["count"] > 1000) + (r["count"] > 100_000) for r in sets.groupBy("band").count().collect()}
+    runs = {r["band"]: 1 + (r["count"] > 100) + (r["count"] > 1_000_000) for r in sets.groupBy("band").count().collect()}
     keys = docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=runs), "key long, node long, n long").distinct()
     keys.write.parquet(f"{work}/keys")
     keys = spark.read.parquet(f"{work}/keys")
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     keys = keys.join(shared, "key", "left_semi")
-    x, y = keys.alias("x"), keys.alias("y")
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-                   & (F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * similarity - 1e-6)).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
+    keys = keys.join(nodes.select("node", "sketch"), "node")
+    x, y = keys.alias("x"), keys.alias("y")
     # Sets differ in at least as many shingles as their parity sketches differ in bits.
-    apart = sum((F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(SKETCH)), F.lit(0))
-    most = (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    pairs.join(side("a"), "a").join(side("b"), "b").where(apart <= most).select("a", "b", "n_a", "n_b").write.parquet(f"{work}/pairs")
+    apart = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH)), F.lit(0))
+    most = (F.col("x.n") + F.col("y.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    alike = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (apart <= most)
+    x.join(y, alike).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"),
+                            F.col("y.n").alias("n_b")).distinct().write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select("doc_id")
     full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>").dropDuplicates(["node"])
