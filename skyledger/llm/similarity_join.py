@@ -112,7 +112,7 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
                     "doc_id long, n_shingles long, node long, band long, sketch array<long>").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     # A few hundred size classes at most: they grow with the logarithm of the longest text.
-    runs = {r["band"]: 1 + (r["count"] > 100) + (r["count"] > 1_000_000) for r in sets.groupBy("band").count().collect()}
+    runs = {r["band"]: 2 + (r["count"] > 1_000_000) for r in sets.groupBy("band").count().collect()}
     keys = docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=runs), "key long, node long, n long").distinct()
     keys.write.parquet(f"{work}/keys")
     keys = spark.read.parquet(f"{work}/keys")
@@ -120,7 +120,8 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
     keys = keys.join(shared, "key", "left_semi")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    keys = keys.join(nodes.select("node", "sketch"), "node")
+    keys.join(nodes.select("node", "sketch"), "node").write.parquet(f"{work}/shared")
+    keys = spark.read.parquet(f"{work}/shared")
     x, y = keys.alias("x"), keys.alias("y")
     # Sets differ in at least as many shingles as their parity sketches differ in bits.
     apart = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH)), F.lit(0))
