@@ -30,7 +30,7 @@ def whole_digits_or_zero(c: Column | str) -> Column:
     """The value when it is a run of ASCII digits, else 0 (signs, fractions, '-' give 0)."""
     c = col_(c)
     return F.coalesce(
-        F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint")), F.lit(0).cast("bigint")
+        F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint")), F.lit(0).cast("bigint")
     )
 
 
