@@ -328,7 +328,7 @@ def cost_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
         "billing_period", "export_id", "exported_at",
         F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
         F.coalesce(round_money("exact_total"), F.lit(0).cast("decimal(28,6)")).alias("total"),
-        F.to_json(F.struct("services", "digest_a", "digest_b", "exact_total")).alias("_d"),
+        F.to_json(F.struct("services", "digest_a", "digest_b")).alias("_d"),
     )
     d = F.struct("services", "total", "_d")
     w = Window.partitionBy("billing_period").orderBy("exported_at", "export_id")
