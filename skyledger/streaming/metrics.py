@@ -5,46 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import window_start
+from skyledger.operators.resources import PERIOD_SECONDS, matched_samples, period_stats
 from skyledger.streaming.sources import land_epoch, run_available
 
 UPDATE_SCHEMA = (
     "resource_id STRING, metric STRING, stat STRING, window_start TIMESTAMP, value DOUBLE, "
     "samples BIGINT, epoch BIGINT"
 )
+SAMPLE_COLUMNS = ["service", "resource_id", "metric", "dimension", "unit", "stat", "ts", "value"]
+SAMPLE_SCHEMA = (
+    "service STRING, resource_id STRING, metric STRING, dimension STRING, unit STRING, stat STRING, "
+    "ts TIMESTAMP, value DOUBLE, epoch BIGINT, day DATE"
+)
 
 
-def period_stats_stream(samples: DataFrame, series: DataFrame, out: str, checkpoint: str,
-                        lateness: str = "2 days") -> None:
+def period_stats_stream(samples: DataFrame, series: DataFrame, out: str, checkpoint: str) -> None:
     """Tumbling five-minute windows per series, with repeated samples counted once.
 
-    Window state is kept until event time passes the window by ``lateness``;
-    every batch lands the windows it changed with their complete values so far.
+    Every batch first lands its samples, by day, and then lands the windows it
+    touched, counted anew from all samples landed so far.  A sample counts
+    however late it comes, and a batch that runs again replaces what it wrote.
     """
-    keyed = series.select(
-        "service", "metric", F.col("metric_key").alias("dimension"), "unit", "resource_id", "stat"
-    )
-    distinct = samples.withWatermark("ts", lateness).dropDuplicates(
-        ["service", "dimension", "metric", "unit", "ts", "value"]
-    )
-    matched = distinct.join(keyed, ["service", "metric", "dimension", "unit"])
-    grouped = matched.groupBy(
-        "resource_id", "metric", "stat", F.window("ts", "5 minutes").alias("w")
-    ).agg(
-        F.sum("value").alias("_sum"), F.avg("value").alias("_avg"), F.max("value").alias("_max"),
-        F.count(F.lit(1)).alias("samples"),
-    )
-    stat = F.col("stat")
-    shaped = grouped.select(
-        "resource_id", "metric", "stat", F.col("w.start").alias("window_start"),
-        F.when(stat == "Sum", F.col("_sum")).when(stat == "Average", F.col("_avg"))
-        .when(stat == "Maximum", F.col("_max")).alias("value"),
-        "samples",
-    )
+    window = window_start("ts", PERIOD_SECONDS)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        land_epoch(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{out}/updates", epoch)
-
-    run_available(shaped, on_batch, checkpoint, output_mode="update")
+        new = matched_samples(batch, series).select(*SAMPLE_COLUMNS, F.to_date("ts").alias("day"))
+        land_epoch(new, f"{out}/samples", epoch, ["day"])
+        landed = batch.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(f"{out}/samples")
+        touched = landed.where(F.col("epoch") == epoch).select(
+            F.col("day").alias("_day"), F.col("resource_id").alias("_id"), F.col("metric").alias("_metric"),
+            window.alias("_window"),
+        ).distinct()
+        same_window = (
+            F.col("day").eqNullSafe(F.col("_day")) & (F.col("resource_id") == F.col("_id"))
+            & (F.col("metric") == F.col("_metric")) & window.eqNullSafe(F.col("_window"))
+        )
+        counted = landed.join(touched, same_window, "left_semi").select(*SAMPLE_COLUMNS).distinct()
+        stats = period_stats(counted).select("resource_id", "metric", "stat", "window_start", "value", "samples")
+        land_epoch(stats, f"{out}/updates", epoch)
+
+    run_available(samples, on_batch, checkpoint)
 
 
 def current_windows(spark: SparkSession, out: str) -> DataFrame:
