@@ -5,6 +5,11 @@ similarity t differ in at most d = size * (1 / t - 1) shingles, so the first
 g * (d + 1) shingles of both hold a run of g shared neighbours: a prefix g times
 as long asks for g shared shingles at once.  Size classes with many documents,
 which would meet many candidates, take a larger g.
+
+Groups of near copies are joined in two rounds, so that a group of n documents
+does not cost n * n comparisons.  The first compares documents that share a long
+run with one of them only, the run's hub.  The second is exact: it compares all
+documents that share a run in their prefixes and are not in one group yet.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from skyledger.llm.words import Words, mix, slices, split_words
 from skyledger.session import checkpoint_root
 
 SKETCH = 8  # 64-bit words that hold the parity of shingles per bit
+HUB_RUN = 8  # shared neighbours that bring documents to a hub; passages that many texts quote rarely hold so many
+HUB_RUNS = 16  # such runs per document, about
 
 
 def _sets(text: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,8 +77,22 @@ def _keys(batches: Iterator[pa.RecordBatch], size: int, similarity: float, runs:
             key = np.full(len(at), g, np.uint64)
             for k in range(g):
                 key = mix(key + value[at + k])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[doc[at]]), pa.array(n[doc[at]])],
-                                             names=["key", "node", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[doc[at]]), pa.array(np.zeros(len(at), bool))],
+                                             names=["key", "node", "long_run"])
+        # Long runs start at shingles picked by their own hash, so copies with a few changes pick the same ones.
+        picked = (mix(value + np.uint64(1)) >> np.uint64(11)) * 2.0 ** -53 * n[doc] < HUB_RUNS
+        at = np.flatnonzero(picked & (place + HUB_RUN <= n[doc]) & (prefix > 1)[doc])
+        key = np.zeros(len(at), np.uint64)
+        for k in range(HUB_RUN):
+            key = mix(key + value[at + k])
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node[doc[at]]), pa.array(np.ones(len(at), bool))],
+                                         names=["key", "node", "long_run"])
+
+
+def _run_length(band: int, documents: int, similarity: float) -> int:
+    """Shared neighbours to ask for in a size class; sets must be long enough to hold the longer prefix."""
+    shortest = (similarity * 0.99) ** (1 - band)
+    return 3 if documents > 1_000_000 and shortest * (4 - 3 / similarity) >= 3 else 2
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -99,6 +120,29 @@ def connected(links: DataFrame, work: str) -> DataFrame:
         labels, step = new.select("node", "label"), step + 1
 
 
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, work: str, size: int, similarity: float) -> DataFrame:
+    """The (a, b) pairs of nodes that are similar, as pairs of their groups; saved below ``work``."""
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select("doc_id")
+    docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>") \
+        .dropDuplicates(["node"]).write.parquet(f"{work}/shingles")
+    full = spark.read.parquet(f"{work}/shingles").join(nodes.select("node", "group"), "node")
+    both = F.size(F.array_intersect("sh_a", "sh_b"))
+    alike = both >= similarity * (F.size("sh_a") + F.size("sh_b") - both) - 1e-6
+    return (pairs.join(full.toDF("a", "sh_a", "group_a"), "a").join(full.toDF("b", "sh_b", "group_b"), "b")
+            .where(alike).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+
+
+def _grouped(nodes: DataFrame, links: DataFrame, work: str) -> DataFrame:
+    """``nodes`` with linked groups made one, named by its smallest document id; saved below ``work``."""
+    labels = connected(links, work).toDF("old", "label")
+    nodes.join(labels, F.col("group") == F.col("old"), "left").withColumn("group", F.coalesce("label", "group")) \
+        .drop("old", "label").write.parquet(f"{work}/nodes")
+    return nodes.sparkSession.read.parquet(f"{work}/nodes")
+
+
 def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: float = 0.9) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every (doc_id, text) row.
 
@@ -112,38 +156,39 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
                     "doc_id long, n_shingles long, node long, band long, sketch array<long>").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     # A few hundred size classes at most: they grow with the logarithm of the longest text.
-    runs = {r["band"]: 2 + (r["count"] > 1_000_000) for r in sets.groupBy("band").count().collect()}
-    keys = docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=runs), "key long, node long, n long").distinct()
-    keys.write.parquet(f"{work}/keys")
+    lengths = {r["band"]: _run_length(r["band"], r["count"], similarity) for r in sets.groupBy("band").count().collect()}
+    docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=lengths), "key long, node long, long_run boolean") \
+        .distinct().write.parquet(f"{work}/keys")
     keys = spark.read.parquet(f"{work}/keys")
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    keys = keys.join(shared, "key", "left_semi")
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    keys.join(nodes.select("node", "sketch"), "node").write.parquet(f"{work}/shared")
-    keys = spark.read.parquet(f"{work}/shared")
-    x, y = keys.alias("x"), keys.alias("y")
+    sets.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("doc_id").alias("group"), F.first("n_shingles").alias("n"),
+        F.first("sketch").alias("sketch")).write.parquet(f"{work}/nodes")
+    nodes = spark.read.parquet(f"{work}/nodes")
+
     # Sets differ in at least as many shingles as their parity sketches differ in bits.
     apart = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH)), F.lit(0))
-    most = (F.col("x.n") + F.col("y.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    alike = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (apart <= most)
-    x.join(y, alike).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"),
-                            F.col("y.n").alias("n_b")).distinct().write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select("doc_id")
-    full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>").dropDuplicates(["node"])
-    full.write.parquet(f"{work}/shingles")
-    full = spark.read.parquet(f"{work}/shingles")
-    both = F.size(F.array_intersect("sh_a", "sh_b"))
-    links = (pairs.join(full.toDF("a", "sh_a"), "a").join(full.toDF("b", "sh_b"), "b")
-             .where(both >= similarity * (F.col("n_a") + F.col("n_b") - both) - 1e-6))
-    # Labels are document ids, so the smallest label is the component's id.
-    ids = nodes.select("node", "doc_id")
-    links = links.select("a", "b").join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    joined = connected(links, work).toDF("first_id", "label")
-    classes = ids.join(joined, F.col("doc_id") == F.col("first_id"), "left").select("node", F.coalesce("label", "doc_id").alias("component"))
-    return sets.drop("band", "sketch").join(classes, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+    near = apart <= (F.col("x.n") + F.col("y.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
+
+    runs = keys.where("long_run")
+    # Each run has a hub of its own choice, so a document far from one hub still meets others.
+    hubs = runs.groupBy("key").agg(F.min_by("node", F.xxhash64("key", "node")).alias("hub"), F.count("*").alias("members")).where("members > 1")
+    to_hub = runs.join(hubs, "key").where("node != hub").select(F.col("node").alias("member"), "hub").distinct()
+    to_hub = (to_hub.join(nodes.alias("x"), F.col("member") == F.col("x.node"))
+              .join(nodes.alias("y"), (F.col("hub") == F.col("y.node")) & near).select(pair))
+    nodes = _grouped(nodes, _links(to_hub, nodes, docs, f"{work}/hubs", size, similarity), f"{work}/hubs")
+
+    keys = keys.where("not long_run")
+    shared = keys.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other")
+    keys.join(shared, "key", "left_semi").join(nodes, "node").select("key", "node", "group", "n", "sketch").write.parquet(f"{work}/shared")
+    keys = spark.read.parquet(f"{work}/shared")
+    mixed = keys.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one < other")
+    keys = keys.join(mixed, "key", "left_semi")
+    apart_yet = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & near
+    rest = keys.alias("x").join(keys.alias("y"), apart_yet).select(pair).distinct()
+    nodes = _grouped(nodes, _links(rest, nodes, docs, f"{work}/rest", size, similarity), f"{work}/rest")
+    return sets.join(nodes.select("node", "group"), "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
 
 def shingle_components(spark: SparkSession, root: str) -> DataFrame:
