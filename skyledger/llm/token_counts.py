@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +25,26 @@ class PrefixCounter:
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.model, self.vocabulary = self.tokenizer.model, set(self.tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = 32
+        self.longest = max(map(len, self.vocabulary))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.alone = lru_cache(200_000)(lambda token: [t.value for t in self.model.tokenize(token)] == [token])
         self.apart = lru_cache(500_000)(lambda a, b: [t.value for t in self.model.tokenize(a + b)] == [a, b])
-        self.word = lru_cache(100_000)(self._word)
+        self.seen, self.last, self.count = "", [""], [0]
+        self.word = lru_cache(400_000)(self._word)
 
     def _word(self, word: str) -> list[int]:
-        last, count = [""], [0]
-        for end in range(1, len(word) + 1):
-            # Long runs of one character have tokens longer than usual words.
-            for begin in range(max(0, end - self.longest * 4), end):
+        # Counts of the prefix shared with the word before still hold.
+        shared = len(commonprefix((self.seen, word)))
+        last, count = self.last[:shared + 1], self.count[:shared + 1]
+        vocabulary, apart, longest = self.vocabulary, self.apart, self.longest
+        for end in range(shared + 1, len(word) + 1):
+            for begin in range(end - longest if end > longest else 0, end):
                 token = word[begin:end]
-                if token in self.vocabulary and (self.apart(last[begin], token) if begin else self.alone(token)):
+                if token in vocabulary and (apart(last[begin], token) if begin else self.alone(token)):
                     break
             last.append(token)
             count.append(count[begin] + 1)
+        self.seen, self.last, self.count = word, last, count
         return count[1:]
 
     def piece(self, text: str) -> list[int]:
@@ -50,6 +55,8 @@ class PrefixCounter:
                 out = self.piece(left)
                 n = out[-1] if out else 0
                 return out + [n + 1] * len(token.encode()) + [n + 1 + k for k in self.piece(right)]
+        if text[:1] == " " and text.isascii() and text[1:].isalpha():
+            return self.word("\u0120" + text[1:])  # one word; the byte alphabet writes a space so
         out: list[int] = []
         for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if text else []:
             n = out[-1] if out else 0
@@ -65,7 +72,9 @@ def _count(batches: Iterator[pa.RecordBatch], path: str, limit: int) -> Iterator
     for batch in slices(batches, size=16 << 20):
         text = batch.column("text")
         distinct, pieces, first = text_pieces(text)
-        profiles = [counter.piece(p) for p in distinct]
+        # In sorted order, neighbouring words share their first counts.
+        counts = {p: counter.piece(p) for p in sorted(distinct.to_pylist())}
+        profiles = [counts[p] for p in distinct.to_pylist()]
         total = np.array([p[-1] if p else 0 for p in profiles], np.int64)
         size = np.array([len(p) for p in profiles], np.int64)
         tokens = np.concatenate([[0], np.cumsum(total[pieces])])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 # Texts with such spaces, or with what may be a special token, stay whole.
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WHOLE = rf"{_SPACE} (?:{_SPACE}|$)|<\|"
-_CUT = "\ue000"
+_RUN = 1_000  # pieces encoded as one text
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -27,29 +27,62 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def text_pieces(text: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> np.ndarray:
+    """Bytes of text that each id of a byte-level tokenizer stands for."""
+    tokenizer = load_tokenizer(path)
+    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, k in tokenizer.get_vocab(with_added_tokens=False).items():
+        size[k] = len(token)
+    for k, token in tokenizer.get_added_tokens_decoder().items():
+        size[k] = len(token.content.encode())
+    return size
+
+
+def text_pieces(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct pieces, the pieces of all texts in order, and each text's first piece.
 
     Byte-level tokenizers never merge across these cuts, so the texts' tokens
     are the tokens of their pieces.  Null is empty.
     """
     text = text.cast(pa.large_string()).fill_null("")
-    if not pc.any(pc.match_substring(text, _CUT)).as_py():
-        cut = pc.replace_substring(text, " ", _CUT + " ")
-        text = pc.if_else(pc.match_substring_regex(text, _WHOLE), text, cut)
-    parts = pc.split_pattern(text, _CUT)
+    # A private-use character that no text holds marks the cuts.
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if not pc.any(pc.match_substring(text, c)).as_py())
+    cut = pc.replace_substring(text, " ", mark + " ")
+    parts = pc.split_pattern(pc.if_else(pc.match_substring_regex(text, _WHOLE), text, cut), mark)
     coded = parts.flatten().dictionary_encode()
     first = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))])
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), first.astype(np.int64)
+    return coded.dictionary, coded.indices.to_numpy(), first.astype(np.int64)
+
+
+def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all pieces, and where each piece's ids begin and how many they are.
+
+    Pieces that start with a space and end in a letter or digit can stand
+    behind each other without merging, so they are encoded in long runs; the
+    bytes that each id stands for tell where a piece ends.
+    """
+    joins = pc.match_substring_regex(pieces, r"^ [^<]*[A-Za-z0-9]$").to_numpy(zero_copy_only=False)
+    order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+    texts = pieces.take(pa.array(order[:joins.sum()])).to_pylist()
+    runs = ["".join(texts[k:k + _RUN]) for k in range(0, len(texts), _RUN)]
+    alone = pieces.take(pa.array(order[joins.sum():])).to_pylist()
+    found = load_tokenizer(path).encode_batch_fast(runs + alone, add_special_tokens=False)
+    ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+    ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False)[order].astype(np.int64))
+    last = np.searchsorted(np.cumsum(_token_bytes(path)[ids]), ends, "right")
+    # Back to the order of the pieces.
+    size = np.empty(len(order), np.int64)
+    size[order] = np.diff(last, prepend=0)
+    begin = np.empty(len(order), np.int64)
+    begin[order] = last - size[order]
+    return ids, begin, size
 
 
 def token_ids(text: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin (and the end)."""
     distinct, pieces, first = text_pieces(text)
-    ids = [e.ids for e in load_tokenizer(path).encode_batch_fast(distinct, add_special_tokens=False)]
-    length = np.array([len(x) for x in ids], np.int64)
-    flat = np.array([i for x in ids for i in x], np.uint32)
-    begin = np.cumsum(length) - length
+    flat, begin, length = _piece_ids(distinct, path)
     sizes = length[pieces]
     ends = np.concatenate([[0], np.cumsum(sizes)])
     source = np.repeat(begin[pieces] - ends[:-1], sizes) + np.arange(ends[-1])
