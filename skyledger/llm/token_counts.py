@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.llm.tokenizing import load_tokenizer, text_pieces, tokenizer_path
 from skyledger.llm.words import slices, text_bytes
 
+MARKS = ".,;:!?()"  # marks that never start a contraction
+
 
 class PrefixCounter:
     """Token counts of all byte prefixes of a piece of text.
@@ -55,8 +57,12 @@ class PrefixCounter:
                 out = self.piece(left)
                 n = out[-1] if out else 0
                 return out + [n + 1] * len(token.encode()) + [n + 1 + k for k in self.piece(right)]
-        if text[:1] == " " and text.isascii() and text[1:].isalpha():
-            return self.word("\u0120" + text[1:])  # one word; the byte alphabet writes a space so
+        # The byte alphabet writes a space as U+0120.  A word and the marks behind it are split.
+        if text[:1] == " " and text.isascii():
+            word = text.rstrip(MARKS)
+            if word[1:].isalpha():
+                out = self.word("\u0120" + word[1:])
+                return out if len(word) == len(text) else out + [out[-1] + k for k in self.word(text[len(word):])]
         out: list[int] = []
         for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if text else []:
             n = out[-1] if out else 0
