@@ -26,8 +26,10 @@ class _Model:
     def __init__(self, vocabulary: int, lanes: int):
         self.vocabulary = vocabulary
         self.counts = np.zeros(vocabulary, np.int64)
-        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(1 << 18, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int64), np.zeros(1 << 18, np.int64)]
+        self.uncounted: list[np.ndarray] = []
+        self.renewal = 0
+        self.guess = [np.zeros(vocabulary, np.int32), np.zeros(1 << 18, np.int32)]
+        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << 18, np.int8)]
         self.right = np.full((2, 8), 0.2)
         self.tried = np.ones((2, 8))
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -35,7 +37,12 @@ class _Model:
 
     def predict(self, n: int) -> None:
         """Predictions for the next id of the first ``n`` lanes."""
-        if self.step < 16 or self.step % 4 == 0:
+        # Frequencies change ever more slowly, so they are renewed after each sixteenth more.
+        if self.step >= self.renewal:
+            if self.uncounted:
+                self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.vocabulary)
+                self.uncounted.clear()
+            self.renewal = self.step + 1 + self.step // 16
             total = max(1, self.counts.sum())
             sums = np.concatenate([[0], np.cumsum(self.counts)])
             self.cumulative = sums * ((1 << _BITS) - self.vocabulary) // total + np.arange(self.vocabulary + 1)
@@ -53,11 +60,12 @@ class _Model:
         n = len(ids)
         for k in (0, 1):
             hit, level, at = self.said[k] == ids, self.level[k], self.at[k]
-            self.right[k] += np.bincount(level, hit, 8)
-            self.tried[k] += np.bincount(level, minlength=8)
+            if self.step < 16 or self.step % 4 == 0:
+                self.right[k] += np.bincount(level[hit], minlength=8)
+                self.tried[k] += np.bincount(level, minlength=8)
             self.guess[k][at] = np.where(hit | (level > 0), self.said[k], ids)
             self.trust[k][at] = np.where(hit, np.minimum(level + 1, 7), np.maximum(level - 1, 0))
-        self.counts += np.bincount(ids, minlength=self.vocabulary)
+        self.uncounted.append(ids)
         self.before[:n], self.last[:n] = self.last[:n], ids
         self.step += 1
 

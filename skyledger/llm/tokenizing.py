@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WHOLE = rf"{_SPACE} (?:{_SPACE}|$)|<\|"
 _RUN = 1_000  # pieces encoded as one text
+_KNOWN_BYTES = 96 << 20  # pieces and ids that a process remembers before it starts anew
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -79,10 +81,49 @@ def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.
     return ids, begin, size
 
 
+@dataclass
+class _Known:
+    """Pieces that this process has encoded, so words common to many batches are encoded once."""
+
+    pieces: pa.Array
+    ids: np.ndarray
+    begin: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def nothing(cls) -> _Known:
+        return cls(pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def add(self, pieces: pa.Array, path: str) -> None:
+        ids, begin, length = _piece_ids(pieces, path)
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+        self.begin = np.concatenate([self.begin, begin + len(self.ids)])
+        self.length = np.concatenate([self.length, length])
+        self.ids = np.concatenate([self.ids, ids])
+
+
+_known: dict[str, _Known] = {}
+
+
+def _remembered(pieces: pa.Array, path: str) -> tuple[_Known, np.ndarray]:
+    """What is known, and where each of the distinct pieces is in it."""
+    known = _known.get(path)
+    if known is None or known.pieces.nbytes + known.ids.nbytes > _KNOWN_BYTES:
+        known = _known[path] = _Known.nothing()
+    place = pc.index_in(pieces, value_set=known.pieces)
+    new = place.is_null().to_numpy(zero_copy_only=False)
+    place = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    place[new] = len(known.pieces) + np.arange(new.sum())
+    if new.any():
+        known.add(pieces.filter(pa.array(new)), path)
+    return known, place
+
+
 def token_ids(text: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin (and the end)."""
     distinct, pieces, first = text_pieces(text)
-    flat, begin, length = _piece_ids(distinct, path)
+    known, place = _remembered(distinct, path)
+    flat, begin, length = known.ids, known.begin[place], known.length[place]
     sizes = length[pieces]
     ends = np.concatenate([[0], np.cumsum(sizes)])
     source = np.repeat(begin[pieces] - ends[:-1], sizes) + np.arange(ends[-1])
