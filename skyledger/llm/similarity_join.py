@@ -30,6 +30,8 @@ from skyledger.session import checkpoint_root
 SKETCH = 8  # 64-bit words that hold the parity of shingles per bit
 HUB_RUN = 8  # shared neighbours that bring documents to a hub; passages that many texts quote rarely hold so many
 HUB_RUNS = 16  # such runs per document, about
+HUBS = 3  # hubs that a document is compared with before the exact round
+CELLS = 512  # cells of the histogram that rules out pairs of long texts, where parities say little
 
 
 def _sets(text: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -97,9 +99,13 @@ def _run_length(band: int, documents: int, similarity: float) -> int:
 
 def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        value, _, first, node = _sets(batch.column("text"), size)
+        value, doc, first, node = _sets(batch.column("text"), size)
+        cell = doc * CELLS + (value >> np.uint64(20)).astype(np.int64) % CELLS
+        cells = np.minimum(np.bincount(cell, minlength=len(node) * CELLS), 32767).astype(np.int16)
+        lists = lambda at, of: pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(of))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(node), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(value.view(np.int64)))], names=["node", "shingles"])
+            [pa.array(node), lists(first, value.view(np.int64)), lists(np.arange(len(node) + 1) * CELLS, cells)],
+            names=["node", "shingles", "cells"])
 
 
 def connected(links: DataFrame, work: str) -> DataFrame:
@@ -126,9 +132,17 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, work: str, size:
     pairs.write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select("doc_id")
-    docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>") \
+    docs.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>, cells array<short>") \
         .dropDuplicates(["node"]).write.parquet(f"{work}/shingles")
-    full = spark.read.parquet(f"{work}/shingles").join(nodes.select("node", "group"), "node")
+    shingles = spark.read.parquet(f"{work}/shingles")
+    # Sets differ in at least as many shingles as their histograms do; only pairs that pass fetch their sets.
+    cells = shingles.select("node", "cells", F.size("shingles").alias("n"))
+    differ = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda x, y: x + y)
+    (pairs.join(cells.toDF("a", "cells_a", "n_a"), "a").join(cells.toDF("b", "cells_b", "n_b"), "b")
+     .where(differ <= (F.col("n_a") + F.col("n_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+     .select("a", "b").write.parquet(f"{work}/close"))
+    pairs = spark.read.parquet(f"{work}/close")
+    full = shingles.select("node", "shingles").join(nodes.select("node", "group"), "node")
     both = F.size(F.array_intersect("sh_a", "sh_b"))
     alike = both >= similarity * (F.size("sh_a") + F.size("sh_b") - both) - 1e-6
     return (pairs.join(full.toDF("a", "sh_a", "group_a"), "a").join(full.toDF("b", "sh_b", "group_b"), "b")
@@ -176,6 +190,9 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
     to_hub = runs.join(hubs, "key").where("node != hub").select(F.col("node").alias("member"), "hub").distinct()
     to_hub = (to_hub.join(nodes.alias("x"), F.col("member") == F.col("x.node"))
               .join(nodes.alias("y"), (F.col("hub") == F.col("y.node")) & near).select(pair))
+    # Members of a group share most runs, so they agree on the hubs of least hash.
+    least = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("b").alias("order"), "b"))), 1, HUBS)
+    to_hub = to_hub.groupBy("a").agg(least.alias("hubs")).select("a", F.explode("hubs.b").alias("b"))
     nodes = _grouped(nodes, _links(to_hub, nodes, docs, f"{work}/hubs", size, similarity), f"{work}/hubs")
 
     keys = keys.where("not long_run")
