@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyledger.functions.numbers import (
     half_even_decimal_ratio,
@@ -58,8 +58,7 @@ SECURE_PROTOCOLS = ("HTTPS", "HTTP/2", "HTTP/3")
 # Substrings of a path that mark a high-intent visit (case-sensitive).
 HIGH_INTENT_MARKERS = ("contact", "product", "quote")
 
-STRING_MAP = "map<string,string>"
-BAD_LINE = "_not_an_object"
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 # --------------------------------------------------------------------------- parsing
@@ -109,31 +108,42 @@ def event_time(raw: Column, seconds: Column, file_name: Column) -> Column:
 
 
 def line_schema() -> StructType:
-    """Every accepted key as a text field, plus a column for lines that are not objects."""
+    """Every accepted key as a text field."""
     keys = list(dict.fromkeys(k for aliases in FIELD_ALIASES.values() for k in aliases))
-    return StructType([StructField(k, StringType()) for k in keys] + [StructField(BAD_LINE, StringType())])
+    return StructType([StructField(k, StringType()) for k in keys])
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def json_values(line: Column, schema: ArrayType | str) -> Column:
+    """The JSON values on a line, read strictly; NULL if any text on it is not JSON.
+
+    Brackets around the line make text behind a value an error.
+    """
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON)
+
+
+def parse_access_lines(lines: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
     """Typed access records, one per usable line; repeated (file, line) rows once.
 
     Each line is parsed once into a struct of all accepted keys (unknown keys
-    are skipped by the parser, and lines that are not JSON objects land in a
-    separate column).  Then three projections: the raw text of every field
-    (first alias present; a JSON null counts as absent), typed values with the
-    numeric reading of the time, and the event time.  Each step reads the
-    columns of the one before, which keeps the generated code small.
+    are skipped by the parser; lines that are not one JSON object are left
+    out).  Then three projections: the raw text of every field (first alias
+    present, a JSON null being empty), typed values with the numeric reading of
+    the time, and the event time.  Each step reads the columns of the one
+    before, which keeps the generated code small.
+
+    With ``cutoff``, only records dated on or after it are returned.  Repeats
+    are identical, so they go last: only wanted columns of wanted records are
+    shuffled, not whole lines.
     """
-    fields = F.from_json("line", line_schema(), {"columnNameOfCorruptRecord": BAD_LINE})
-    # Copies of a line are identical, so repeats go before parsing; the parse
-    # then runs on the shuffled partitions.
-    unique = usable_lines(lines).dropDuplicates(["file_name", "line_no"])
-    parsed = unique.select("file_name", "line_no", fields.alias("f")).where(
-        F.col(f"f.{BAD_LINE}").isNull()
-    )
+    # Only lines with a null somewhere need a map, which tells null from absent.
+    keyed = F.when(F.col("line").contains("null"), F.get(json_values(F.col("line"), "array<map<string,string>>"), F.lit(0)))
+    parsed = usable_lines(lines).select(
+        "file_name", "line_no", json_values(F.col("line"), ArrayType(line_schema())).alias("v"), keyed.alias("m"),
+    ).where((F.size("v") == 1) & F.get("v", F.lit(0)).isNotNull())
     raw = parsed.select(
         "file_name", "line_no",
-        *[F.coalesce(*[F.col("f").getField(k) for k in keys]).alias(f"_{name}")
+        *[F.when(F.col("m").isNotNull(), first_present(F.col("m"), keys))
+          .otherwise(F.coalesce(*[F.get("v", F.lit(0)).getField(k) for k in keys])).alias(f"_{name}")
           for name, keys in FIELD_ALIASES.items()],
     )
 
@@ -160,14 +170,16 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(F.when(taken >= 0, taken), F.lit(0.0)).alias("time_taken"),
         F.upper(text("protocol")).alias("protocol"),
         time_text.alias("_time"),
-        F.when(time_text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"),
+        F.when(time_text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"),
                lenient_double(time_text)).alias("_seconds"),
     )
     records = typed.select(
         *ACCESS_RECORD_COLUMNS,
         event_time(F.col("_time"), F.col("_seconds"), F.col("file_name")).alias("ts"),
     )
-    return records.select("*", utc_date("ts").alias("date"), F.hour("ts").alias("hour"))
+    dated = records.select("*", utc_date("ts").alias("date"), F.hour("ts").alias("hour"))
+    wanted = dated if cutoff is None else window_records(dated, cutoff)
+    return wanted.dropDuplicates(["file_name", "line_no"])
 
 
 ACCESS_RECORD_COLUMNS = (

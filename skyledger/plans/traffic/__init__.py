@@ -10,6 +10,8 @@ no readable stamp).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +42,14 @@ class TrafficInputs:
             self._edges = rules_of(self.tables.lookup_rules, "edge_country")
         return self._edges
 
-    def records(self, prune: bool = False) -> DataFrame:
+    def records(self, prune: bool = False, cutoff: dt.date | None = None) -> DataFrame:
         lines = self.tables.access_lines
         if prune:
             lines = T.prune_files(lines, self.cutoff)
-        return T.parse_access_lines(lines)
+        return T.parse_access_lines(lines, cutoff)
 
     def window(self, prune: bool = False, enrich: bool = False) -> DataFrame:
-        w = T.window_records(self.records(prune), self.cutoff)
+        w = self.records(prune, self.cutoff)
         return T.enrich(w, self.edge_codes) if enrich else w
 
 
@@ -86,13 +88,12 @@ def access_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("n") - 1).alias("lines")
     ).select("file_name", F.lit("repeat").alias("reason"), "lines")
     text = T.strip_whitespace("line")
-    is_object = F.from_json(text, T.STRING_MAP).isNotNull()
-    is_other_json = F.get_json_object(text, "$").isNotNull() | (text == "null")
+    is_json = F.size(T.json_values(text, "array<string>")) == 1
     reason = (
         F.when(text == "", "blank")
         .when(text.startswith("#"), "header")
-        .when(is_object, None)
-        .when(is_other_json, "not_object")
+        .when(is_json & text.startswith("{"), None)
+        .when(is_json, "not_object")
         .otherwise("bad_json")
     )
     first_copies = (

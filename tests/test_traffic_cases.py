@@ -30,6 +30,28 @@ def test_first_present_alias_wins_even_when_empty(spark):
     assert r.status == 0
 
 
+def test_null_alias_counts_as_present_and_empty(spark):
+    rows = parse(spark, ['{"sc-status": null, "status": 200}', '{"status": 200, "cs-referer": "null"}'])
+    assert [(r.status, r.referer) for r in rows] == [(0, ""), (200, "null")]
+
+
+def test_only_whole_lines_of_strict_json_are_records(spark, tmp_path):
+    from skyledger.plans import traffic
+
+    # Made-up lines: only the first is one JSON object.
+    lines = ['{"c-ip": "1"}', "{'c-ip': '2'}", '{"c-ip": "3"} trailing', '{"c-ip": "4"}, {"c-ip": "5"}', "[1]", "7", "null"]
+    df = spark.createDataFrame([(FILE, i, l) for i, l in enumerate(lines)], "file_name string, line_no bigint, line string")
+    assert [r.ip for r in T.parse_access_lines(df).collect()] == ["1"]
+    df.write.parquet(str(tmp_path / "access_lines.parquet"))
+    skipped = {r.reason: r["lines"] for r in traffic.access_line_quarantine(spark, str(tmp_path)).collect()}
+    assert skipped == {"bad_json": 3, "not_object": 3}
+
+
+def test_exponents_are_no_epoch_text(spark):
+    (r,) = parse(spark, ['{"timestamp": "1.70649e9"}'])
+    assert r.ts == dt.datetime(2024, 1, 29, 4, 0)
+
+
 def test_paths_bytes_and_edges(spark):
     rows = parse(spark, [
         '{"cs-uri-stem": "/a?x=1", "sc-bytes": "-", "x-edge-location": "lhr50-C1"}',
