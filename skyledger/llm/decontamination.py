@@ -3,59 +3,140 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import LETTER_OR_DIGIT, slices, split_words
+from skyledger.llm.words import LETTER_OR_DIGIT, Words, slices, split_words
 
 WINDOW = 5
 UNITS = ["mm", "cm", "m", "km", "g", "kg", "ml", "l", "s", "min", "h", "inches", "feet", "miles", "pounds",
          "meters", "litres", "grams", "seconds", "minutes", "hours", "days", "dollars", "euros", "percent"]
-MAX_FILTER = 4_000_000  # benchmark windows sent to every task; beyond it all windows are joined
+NUMBER, UNIT, NAME = 1, 2, 3
+# Texts are read three times: as plain words, without numbers and units, and without names as well.
+LEVELS = (0, UNIT, NAME)
+PART_CHARS = 8_000_000  # benchmark text whose windows are sent to every task; more is matched in several passes
+MAX_PAIRS = 4_000_000   # pairs of a document's and an item's window held at once, unless one document has more
 
 
-def _templates(batches: Iterator[pa.RecordBatch], key: str, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    units = split_words(pa.array([" ".join(UNITS)]), LETTER_OR_DIGIT).hashes()
-    for batch in slices(batches):
-        w = split_words(batch.column("text"), LETTER_OR_DIGIT)
-        raw = w.hashes()
+class Reading:
+    """The words of some texts, their kinds, and their windows at each level."""
+
+    def __init__(self, text: pa.Array):
+        w = self.words = split_words(text, LETTER_OR_DIGIT)
+        self.raw = w.hashes()
+        units = split_words(pa.array([" ".join(UNITS)]), LETTER_OR_DIGIT).hashes()
         digits = np.concatenate([[0], np.cumsum((w.data >= 48) & (w.data <= 57))])
         number = digits[w.end] > digits[w.start]
         # A capital inside a sentence starts a name: the word before ends one space earlier.
         capital = (w.data[w.start] >= 65) & (w.data[w.start] <= 90)
-        inside = np.zeros(len(raw), bool)
+        inside = np.zeros(len(self.raw), bool)
         inside[1:] = (w.start[1:] == w.end[:-1] + 1) & (w.doc[1:] == w.doc[:-1])
-        unit = np.isin(raw, units) & np.concatenate([[False], number[:-1]])
-        kind = np.where(number, 1, np.where(unit, 2, np.where(capital & inside, 3, 0)))
-        value, doc = w.windows(np.where(kind > 0, kind.astype(np.uint64), raw), WINDOW)
-        at = np.flatnonzero(w.doc[:max(0, len(raw) - WINDOW + 1)] == w.doc[WINDOW - 1:])
-        keep = np.ones(len(value), bool) if known is None else known[np.minimum(np.searchsorted(known, value), len(known) - 1)] == value
-        slot = pa.array(raw[at].view(np.int64)[keep], mask=(kind[at] == 0)[keep])
-        yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(doc[keep])), pa.array(value.view(np.int64)[keep]), slot],
-                                         names=[key, "template", "slot"])
+        after = np.zeros(len(self.raw), bool)
+        after[1:] = number[:-1] & (w.doc[1:] == w.doc[:-1])
+        self.kind = np.where(number, NUMBER, np.where(np.isin(self.raw, units) & after, UNIT, np.where(capital & inside, NAME, 0)))
+
+    def windows(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of every window, with kinds up to ``level`` as placeholders."""
+        value, _ = self.words.windows(np.where((self.kind > 0) & (self.kind <= level), self.kind.astype(np.uint64), self.raw), WINDOW)
+        doc = self.words.doc
+        return value, np.flatnonzero(doc[:max(0, len(doc) - WINDOW + 1)] == doc[WINDOW - 1:])
+
+
+@dataclass
+class Index:
+    """Windows of benchmark items, sorted by hash."""
+
+    ids: pa.Array
+    sizes: np.ndarray   # windows of each item
+    value: np.ndarray
+    item: np.ndarray
+    place: np.ndarray   # where the window starts
+    kind: np.ndarray    # kind of its first word
+    slot: np.ndarray    # and that word's hash
+    maybe: np.ndarray   # whether any window has these low bits
+
+
+def _index(items: pa.Table) -> Index:
+    text = items.column("text").combine_chunks()
+    r = Reading(text)
+    found = [r.windows(level) for level in LEVELS]
+    # Windows without placeholders are the same at every level.
+    value, place = np.unique(np.stack([np.concatenate([v for v, _ in found]), np.concatenate([p for _, p in found]).astype(np.uint64)]), axis=1)
+    place = place.astype(np.int64)
+    maybe = np.zeros(1 << 24, bool)
+    maybe[value & np.uint64(len(maybe) - 1)] = True
+    return Index(items.column("item_id").combine_chunks(), np.bincount(r.words.doc[found[-1][1]], minlength=len(text)),
+                 value, r.words.doc[place], place, r.kind[place], r.raw[place], maybe)
+
+
+def _agree(slot: np.ndarray, value: np.ndarray) -> bool:
+    """Whether at least half of the benchmark's values were always replaced by the same value."""
+    pairs = np.unique(np.stack([slot, value]), axis=1)
+    return np.mean(np.unique(pairs[0], return_counts=True)[1] > 1) <= 0.5
+
+
+def _leaks(batch: pa.RecordBatch, index: Index, coverage: float) -> Iterator[pa.RecordBatch]:
+    r, hits = Reading(batch.column("text")), []
+    for level in LEVELS:
+        value, at = r.windows(level)
+        known = np.flatnonzero(index.maybe[value & np.uint64(len(index.maybe) - 1)])
+        value, at = value[known], at[known]
+        low = np.searchsorted(index.value, value)
+        hits.append((at, low, np.searchsorted(index.value, value, "right") - low, np.full(len(at), level)))
+    at, low, n, level = map(np.concatenate, zip(*hits))
+    if n.sum() > MAX_PAIRS and batch.num_rows > 1:
+        half = batch.num_rows // 2
+        yield from _leaks(batch.slice(0, half), index, coverage)
+        yield from _leaks(batch.slice(half), index, coverage)
+        return
+    row = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+    at, level = np.repeat(at, n), np.repeat(level, n)
+    doc, item, place = r.words.doc[at], index.item[row], index.place[row]
+    order = np.lexsort((level, at, place, item, doc))
+    row, at, level, doc, item, place = (x[order] for x in (row, at, level, doc, item, place))
+    # A window found at several levels counts once, at the plainest.
+    new = np.ones(len(row), bool)
+    new[1:] = (at[1:] != at[:-1]) | (place[1:] != place[:-1])
+    row, at, level, doc, item, place = (x[new] for x in (row, at, level, doc, item, place))
+    kind = index.kind[row]
+    slot = np.where(kind > 0, index.slot[row], np.uint64(0))
+    value = np.where((kind > 0) & (kind <= level), r.raw[at], slot)
+    pair, other = np.ones((2, len(row)), bool)
+    pair[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
+    other[1:] = pair[1:] | (place[1:] != place[:-1])
+    start = np.flatnonzero(pair)
+    share = np.add.reduceat(other, start, dtype=np.int64) / index.sizes[item[start]] if len(start) else np.zeros(0)
+    end = np.append(start[1:], len(row))
+    kept = [k for k in np.flatnonzero(share >= coverage).tolist() if _agree(slot[start[k]:end[k]], value[start[k]:end[k]])]
+    yield pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(pa.array(doc[start[kept]], pa.int64())), index.ids.take(pa.array(item[start[kept]], pa.int64())),
+         pa.array(share[kept], pa.float64())], names=["doc_id", "item_id", "coverage"])
+
+
+def _match(batches: Iterator[pa.RecordBatch], index: Index, coverage: float) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield from _leaks(batch, index, coverage)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
-    """(doc_id, item_id, coverage) where a document holds ``coverage`` of an item's template windows.
+    """(doc_id, item_id, coverage) where a document holds ``coverage`` of an item's windows.
 
-    A benchmark value must always have been replaced by the same value; half of
-    the replaced ones may disagree before the match is dropped.  Items of fewer
-    than five words, and null texts, match nothing.
+    A window is found by its plain lower-cased words or with placeholders for
+    numbers, units and names.  A benchmark value must always have been replaced
+    by the same value; half of the replaced ones may disagree before the match
+    is dropped.  Items of fewer than five words, and null texts, match nothing.
     """
-    items = benchmark.select("item_id", "text").mapInArrow(partial(_templates, key="item_id", known=None), "item_id long, template long, slot long").distinct()
-    some = items.select("template").distinct().limit(MAX_FILTER + 1).toPandas()["template"].to_numpy(np.int64)
-    known = None if not 0 < len(some) <= MAX_FILTER else np.sort(some.view(np.uint64))
-    found = docs.select("doc_id", "text").mapInArrow(partial(_templates, key="doc_id", known=known), "doc_id long, template long, slot long").distinct()
-    sizes = items.groupBy("item_id").agg(F.countDistinct("template").alias("windows"))
-    hits = found.withColumnRenamed("slot", "value").join(items, "template")
-    by_slot = hits.groupBy("doc_id", "item_id", "slot").agg(F.countDistinct("template").alias("n"), F.countDistinct("value").alias("values"))
-    whole = by_slot.groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"), F.avg((F.col("values") > 1).cast("int")).alias("mixed"))
-    return whole.join(sizes, "item_id").withColumn("coverage", F.least(F.lit(1.0), F.col("n") / F.col("windows"))).where(
-        (F.col("coverage") >= coverage) & (F.col("mixed") <= 0.5)).select("doc_id", "item_id", "coverage")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
+    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+    found = [docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        partial(_match, index=_index(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k).toArrow()), coverage=coverage),
+        "doc_id long, item_id long, coverage double") for k in range(parts)]
+    return reduce(DataFrame.union, found)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
