@@ -80,6 +80,28 @@ def _agree(slot: np.ndarray, value: np.ndarray) -> bool:
     return np.mean(np.unique(pairs[0], return_counts=True)[1] > 1) <= 0.5
 
 
+def _holds(at: np.ndarray, place: np.ndarray, slot: np.ndarray, value: np.ndarray, least: float, size: int) -> bool:
+    """Whether windows that cover an item belong together.
+
+    They do if all of them agree, if enough of them hold the item's own values,
+    or if one passage has enough that agree: a document may hold an item in
+    several variants, each with values of its own.
+    """
+    if _agree(slot, value) or len(np.unique(place[slot == value])) >= least:
+        return True
+    shift = at - place
+    order = np.argsort(shift, kind="stable")
+    shift, place, slot, value = shift[order], place[order], slot[order], value[order]
+    # Inserted words move the rest of a passage, by less than the next variant is away.
+    starts = np.unique(shift)
+    for low, high in zip(np.searchsorted(shift, starts), np.searchsorted(shift, starts + size // 2, "right")):
+        if high - low >= least:
+            places, first = np.unique(place[low:high], return_index=True)
+            if len(places) >= least and _agree(slot[low:high][first], value[low:high][first]):
+                return True
+    return False
+
+
 def _leaks(batch: pa.RecordBatch, index: Index, coverage: float) -> Iterator[pa.RecordBatch]:
     r, hits = Reading(batch.column("text")), []
     for level in LEVELS:
@@ -111,8 +133,11 @@ def _leaks(batch: pa.RecordBatch, index: Index, coverage: float) -> Iterator[pa.
     other[1:] = pair[1:] | (place[1:] != place[:-1])
     start = np.flatnonzero(pair)
     share = np.add.reduceat(other, start, dtype=np.int64) / index.sizes[item[start]] if len(start) else np.zeros(0)
-    end = np.append(start[1:], len(row))
-    kept = [k for k in np.flatnonzero(share >= coverage).tolist() if _agree(slot[start[k]:end[k]], value[start[k]:end[k]])]
+    kept = []
+    for k in np.flatnonzero(share >= coverage).tolist():
+        own, size = slice(start[k], start[k + 1] if k + 1 < len(start) else None), index.sizes[item[start[k]]]
+        if _holds(at[own], place[own], slot[own], value[own], coverage * size - 1e-9, size):
+            kept.append(k)
     yield pa.RecordBatch.from_arrays(
         [batch.column("doc_id").take(pa.array(doc[start[kept]], pa.int64())), index.ids.take(pa.array(item[start[kept]], pa.int64())),
          pa.array(share[kept], pa.float64())], names=["doc_id", "item_id", "coverage"])
@@ -127,9 +152,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
     """(doc_id, item_id, coverage) where a document holds ``coverage`` of an item's windows.
 
     A window is found by its plain lower-cased words or with placeholders for
-    numbers, units and names.  A benchmark value must always have been replaced
-    by the same value; half of the replaced ones may disagree before the match
-    is dropped.  Items of fewer than five words, and null texts, match nothing.
+    numbers, units and names.  Within a passage a benchmark value must always
+    have been replaced by the same value; half of the replaced ones may disagree
+    before the match is dropped.  Items of fewer than five words, and null texts, match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
