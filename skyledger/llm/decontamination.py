@@ -8,10 +8,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.words import LETTER_OR_DIGIT, Words, slices, split_words
+from skyledger.llm.words import LETTER_OR_DIGIT, slices, split_words
 
 WINDOW = 5
 UNITS = ["mm", "cm", "m", "km", "g", "kg", "ml", "l", "s", "min", "h", "inches", "feet", "miles", "pounds",
@@ -23,12 +24,21 @@ PART_CHARS = 8_000_000  # benchmark text whose windows are sent to every task; m
 MAX_PAIRS = 4_000_000   # pairs of a document's and an item's window held at once, unless one document has more
 
 
+def _lower(text: pa.Array) -> pa.Array:
+    """Lower-cased text in any alphabet, with invalid bytes left as they are."""
+    try:
+        return pc.utf8_lower(text)
+    except pa.ArrowInvalid:
+        return pa.array([b and b.decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape")
+                         for b in text.cast(pa.binary()).to_pylist()], pa.binary())
+
+
 class Reading:
     """The words of some texts, their kinds, and their windows at each level."""
 
     def __init__(self, text: pa.Array):
         w = self.words = split_words(text, LETTER_OR_DIGIT)
-        self.raw = w.hashes()
+        self.raw = split_words(_lower(text), LETTER_OR_DIGIT).hashes(lower=False)
         units = split_words(pa.array([" ".join(UNITS)]), LETTER_OR_DIGIT).hashes()
         digits = np.concatenate([[0], np.cumsum((w.data >= 48) & (w.data <= 57))])
         number = digits[w.end] > digits[w.start]
@@ -39,12 +49,24 @@ class Reading:
         after = np.zeros(len(self.raw), bool)
         after[1:] = number[:-1] & (w.doc[1:] == w.doc[:-1])
         self.kind = np.where(number, NUMBER, np.where(np.isin(self.raw, units) & after, UNIT, np.where(capital & inside, NAME, 0)))
+        # Runs such as 1,200 or Mary Ann are one value.
+        same = np.zeros(len(self.raw), bool)
+        same[1:] = inside[1:] & (self.kind[1:] == self.kind[:-1])
+        point = np.isin(w.data[w.start - 1], [ord("."), ord(",")])
+        self.more = same & ((self.kind == NAME) | (self.kind == NUMBER) & point)
+        self.token = np.cumsum(~(self.more & (self.kind == NUMBER)))
+        head = np.flatnonzero(~self.more)
+        run = np.cumsum(~self.more) - 1
+        weight = (2 * (np.arange(len(run)) - head[run]) + 1).astype(np.uint64)
+        self.value = np.add.reduceat(self.raw * weight, head)[run] if len(run) else self.raw
 
     def windows(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash and first word of every window, with kinds up to ``level`` as placeholders."""
-        value, _ = self.words.windows(np.where((self.kind > 0) & (self.kind <= level), self.kind.astype(np.uint64), self.raw), WINDOW)
-        doc = self.words.doc
-        return value, np.flatnonzero(doc[:max(0, len(doc) - WINDOW + 1)] == doc[WINDOW - 1:])
+        replaced = (self.kind > 0) & (self.kind <= level)
+        head = np.flatnonzero(~(self.more & replaced))
+        doc = self.words.doc[head]
+        value, _ = replace(self.words, doc=doc).windows(np.where(replaced, self.kind.astype(np.uint64), self.raw)[head], WINDOW)
+        return value, head[:max(0, len(doc) - WINDOW + 1)][doc[:max(0, len(doc) - WINDOW + 1)] == doc[WINDOW - 1:]]
 
 
 @dataclass
@@ -56,8 +78,9 @@ class Index:
     value: np.ndarray
     item: np.ndarray
     place: np.ndarray   # where the window starts
+    token: np.ndarray   # the same, with runs of numbers as one word
     kind: np.ndarray    # kind of its first word
-    slot: np.ndarray    # and that word's hash
+    slot: np.ndarray    # and the hash of that word's run
     maybe: np.ndarray   # whether any window has these low bits
 
 
@@ -65,13 +88,19 @@ def _index(items: pa.Table) -> Index:
     text = items.column("text").combine_chunks()
     r = Reading(text)
     found = [r.windows(level) for level in LEVELS]
+    # An item's windows start where they do with all placeholders, or with fewer if it is too short for that.
+    starts, sized = np.zeros(len(r.raw), bool), np.zeros(len(text), bool)
+    for _, at in reversed(found):
+        at = at[~sized[r.words.doc[at]]]
+        starts[at] = sized[r.words.doc[at]] = True
+    found = [(value[starts[at]], at[starts[at]]) for value, at in found]
     # Windows without placeholders are the same at every level.
     value, place = np.unique(np.stack([np.concatenate([v for v, _ in found]), np.concatenate([p for _, p in found]).astype(np.uint64)]), axis=1)
     place = place.astype(np.int64)
     maybe = np.zeros(1 << 24, bool)
     maybe[value & np.uint64(len(maybe) - 1)] = True
-    return Index(items.column("item_id").combine_chunks(), np.bincount(r.words.doc[found[-1][1]], minlength=len(text)),
-                 value, r.words.doc[place], place, r.kind[place], r.raw[place], maybe)
+    return Index(items.column("item_id").combine_chunks(), np.bincount(r.words.doc[starts], minlength=len(text)),
+                 value, r.words.doc[place], place, r.token[place], r.kind[place], r.value[place], maybe)
 
 
 def _agree(slot: np.ndarray, value: np.ndarray) -> bool:
@@ -127,7 +156,7 @@ def _leaks(batch: pa.RecordBatch, index: Index, coverage: float) -> Iterator[pa.
     row, at, level, doc, item, place = (x[new] for x in (row, at, level, doc, item, place))
     kind = index.kind[row]
     slot = np.where(kind > 0, index.slot[row], np.uint64(0))
-    value = np.where((kind > 0) & (kind <= level), r.raw[at], slot)
+    value = np.where((kind > 0) & (kind <= level), r.value[at], slot)
     pair, other = np.ones((2, len(row)), bool)
     pair[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
     other[1:] = pair[1:] | (place[1:] != place[:-1])
@@ -136,7 +165,7 @@ def _leaks(batch: pa.RecordBatch, index: Index, coverage: float) -> Iterator[pa.
     kept = []
     for k in np.flatnonzero(share >= coverage).tolist():
         own, size = slice(start[k], start[k + 1] if k + 1 < len(start) else None), index.sizes[item[start[k]]]
-        if _holds(at[own], place[own], slot[own], value[own], coverage * size - 1e-9, size):
+        if _holds(r.token[at[own]], index.token[row[own]], slot[own], value[own], coverage * size - 1e-9, size):
             kept.append(k)
     yield pa.RecordBatch.from_arrays(
         [batch.column("doc_id").take(pa.array(doc[start[kept]], pa.int64())), index.ids.take(pa.array(item[start[kept]], pa.int64())),
@@ -152,7 +181,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
     """(doc_id, item_id, coverage) where a document holds ``coverage`` of an item's windows.
 
     A window is found by its plain lower-cased words or with placeholders for
-    numbers, units and names.  Within a passage a benchmark value must always
+    runs of numbers, units and runs of names.  Within a passage a benchmark value must always
     have been replaced by the same value; half of the replaced ones may disagree
     before the match is dropped.  Items of fewer than five words, and null texts, match nothing.
     """
