@@ -8,7 +8,7 @@ from uuid import uuid4
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import slices, split_words, text_bytes
@@ -18,7 +18,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NEWLINE_ENDS = np.arange(256) != 10
 DIMENSIONS = 4
-MIN_GROUP = 500     # smaller groups are judged with all other small ones of their language
+MIN_GROUP = 500     # smaller groups are judged by the fit of their language, or of all documents
+EVERY = "*"
 MAX_DISTANCE = 200.0  # squared Mahalanobis distance
 
 
@@ -48,62 +49,73 @@ def text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value, doc = value[full], doc[full]
         order = np.lexsort((value, doc))
         again = (value[order][1:] == value[order][:-1]) & (doc[order][1:] == doc[order][:-1])
+        n_lines = np.bincount(doc, minlength=w.n_docs)
         found = [w.counts, word_chars, symbols[w.offsets[1:]] - symbols[w.offsets[:-1]],
-                 np.bincount(doc[order][1:][again], minlength=w.n_docs), np.bincount(w.doc, marked, w.n_docs)]
+                 np.bincount(doc[order][1:][again], minlength=w.n_docs), np.bincount(w.doc, marked, w.n_docs), n_lines]
         keep = [n for n in batch.schema.names if n != "text"]
         yield pa.RecordBatch.from_arrays([batch.column(n) for n in keep] + [pa.array(x.astype(np.int64)) for x in found],
-                                         names=keep + COUNTS)
+                                         names=[*keep, *COUNTS, "n_lines"])
 
 
 def _inverse(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance from each group's sums; a floor keeps flat columns usable."""
+    """Centre and inverse covariance from each group's sums.
+
+    The floor keeps columns usable that are flat in the fitted rows: a least
+    spread, and a share of the spread that the whole group has.
+    """
     for part in rows:
         out = []
-        for group, n, s, ss in part.itertuples(index=False):
+        for group, n, s, ss, spread in part.itertuples(index=False):
             mean = np.array(s) / n
             cov = np.array(ss).reshape(DIMENSIONS, -1) / n - np.outer(mean, mean)
-            out.append((group, mean.tolist(), np.linalg.inv(cov + 1e-2 * np.eye(DIMENSIONS)).ravel().tolist()))
+            out.append((group, mean.tolist(), np.linalg.inv(cov + np.diag(0.01 + 0.02 * np.array(spread))).ravel().tolist()))
         yield pd.DataFrame(out, columns=["fit_group", "mean", "inverse"])
 
 
-def _distances(stats: DataFrame, chosen: DataFrame) -> DataFrame:
+def _distances(stats: DataFrame, chosen: Column) -> DataFrame:
     """Distance of all rows from the centre of the chosen ones of their group."""
-    d = range(DIMENSIONS)
-    sums = chosen.groupBy("fit_group").agg(
-        F.count("*").cast("double").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in d]).alias("s"),
-        F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in d for j in d]).alias("ss"))
+    d, x = range(DIMENSIONS), F.col("x")
+    total = lambda value: F.sum(F.when(chosen, value))
+    sums = stats.groupBy("fit_group").agg(
+        F.count_if(chosen).cast("double").alias("n"), F.array(*[total(x[i]) for i in d]).alias("s"),
+        F.array(*[total(x[i] * x[j]) for i in d for j in d]).alias("ss"),
+        F.array(*[F.var_pop(F.when(~F.col("base_failed"), x[i])) for i in d]).alias("spread")).where("n > 0")
     fits = sums.mapInPandas(_inverse, "fit_group string, mean array<double>, inverse array<double>")
-    diff = [F.col("x")[i] - F.col("mean")[i] for i in d]
+    diff = [x[i] - F.col("mean")[i] for i in d]
     square = sum((diff[i] * diff[j] * F.col("inverse")[i * DIMENSIONS + j] for i in d for j in d), F.lit(0.0))
-    return stats.join(fits, "fit_group", "left").withColumn("distance", square).drop("mean", "inverse")
+    return stats.join(F.broadcast(fits), "fit_group", "left").withColumn("distance", square).drop("mean", "inverse")
 
 
 def judge_quality(docs: DataFrame, work: str, steps: int = 2) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` of every (doc_id, text, lang, source) row.
 
-    Statistics are fitted per language and source by concentration steps: each
-    step refits centre and covariance on the half of the group nearest to the
+    Statistics are fitted per language and source, per language, and over all
+    rows, by concentration steps: each step refits centre and covariance on the half of the group nearest to the
     last fit, which approaches the minimum covariance determinant.  All rows
     take part; only sums and a quantile sketch leave a task.  ``work`` is a new
     folder, shared by all executors, for the counts.  Null or empty texts have
     zero words and fail the fixed rules.
     """
-    kinds = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
+    kinds = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in [*COUNTS, "n_lines"])
     docs.select("doc_id", "lang", "source", "text").mapInArrow(text_counts, kinds).write.parquet(work)
     stats = docs.sparkSession.read.parquet(work)
     n = F.greatest("n_words", F.lit(1))
-    x = F.array(F.col("word_chars") / n, F.log1p(100 * F.col("n_symbols") / n), F.log1p("n_dup_lines"),
-                4 * F.col("n_repeat_words") / n)
+    x = F.array(F.col("word_chars") / n, F.log1p(100 * F.col("n_symbols") / n),
+                F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 4 * F.col("n_repeat_words") / n)
     stats = stats.withColumn("x", x).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    key = F.concat_ws("/", F.coalesce("lang", F.lit("?")), F.coalesce("source", F.lit("?")))
-    large = stats.groupBy(key.alias("own")).count().where(F.col("count") >= MIN_GROUP).select("own")
-    stats = stats.join(large, key == F.col("own"), "left").withColumn(
-        "fit_group", F.coalesce("own", "lang", F.lit("?"))).drop("own")
-    near = _distances(stats, stats.where(~F.col("base_failed")))
+    lang = F.coalesce("lang", F.lit("?"))
+    for name, key in ("own", F.concat_ws("/", lang, F.coalesce("source", F.lit("?")))), ("wider", lang):
+        large = stats.groupBy(key.alias(name)).count().where(F.col("count") >= MIN_GROUP).select(name)
+        stats = stats.join(F.broadcast(large), key == F.col(name), "left")
+    # A row takes part in the fits of all its groups and is judged by the narrowest.
+    stats = stats.withColumn("judge", F.coalesce("own", "wider", F.lit(EVERY))).withColumn(
+        "fit_group", F.explode(F.array_compact(F.array("own", "wider", F.lit(EVERY))))).drop("own", "wider")
+    near = _distances(stats, ~F.col("base_failed"))
     for _ in range(steps):
         half = near.groupBy("fit_group").agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half"))
-        near = _distances(stats, near.join(half, "fit_group").where("distance <= half"))
+        near = _distances(near.join(F.broadcast(half), "fit_group"), F.col("distance") <= F.col("half")).drop("half")
+    near = near.where("fit_group = judge").drop("judge")
     return near.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
 
 
