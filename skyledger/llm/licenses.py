@@ -12,22 +12,53 @@ from skyledger.llm.words import LETTER_OR_DIGIT, slices, split_words
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Well-known sentences of license notices.
-TEMPLATES = {
-    "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "apache-notice": "licensed under the apache license version 2 0",
-    "gpl-notice": "this work is licensed under the gnu general public license version 3",
-    "bsd-notice": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-}
+# Notices of common licenses: label, words that tell it from its relatives, text.
+TEMPLATES = [
+    ("mit-notice", "", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("apache-notice", "", "licensed under the apache license version 2 0"),
+    ("apache-notice", "", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("gpl-notice", "", "this work is licensed under the gnu general public license version 3"),
+    ("gpl-notice", "gnu general", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+     "public license as published by the free software foundation either version 3 of the license or at your option any later version"),
+    ("lgpl-notice", "lesser general", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+     "general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"),
+    ("lgpl-notice", "lesser general", "licensed under the gnu lesser general public license"),
+    ("mpl-notice", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+     "distributed with this file you can obtain one at"),
+    ("isc-notice", "with or without fee", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+     "hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("bsd-notice", "", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc-by-nc", "nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "noncommercial", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by", "by 4", "licensed under cc by 4 0"),
+    ("cc-by", "attribution 4", "licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "by sa", "licensed under cc by sa 4 0"),
+    ("cc-by-sa", "sharealike", "licensed under a creative commons attribution sharealike 4 0 international license"),
+]
 CONTAINMENT = 0.8
-NEWLINE_ENDS = np.arange(256) != 10
+
+
+def _phrase(h: np.ndarray, doc: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where the words of a phrase follow each other in one text."""
+    n = max(0, len(h) - len(phrase) + 1)
+    hit = doc[:n] == doc[len(phrase) - 1:][:n]
+    for k, x in enumerate(phrase):
+        hit &= h[k:n + k] == x
+    return np.flatnonzero(hit)
+
+
+def _near(at: np.ndarray, first: np.ndarray, size: int, n: int) -> np.ndarray:
+    """+1 and -1 where runs of windows begin and end that hold one of the sorted places ``at``."""
+    low = np.maximum(at - size + 1, first)
+    low[1:] = np.maximum(low[1:], at[:-1] + 1)
+    return np.bincount(low, minlength=n + 1) - np.bincount(at + 1, minlength=n + 1)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = split_words(pa.array(list(TEMPLATES.values())), LETTER_OR_DIGIT)
-    known_hash = known.hashes()
-    phrases = [(split_words(pa.array([p]), LETTER_OR_DIGIT).hashes(), label) for p, label in PHRASES.items()]
+    hashes = lambda words: split_words(pa.array([words]), LETTER_OR_DIGIT).hashes()
+    known = [(label, hashes(key), hashes(words)) for label, key, words in TEMPLATES]
+    wanted = np.unique(np.concatenate([words for *_, words in known]))
+    phrases = [(hashes(p), label) for p, label in PHRASES.items()]
     for batch in slices(batches):
         text = batch.column("text")
         w = split_words(text, LETTER_OR_DIGIT)
@@ -36,39 +67,31 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base: list[set[str]] = [set() for _ in range(w.n_docs)]
         starts = []
         for phrase, label in phrases:
-            n = max(0, len(h) - len(phrase) + 1)
-            hit = w.doc[:n] == w.doc[len(phrase) - 1:][:n]
-            for k, x in enumerate(phrase):
-                hit &= h[k:n + k] == x
-            starts.append(np.flatnonzero(hit))
+            starts.append(_phrase(h, w.doc, phrase))
             for d in w.doc[starts[-1]].tolist():
                 base[d].add(label)
         at = np.sort(np.concatenate(starts))
         n_base = np.bincount(w.doc[at], minlength=w.n_docs)
-        # Blocks are lines.  Tokens are ordered by frequency, rarest first.
-        lines = split_words(text, NEWLINE_ENDS)
-        line = np.searchsorted(lines.start, w.start, "right") - 1
-        size = np.bincount(line, minlength=len(lines.start))
-        wanted = np.flatnonzero(np.isin(h, known_hash))
-        pairs = np.unique(np.stack([line[wanted], h[wanted].view(np.int64)]), axis=1)
-        held, often = np.unique(pairs[1], return_counts=True)
-        frequency = dict(zip(held.tolist(), often.tolist()))
-        score = np.zeros(w.n_docs)
-        for k, name in enumerate(TEMPLATES):
-            tokens = sorted(set(known_hash[known.doc == k].view(np.int64).tolist()), key=lambda x: (frequency.get(x, 0), x))
+        # Blocks are all windows of words a quarter longer than the template, across lines.
+        score, start = np.zeros(w.n_docs), w.first[w.doc]
+        spots = np.flatnonzero(np.isin(h, wanted))
+        order = np.argsort(h[spots], kind="stable")
+        spots, spot_hash = spots[order], h[spots][order]
+        for label, key, words in known:
+            size, tokens = len(words) + -(-len(words) // 4), np.unique(words)
             least = int(np.ceil(CONTAINMENT * len(tokens) - 1e-9))
-            # A block that holds enough of the template has one of its rarest tokens, and is long enough.
-            maybe = np.unique(pairs[0][np.isin(pairs[1], tokens[:len(tokens) - least + 1])])
-            maybe = maybe[size[maybe] >= least]
-            found = np.zeros(len(size), np.int64)
-            for place, token in enumerate(tokens):
-                has = np.isin(maybe, pairs[0][pairs[1] == token])
-                found[maybe[has]] += 1
-                maybe = maybe[found[maybe] + len(tokens) - place - 1 >= least]  # positional filter
-            for x in maybe.tolist():
-                d = int(lines.doc[x])
-                labels[d].add(name)
-                score[d] = max(score[d], found[x] / len(tokens))
+            low, high = np.searchsorted(spot_hash, tokens), np.searchsorted(spot_hash, tokens, "right")
+            keys = _phrase(h, w.doc, key) if len(key) else None
+            if np.sum(high > low) < least or keys is not None and not len(keys):
+                continue
+            held = np.cumsum(sum(_near(spots[a:b], start[spots[a:b]], size, len(h)) for a, b in zip(low, high) if b > a))[:-1]
+            if keys is not None:
+                held = np.where(np.cumsum(_near(keys, start[keys], size, len(h)))[:-1] > 0, held, 0)
+            # Windows never count words of another text.
+            found = np.flatnonzero(held >= least)
+            np.maximum.at(score, w.doc[found], held[found] / len(tokens))
+            for d in np.unique(w.doc[found]).tolist():
+                labels[d].add(label)
         score[n_base > 0] = 1.0
         any_base, place = n_base > 0, at - w.first[w.doc[at]]
         edge = np.searchsorted(w.doc[at], np.arange(w.n_docs + 1))
@@ -84,8 +107,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """License phrases and contained templates of each (doc_id, text) row.
 
-    A line matches a template when it holds ``CONTAINMENT`` of its distinct
-    words.  Null or empty texts have no words and no labels.
+    A text matches a template when words close together, also on several lines,
+    hold ``CONTAINMENT`` of its distinct words.  Null or empty texts have no words and no labels.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
