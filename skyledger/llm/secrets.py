@@ -10,7 +10,7 @@ KINDS = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    # Long mixed strings count only if a single owner has them.
+    # Long mixed strings count unless they are copied examples.
     ("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}", 0, 32),
 ]
 
@@ -44,23 +44,26 @@ def find_secrets(docs: DataFrame, example_owners: int = 3) -> DataFrame:
     """Spans of secrets in each (doc_id, text, source) row, and how many look live.
 
     A value that ``example_owners`` or more sources hold is a copied example;
-    one that a single source holds looks live.  Null texts have no secrets.
+    one that a single source holds looks live.  ``owners`` has the number of
+    sources that hold each span's value.  Null texts have no secrets.
     """
     spans = candidates(docs)
     owners = spans.groupBy("value", "source").agg(F.count("*").alias("n")).groupBy("value").agg(
         F.count("*").alias("owners")).withColumnRenamed("value", "of")
-    spans = spans.join(owners, F.col("value") == F.col("of")).where("kind != 'mixed' or owners = 1")
+    spans = spans.join(owners, F.col("value") == F.col("of")).where(
+        (F.col("kind") != "mixed") | (F.col("owners") < example_owners))
     base, text = F.col("kind") != "mixed", F.concat_ws(":", "kind", "start", "end")
     joined = lambda x: F.array_join(F.transform(F.array_sort(F.collect_list(x)), lambda s: s["text"]), ",")
     item = F.struct("start", "rank", text.alias("text"))
     per_doc = spans.groupBy(F.col("doc_id").alias("in_doc")).agg(
         *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k, *_ in KINDS[:3]],
         joined(F.when(base, item)).alias("base"), joined(item).alias("spans"),
+        joined(F.struct("start", "rank", F.col("owners").cast("string").alias("text"))).alias("owners"),
         F.count_if(F.col("owners") == 1).alias("n_live"), F.count_if(F.col("owners") >= example_owners).alias("n_examples"))
     every = docs.select("doc_id").join(per_doc, F.col("doc_id") == F.col("in_doc"), "left")
     zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_assign", "n_access", "n_hex")]
     return every.select("doc_id", *zero, F.sha2(F.coalesce("base", F.lit("")).cast("binary"), 256).alias("base_sha256"),
-                        F.coalesce("spans", F.lit("")).alias("spans"),
+                        *[F.coalesce(c, F.lit("")).alias(c) for c in ("spans", "owners")],
                         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_examples")])
 
 
