@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import lenient_decimal
 from skyledger.functions.text import blank_to_null, first_filled, slug, strip_whitespace
+from skyledger.operators.frames import held
 from skyledger.sources.rules import Rule
 
 # Line item types that carry usage cost; every other type (tax, credits, fees,
@@ -44,6 +45,7 @@ APPLICATION_TAG_KEYS = (
     "user:Environment",
 )
 
+DECIMAL_TEXT = r"^\s*[+-]?((?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE][+-]?[0-9]+)?\s*$"
 PERIOD_BOUNDS = r"([0-9]{8})-([0-9]{8})"
 
 
@@ -100,10 +102,9 @@ def latest_exports(rows: DataFrame) -> DataFrame:
 
 def rows_of_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
     """Rows of the chosen exports, with repeated (export_id, line_item_id) rows once."""
-    chosen = exports.select("billing_period", "export_id")
     return (
         with_period(rows)
-        .join(chosen, ["billing_period", "export_id"], "left_semi")
+        .join(held(exports), ["billing_period", "export_id"], "left_semi")
         .dropDuplicates(["export_id", "line_item_id"])
     )
 
@@ -120,17 +121,18 @@ def with_cost_outcome(rows: DataFrame) -> DataFrame:
     """Classify rows as ``kept``, ``wrong_type`` or ``zero_cost``.
 
     A row is kept when its type is one of the usage types and its unblended
-    cost reads as a finite, non-zero decimal.  Unreadable cost counts as 0;
-    negative costs are kept.
+    cost reads as a finite, non-zero decimal, however small or large.
+    Unreadable cost counts as 0; negative costs are kept.
     """
     type_ok = F.coalesce(F.col("line_item_type").isin(*KEPT_LINE_ITEM_TYPES), F.lit(False))
-    cost = lenient_decimal("unblended_cost")
+    # The digits before an exponent decide: the sum's decimal type may round a tiny cost to 0.
+    digits = F.regexp_extract("unblended_cost", DECIMAL_TEXT, 1)
     outcome = (
         F.when(~type_ok, F.lit("wrong_type"))
-        .when(cost.isNull() | (cost == 0), F.lit("zero_cost"))
-        .otherwise(F.lit("kept"))
+        .when(F.coalesce(digits.rlike("[1-9]"), F.lit(False)), F.lit("kept"))
+        .otherwise(F.lit("zero_cost"))
     )
-    return rows.withColumn("cost", cost).withColumn("outcome", outcome)
+    return rows.withColumn("cost", lenient_decimal("unblended_cost")).withColumn("outcome", outcome)
 
 
 def kept_rows(rows: DataFrame) -> DataFrame:
@@ -341,22 +343,20 @@ class BillingRules:
         self.resource_apps = rules_of(lookup_rules, "resource_app")
 
 
-def service_names(records_with_text: DataFrame, rules: BillingRules,
+def service_names(lines: DataFrame, rules: BillingRules,
                   by: tuple[str, ...] = ()) -> DataFrame:
     """Display name per service: the lookup's, else the smallest non-empty product
     name among its items, else the smallest service name column, else the code.
 
-    ``records_with_text`` holds ``service``, ``product_name`` and the raw
-    ``service_name`` column as ``service_name_text``.  ``by`` adds keys (one
-    name per service and key).
+    ``lines`` are cost lines.  ``by`` adds keys (one name per service and key).
     """
     display = F.try_element_at(service_display_map(rules.service_names), F.col("service"))
     return (
-        records_with_text.groupBy(*by, "service")
+        lines.groupBy(*by, "service")
         .agg(
             F.min(blank_to_null("product_name")).alias("_product"),
             F.min(blank_to_null("service_name_text")).alias("_named"),
-            F.count(F.lit(1)).alias("items"),
+            F.sum("records").alias("items"),
         )
         .select(
             *by,

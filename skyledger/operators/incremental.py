@@ -5,6 +5,8 @@
 * :func:`digest` gives an order-free fingerprint of a set of rows per key, so a
   whole snapshot can be compared with the last delivered one without
   collecting it anywhere.
+* :func:`points_due` and :func:`snapshots_due` do both over a whole series of runs,
+  some of which failed, and remember only what was delivered.
 * :func:`gate_snapshots` decides which snapshots to send: new, changed, or
   unchanged but stale (last push missing or older than the heartbeat).
 * :class:`VersionedTable` keeps state as numbered Parquet versions in a shared
@@ -19,13 +21,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import col_
 from skyledger.functions.times import ts_literal, utc
 
 HEARTBEAT = dt.timedelta(hours=24)
 
 
-def _rounded(c: Column, places: int) -> Column:
-    return F.bround(c.cast("decimal(38,10)"), places)
+def rounded(c: Column | str, places: int = 6) -> Column:
+    """A value as it is compared with the one sent before."""
+    return F.bround(col_(c).cast("decimal(38,10)"), places)
 
 
 def changed_points(current: DataFrame, sent: DataFrame, identity: list[str],
@@ -37,7 +41,7 @@ def changed_points(current: DataFrame, sent: DataFrame, identity: list[str],
     cond = [current[c].eqNullSafe(s[f"_sent_{c}"]) for c in identity]
     joined = current.join(s, cond, "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
-    differs = _rounded(F.col(value), places) != _rounded(F.col("previous"), places)
+    differs = rounded(F.col(value), places) != rounded(F.col("previous"), places)
     return (
         joined.where(~found | differs)
         .withColumn("change", F.when(found, F.lit("revised")).otherwise(F.lit("new")))
@@ -65,7 +69,7 @@ def advance_point_state(state: DataFrame, delivered: DataFrame, places: int = 6)
     Both frames hold ``source, point_key, value``; the result has one row per
     (source, point_key).
     """
-    new = delivered.select("source", "point_key", _rounded(F.col("value"), places).alias("value"),
+    new = delivered.select("source", "point_key", rounded(F.col("value"), places).alias("value"),
                            F.lit(1).alias("_newer"))
     old = state.select("source", "point_key", F.col("value").cast("decimal(38,6)").alias("value"),
                        F.lit(0).alias("_newer"))
@@ -95,6 +99,50 @@ def changed_in_sequence(digests: DataFrame, partition: list[str], order: list[st
     )
 
 
+def points_due(points: DataFrame, identity: list[str], order: list[str], places: int = 6) -> DataFrame:
+    """Mark the points that each run of a series has to send as ``due``.
+
+    A row is a point in a run; ``delivered`` says whether that run's delivery
+    succeeds.  A point is due when its ``value`` differs, at ``places``
+    decimals, from the last delivered one of the same identity, or none was.
+    """
+    earlier = Window.partitionBy(*identity).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    value = rounded(F.col("value"), places)
+    # A delivered run leaves its own value behind, sent now or equal to the one sent before.
+    last = F.last(F.when(F.col("delivered"), value), ignorenulls=True).over(earlier)
+    return points.withColumn("due", last.isNull() | (last != value))
+
+
+def snapshots_due(runs: DataFrame, source: list[str], order: list[str],
+                  heartbeat: dt.timedelta = HEARTBEAT) -> DataFrame:
+    """Mark the runs of a series that have to send their whole snapshot as ``due``.
+
+    ``runs`` holds ``digest`` (NULL where there is nothing to send), the run time
+    ``as_of`` and ``delivered``.  A snapshot is due when it differs from the last
+    delivered one, or that delivery is older than the heartbeat.  The series of
+    one source is folded in order; it has one entry per run.
+    """
+    types = {f.name: f.dataType.simpleString() for f in runs.schema.fields}
+    entry = ", ".join(f"{c}: {types[c]}" for c in order)
+    start = F.struct(F.lit(None).cast("string").alias("digest"), F.lit(None).cast("timestamp").alias("pushed"),
+                     F.array().cast(f"array<struct<{entry}, due: boolean>>").alias("runs"))
+
+    def step(state: Column, run: Column) -> Column:
+        stale = state.pushed < run.as_of - F.lit(heartbeat)
+        due = run.digest.isNotNull() & (state.digest.isNull() | (state.digest != run.digest) | stale)
+        due = F.coalesce(due, F.lit(False))
+        sent = due & run.delivered
+        done = F.struct(*[run[c].alias(c) for c in order], due.alias("due"))
+        return F.struct(F.when(sent, run.digest).otherwise(state.digest).alias("digest"),
+                        F.when(sent, run.as_of).otherwise(state.pushed).alias("pushed"),
+                        F.concat(state.runs, F.array(done)).alias("runs"))
+
+    others = [c for c in ("as_of", "delivered", "digest") if c not in order]
+    in_order = F.array_sort(F.collect_list(F.struct(*order, *others)))
+    folded = runs.groupBy(*source).agg(F.aggregate(in_order, start, step).alias("state"))
+    return folded.select(*source, F.inline("state.runs"))
+
+
 def gate_snapshots(digests: DataFrame, state: DataFrame, as_of: str,
                    heartbeat: dt.timedelta = HEARTBEAT) -> DataFrame:
     """Decide per source whether its snapshot is sent.

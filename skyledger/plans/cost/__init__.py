@@ -2,15 +2,16 @@
 
 Every function here takes ``(spark, root, ...)`` where ``root`` holds the
 landed ``billing_rows`` and ``lookup_rules`` tables, and returns a DataFrame.
-The plan of each is: pick each period's newest export (aggregate + semi-join),
-drop repeated rows once, filter and enrich line items with expressions built
-from the rule tables, then aggregate.  ``run_cost_job`` is the scheduled form:
-it writes the cost records once, partitioned by billing period, and derives
-all rollups and points from that table.
+Line items of the chosen exports are filtered where they are read, attributed
+with expressions built from the rule tables, and added up once to cost lines,
+which are saved.  All rollups and points of a run come from those lines.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ from skyledger.operators import billing as B
 from skyledger.operators import incremental as I
 from skyledger.operators import cost_points as CP
 from skyledger.operators import cost_rollups as R
+from skyledger.operators.delivery import checking_transport, deliver
+from skyledger.operators.frames import held
 from skyledger.operators.points import POINT_COLUMNS, as_metric_points, metric_payloads, union_points
+from skyledger.session import checkpoint_root
 from skyledger.sources.tables import Tables
 
 RUN_AS_OF = "2027-01-01T00:00:00Z"
@@ -30,21 +34,36 @@ class CostInputs:
     """Billing rows and rules of one root, with the derived frames most queries share."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.tables = Tables(spark, root)
         self.rows = self.tables.billing_rows
-        self.rules = B.BillingRules(self.tables.lookup_rules)
+
+    @cached_property
+    def rules(self) -> B.BillingRules:
+        return B.BillingRules(self.tables.lookup_rules)
+
+    @cached_property
+    def exports(self) -> DataFrame:
+        """All exports with their recency in their period, 1 for the newest."""
+        return held(B.ranked_exports(self.rows))
 
     def latest(self) -> DataFrame:
         return B.latest_rows(self.rows)
 
-    def records(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        return B.cost_records(self.latest(), self.rules, extra)
+    def records(self) -> DataFrame:
+        return B.cost_records(self.latest(), self.rules)
 
-    def records_with_names(self) -> DataFrame:
-        return self.records(extra=("product_name", "service_name_text"))
+    def lines(self, exports: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+        """Saved cost lines of the newest exports, or of the given ones kept apart ``by`` their columns."""
+        chosen = self.exports.where("recency = 1") if exports is None else exports
+        kept = B.kept_rows(B.with_period(self.rows)).drop("exported_at")
+        once = kept.join(chosen, ["billing_period", "export_id"]).dropDuplicates(["export_id", "line_item_id"])
+        records = B.cost_records(once, self.rules, extra=("product_name", "service_name_text", *by))
+        checkpoint_root(self.spark)
+        return R.cost_lines(records, by).checkpoint()
 
-    def names(self, records: DataFrame) -> DataFrame:
-        return B.service_names(records, self.rules)
+    def names(self, lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        return B.service_names(lines, self.rules, by)
 
 
 # --------------------------------------------------------------------------- exports
@@ -144,43 +163,43 @@ def cost_attribution(spark: SparkSession, root: str) -> DataFrame:
 def service_name_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Display name and kept line item count of every billed service."""
     c = CostInputs(spark, root)
-    return c.names(c.records_with_names())
+    return c.names(c.lines())
 
 
 # --------------------------------------------------------------------------- rollups
 
 
-def _records_and_names(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _lines_and_names(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     c = CostInputs(spark, root)
-    records = c.records_with_names()
-    return records, c.names(records)
+    lines = c.lines()
+    return lines, c.names(lines)
 
 
 def cost_by_day_service_region(spark: SparkSession, root: str) -> DataFrame:
     """Cost, blended cost, usage and count by period, date, service and region."""
-    records, names = _records_and_names(spark, root)
-    return R.by_day_service_region(records, names)
+    lines, names = _lines_and_names(spark, root)
+    return R.by_day_service_region(lines, names)
 
 
 def cost_by_usage_group(spark: SparkSession, root: str) -> DataFrame:
     """Cost, usage and count by period, date, service and usage group, ranked per day."""
-    return R.by_usage_group(CostInputs(spark, root).records())
+    return R.by_usage_group(CostInputs(spark, root).lines())
 
 
 def cost_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily totals, per-service daily costs and the month total of each period."""
-    return R.daily(CostInputs(spark, root).records())
+    return R.daily(CostInputs(spark, root).lines())
 
 
 def cost_by_application(spark: SparkSession, root: str) -> DataFrame:
     """Cost per application and per application and service, uncategorized always present."""
-    return R.by_application(CostInputs(spark, root).records())
+    return R.by_application(CostInputs(spark, root).lines())
 
 
 def cost_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Billing period total and each service's cost, ranked."""
-    records, names = _records_and_names(spark, root)
-    return R.monthly_summary(records, names)
+    lines, names = _lines_and_names(spark, root)
+    return R.monthly_summary(lines, names)
 
 
 def stored_monthly_summary(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -191,9 +210,6 @@ def stored_monthly_summary(spark: SparkSession, root: str, folder: str | None =
     nothing.  Without ``folder`` the reports go to a fresh folder below the
     shared checkpoint folder.
     """
-    import uuid
-
-    from skyledger.session import checkpoint_root
     from skyledger.sources import files
 
     summary = cost_monthly_summary(spark, root)
@@ -206,7 +222,7 @@ def stored_monthly_summary(spark: SparkSession, root: str, folder: str | None =
 
 def attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many records (and how much cost) each attribution source resolved."""
-    return R.attribution_coverage(CostInputs(spark, root).records())
+    return R.attribution_coverage(CostInputs(spark, root).lines())
 
 
 # --------------------------------------------------------------------------- points
@@ -219,14 +235,14 @@ def cost_service_points(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_usage_group_points(spark: SparkSession, root: str) -> DataFrame:
     """Daily cost, usage and count per service and usage group as metric points."""
-    records, names = _records_and_names(spark, root)
-    return CP.usage_group_points(R.by_usage_group(records), names)
+    lines, names = _lines_and_names(spark, root)
+    return CP.usage_group_points(R.by_usage_group(lines), names)
 
 
 def cost_daily_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Daily totals and per-service daily costs, plus non-zero month totals."""
-    records, names = _records_and_names(spark, root)
-    return CP.daily_points(R.daily(records), names, as_of)
+    lines, names = _lines_and_names(spark, root)
+    return CP.daily_points(R.daily(lines), names, as_of)
 
 
 def cost_summary_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -236,8 +252,8 @@ def cost_summary_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF)
 
 def cost_tag_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Application and uncategorized totals and per-service costs as points."""
-    records, names = _records_and_names(spark, root)
-    return CP.tag_points(R.by_application(records), names, as_of).select(
+    lines, names = _lines_and_names(spark, root)
+    return CP.tag_points(R.by_application(lines), names, as_of).select(
         "name", "type", "value", "ts", "interval_ms", "billing_period", "application",
         "tagged", "service",
     )
@@ -290,17 +306,13 @@ def changed_cost_points(spark: SparkSession, root: str) -> DataFrame:
     """Service points of each period's newest export that are new or revised against
     those built from the export before it.
 
-    Both exports of a period are read, deduplicated, attributed and rolled up
-    in one pass, with the export's recency (1 newest, 2 the one before) as an
-    extra grouping key; the two point sets are then compared.
+    Both exports of a period are read, attributed and rolled up in one pass, kept
+    apart by their recency (1 newest, 2 the one before); the two point sets are
+    then compared.
     """
-    c = CostInputs(spark, root)
-    exports = B.ranked_exports(c.rows).where(F.col("recency") <= 2)
-    rows = B.rows_of_exports(c.rows, exports).join(
-        exports.select("billing_period", "export_id", "recency"), ["billing_period", "export_id"])
-    records = B.cost_records(rows, c.rules, extra=("product_name", "service_name_text", "recency"))
-    names = B.service_names(records, c.rules, by=("recency",))
-    rolled = R.by_day_service_region(records, names, by=("recency",))
+    c, by = CostInputs(spark, root), ("recency",)
+    lines = c.lines(c.exports.where("recency <= 2"), by)
+    rolled = R.by_day_service_region(lines, c.names(lines, by), by)
     points = CP.service_points(rolled.where(F.col("recency") == 1).drop("recency"))
     sent = CP.service_points(rolled.where(F.col("recency") == 2).drop("recency"))
     changed = I.changed_points(points, sent, POINT_IDENTITY)
@@ -309,32 +321,29 @@ def changed_cost_points(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _summary_digests(c: CostInputs) -> DataFrame:
+    """Every export with its monthly summary's size, total and digest; NULLs without kept items."""
+    by = ("export_id",)
+    lines = c.lines(c.exports.select("billing_period", *by), by)
+    summary = R.monthly_summary(lines, c.names(lines, by), by)
+    keys = ["billing_period", "export_id"]
+    sizes = summary.groupBy(*keys).agg(
+        F.count("service").alias("services"), F.max(F.when(F.col("service").isNull(), F.col("cost"))).alias("total"))
+    digests = I.digest(summary, keys, [I.point_key(["service", "cost"])])
+    return c.exports.join(sizes, keys, "left").join(digests, keys, "left")
+
+
 def cost_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
     """For every export of every period: its monthly summary's size and total, and
-    whether the summary differs from the previous export's."""
-    rows = Tables(spark, root).billing_rows
-    exports = B.ranked_exports(rows)
-    kept = B.kept_rows(B.rows_of_exports(rows, exports)).withColumn("service", B.service_code())
-    per_service = kept.groupBy("billing_period", "export_id", "service").agg(
-        F.sum("cost").alias("cost")
-    ).withColumn("rounded", round_money("cost"))
-    summary = per_service.groupBy("billing_period", "export_id").agg(
-        F.count(F.lit(1)).alias("services"),
-        F.sum("cost").alias("exact_total"),
-        F.sum(F.xxhash64("service", "rounded").cast("decimal(38,0)")).alias("digest_a"),
-        F.sum(F.hash("service", "rounded").cast("decimal(38,0)")).alias("digest_b"),
-    )
-    joined = exports.join(summary, ["billing_period", "export_id"], "left").select(
+    whether the summary differs from that of the last export that had one."""
+    exports = _summary_digests(CostInputs(spark, root))
+    with_summary = I.changed_in_sequence(
+        exports.where(F.col("digest").isNotNull()), ["billing_period"], ["exported_at", "export_id"])
+    nothing = exports.where(F.col("digest").isNull()).withColumn("changed", F.lit(False))
+    return with_summary.unionByName(nothing).select(
         "billing_period", "export_id", "exported_at",
         F.coalesce("services", F.lit(0)).cast("bigint").alias("services"),
-        F.coalesce(round_money("exact_total"), F.lit(0).cast("decimal(28,6)")).alias("total"),
-        F.to_json(F.struct("services", "digest_a", "digest_b")).alias("_d"),
-    )
-    d = F.struct("services", "total", "_d")
-    w = Window.partitionBy("billing_period").orderBy("exported_at", "export_id")
-    return joined.select(
-        "billing_period", "export_id", "exported_at", "services", "total",
-        F.coalesce(F.lag(d).over(w) != d, F.lit(True)).alias("changed"),
+        F.coalesce("total", F.lit(0)).cast("decimal(28,6)").alias("total"), "changed",
     )
 
 
@@ -378,93 +387,130 @@ def metric_payload_batches(spark: SparkSession, root: str, size: int = 500) -> D
 def cost_points(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
                 file: str = "cost_records") -> DataFrame:
     """All five cost rollups as ``metric_points`` rows (attributes as a map)."""
-    records, names = _records_and_names(spark, root)
     common = {"source": "cost", "file": file}
-    service = CP.service_points(R.by_day_service_region(records, names))
-    usage = CP.usage_group_points(R.by_usage_group(records), names)
-    daily = CP.daily_points(R.daily(records), names, as_of)
-    summary = CP.summary_points(R.monthly_summary(records, names), as_of)
-    tags = CP.tag_points(R.by_application(records), names, as_of)
-    return union_points([
-        as_metric_points(service, ["service", "service_name", "region", "date", "billing_period"], common),
-        as_metric_points(usage, ["service", "service_name", "usage_group", "region", "date",
-                                 "billing_period"], common),
-        as_metric_points(daily, ["billing_period", "date", "service", "service_name"], common),
-        as_metric_points(summary, ["billing_period", "service", "service_name"], common),
-        as_metric_points(tags, ["billing_period", "application", "tagged", "service",
-                                "service_name"], common),
-    ])
+    return union_points([as_metric_points(s.points, list(s.attributes), common)
+                         for s in CP.cost_sources(*_lines_and_names(spark, root), as_of)])
 
 
 POINT_STATE_SCHEMA = "source STRING, point_key STRING, value DECIMAL(38,6)"
+SNAPSHOT_STATE_SCHEMA = "source STRING, digest STRING, last_push TIMESTAMP"
 
 
 def cost_metrics_forward(spark: SparkSession, root: str, state_root: str | None = None,
                          transport_factory=None, as_of: str = RUN_AS_OF,
                          run_id: str | None = None) -> DataFrame:
-    """Whole cost forwarding run: build all cost points, keep those that are new or
-    revised against the point state, deliver them in payloads of 500, and save
-    the new state only when every payload was accepted.
+    """Whole cost forwarding run, with the receipts of its payloads as the result.
 
-    Returns the receipts of the run.  ``state_root`` is a shared folder (a fresh
-    one under the session's checkpoint folder when not given).
+    Dated points are sent when they are new or revised.  Summary and application
+    points are stamped at the run time, so they are compared as a whole per
+    period and sent when they changed or were last sent over a day ago.  Both
+    states move only when every payload was accepted.  ``state_root`` is a shared
+    folder (a fresh one under the session's checkpoint folder when not given).
     """
-    import uuid
-
-    from skyledger.operators.delivery import checking_transport, deliver
-    from skyledger.session import checkpoint_root
-
     run_id = run_id or uuid.uuid4().hex
-    shared = checkpoint_root(spark)
-    if state_root is None:
-        state_root = f"{shared}/cost-forward-{run_id}"
-    state_table = I.VersionedTable(spark, f"{state_root}/point_state", POINT_STATE_SCHEMA)
-    state = state_table.read()
-    points = cost_points(spark, root, as_of).withColumn(
-        "point_key", I.point_key_of_map("name", "ts", "attributes")
-    ).withColumn("source", F.lit("cost"))
-    sent_before = state.select("point_key", F.col("value").alias("_old"))
-    to_send = points.join(sent_before, "point_key", "left").where(
-        F.col("_old").isNull()
-        | (F.bround(F.col("value").cast("decimal(38,10)"), 6) != F.col("_old"))
-    ).drop("_old")
-    to_send = to_send.checkpoint(eager=True)
+    state_root = state_root or f"{checkpoint_root(spark)}/cost-forward-{run_id}"
+    point_state = I.VersionedTable(spark, f"{state_root}/point_state", POINT_STATE_SCHEMA)
+    snapshot_state = I.VersionedTable(spark, f"{state_root}/snapshot_state", SNAPSHOT_STATE_SCHEMA)
+    sent_points, sent_snapshots = point_state.read(), snapshot_state.read()
+    dated, snapshots = [], []
+    for source in CP.cost_sources(*_lines_and_names(spark, root), as_of):
+        identity = [*source.attributes] if source.snapshot else ["ts", *source.attributes]
+        keyed = source.points.withColumn("point_key", I.point_key(["name", *identity])).withColumn(
+            "source", F.concat_ws("/", F.lit(source.name), "billing_period") if source.snapshot else F.lit(source.name))
+        points = as_metric_points(keyed, list(source.attributes), keep=["source", "point_key"])
+        (snapshots if source.snapshot else dated).append(points)
+    new = I.changed_points(union_points(dated), sent_points, ["source", "point_key"]).drop("previous", "change")
+    whole = union_points(snapshots)
+    decisions = I.gate_snapshots(
+        I.digest(whole, ["source"], ["point_key", I.rounded("value")]), sent_snapshots, as_of).checkpoint()
+    to_send = new.unionByName(whole.join(decisions.where("send").select("source"), "source", "left_semi")).checkpoint()
     payloads = metric_payloads(to_send.select(*POINT_COLUMNS, "attributes"), run_id, "cost",
-                               {"source": "cost"})
-    receipts = deliver(payloads, transport_factory or checking_transport).checkpoint(eager=True)
-    failed = receipts.where(~F.col("ok")).limit(1).count()
-    if failed == 0:
-        state_table.write(I.advance_point_state(state, to_send.select("source", "point_key", "value")))
+                               {"source": "cost", "file": "cost_records"})
+    receipts = deliver(payloads, transport_factory or checking_transport).checkpoint()
+    if not receipts.where(~F.col("ok")).limit(1).count():
+        delivered = to_send.join(decisions.select("source"), "source", "left_anti")
+        point_state.write(I.advance_point_state(sent_points, delivered.select("source", "point_key", "value")))
+        snapshot_state.write(I.next_snapshot_state(sent_snapshots, decisions, True))
     return receipts
 
 
-def snapshot_heartbeat(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Which monthly summaries a run at the newest export of each period resends.
+def _points_of_all_exports(c: CostInputs) -> list[CP.CostSource]:
+    """Cost sources of every export, built from its rows alone and run at its export time."""
+    by = ("export_id", "exported_at")
+    lines = c.lines(c.exports.select("billing_period", *by), by)
+    return CP.cost_sources(lines, c.names(lines, by), F.col("exported_at"), by)
+
 
-    The state a run starts from is what the export before it pushed: its summary
-    digest, pushed at its export time.  A summary is sent when it is new,
-    changed, or unchanged but last pushed more than 24 hours before the run.
+def cost_forward_replay(spark: SparkSession, root: str,
+                        deliveries: tuple[bool, ...] = (False, True, True)) -> DataFrame:
+    """The forwarding job run over every export of every period in order.
+
+    Each export is sent once for each entry of ``deliveries``, which says whether
+    that attempt succeeds.  Per attempt and source: all points, those that were
+    due against what had been delivered until then, and those sent.
     """
-    gate = cost_snapshot_gate(spark, root)
-    rows = Tables(spark, root).billing_rows
-    exports = B.ranked_exports(rows)
-    digests = gate.join(exports.select("billing_period", "export_id", "recency"),
-                        ["billing_period", "export_id"]).withColumn(
-        "digest", F.to_json(F.struct("services", "total"))
-    )
-    current = digests.where(F.col("recency") == 1)
-    previous = digests.where(F.col("recency") == 2).select(
-        F.col("billing_period").alias("source"), "digest", F.col("exported_at").alias("last_push")
-    )
-    run_at = as_of or RUN_AS_OF
-    decisions = I.gate_snapshots(
-        current.select(F.col("billing_period").alias("source"), "digest"), previous, run_at
-    )
-    return decisions.join(
-        current.select(F.col("billing_period").alias("source"), "export_id", "changed"), "source"
-    ).select(
-        F.col("source").alias("billing_period"), "export_id", "last_push", "reason", "send",
-    )
+    c = CostInputs(spark, root)
+    export, order = ["billing_period", "export_id"], ["exported_at", "export_id", "attempt"]
+    attempts = F.inline(F.array(*[F.struct(F.lit(k + 1).alias("attempt"), F.lit(ok).alias("delivered"))
+                                  for k, ok in enumerate(deliveries)]))
+    dated, snapshots = [], []
+    for source in _points_of_all_exports(c):
+        identity = [*source.attributes] if source.snapshot else ["ts", *source.attributes]
+        points = source.points.select(*export, "exported_at", F.lit(source.name).alias("source"), "value",
+                                      I.point_key(["name", *identity]).alias("point_key"))
+        (snapshots if source.snapshot else dated).append(points)
+    tried = union_points(dated).select("*", attempts)
+    marked = I.points_due(tried, ["billing_period", "source", "point_key"], order)
+    of_points = marked.groupBy(*export, "attempt", "source").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if("due").alias("due"))
+    whole = union_points(snapshots)
+    of_run = ["billing_period", "export_id", "exported_at", "source"]
+    digests = I.digest(whole, of_run, ["point_key", I.rounded("value")]).join(
+        whole.groupBy(*of_run).agg(F.count(F.lit(1)).alias("points")), of_run).checkpoint()
+    decisions = I.snapshots_due(
+        digests.select("*", F.col("exported_at").alias("as_of"), attempts), ["billing_period", "source"], order)
+    of_snapshots = decisions.join(digests.select(*export, "source", "points"), [*export, "source"]).select(
+        *export, "attempt", "source", "points", F.when(F.col("due"), F.col("points")).otherwise(0).alias("due"))
+    names = F.explode(F.array(*map(F.lit, ("costs", "daily-costs", "costs-by-usage-group", "summary", "costs-by-tag"))))
+    every = c.exports.select(*export, attempts).select("*", names.alias("source"))
+    counts = of_points.unionByName(of_snapshots)
+    due = F.coalesce("due", F.lit(0)).cast("bigint")
+    return every.join(counts, [*export, "attempt", "source"], "left").select(
+        *export, "attempt", "source", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
+        due.alias("due"), F.when(F.col("delivered"), due).otherwise(0).cast("bigint").alias("sent"))
+
+
+def stale_cost_points(spark: SparkSession, root: str) -> DataFrame:
+    """Dated points sent from earlier exports of a period that its newest export no longer has.
+
+    A metric store keeps such points, for instance a service's cost in a region
+    that a later export corrected, so dashboards would add them up.  All exports
+    are read in one pass; the latest one that has a point gives its value.
+    """
+    c = CostInputs(spark, root)
+    identity = ["name", "billing_period", "date", "service", "service_name", "region", "usage_group"]
+    dated = [s.points.where(F.col("date").isNotNull()) for s in _points_of_all_exports(c) if not s.snapshot]
+    points = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dated)
+    last = F.max_by(F.struct("export_id", "exported_at", "value"), F.struct("exported_at", "export_id"))
+    newest = c.exports.where("recency = 1").select("billing_period", F.col("export_id").alias("newest"))
+    return points.groupBy(*identity).agg(last.alias("last")).join(newest, "billing_period").where(
+        F.col("last.export_id") != F.col("newest")).select(*identity, "last.export_id", "last.value")
+
+
+def snapshot_heartbeat(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Which monthly summaries a run at ``as_of`` sends after each period's earlier exports were sent.
+
+    The state it starts from is the last summary before the newest export's,
+    pushed at its export time.  A summary is sent when it is new, when any
+    service's cost changed, or unchanged but last pushed over 24 hours before.
+    """
+    summaries = _summary_digests(CostInputs(spark, root)).where(F.col("digest").isNotNull())
+    newest_first = Window.partitionBy("billing_period").orderBy("recency")
+    place = summaries.withColumn("source", F.col("billing_period")).withColumn("place", F.row_number().over(newest_first))
+    current = place.where("place = 1")
+    pushed = place.where("place = 2").select("source", "digest", F.col("exported_at").alias("last_push"))
+    return I.gate_snapshots(current, pushed, as_of).join(current.select("source", "export_id"), "source").select(
+        F.col("source").alias("billing_period"), "export_id", "last_push", "reason", "send")
 
 
 def distinct_attribute_count(spark: SparkSession, root: str) -> DataFrame:
@@ -501,14 +547,14 @@ def run_cost_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     write_cost_records(billing_row_quarantine(spark, root), f"{out}/quarantine")
     counts = {r.outcome: r.rows for r in billing_usage_filter(spark, root).groupBy("outcome").agg(
         F.sum("rows").alias("rows")).collect()}
-    records = spark.read.parquet(f"{out}/cost_records")
-    names = c.names(records)
+    lines = R.cost_lines(spark.read.parquet(f"{out}/cost_records")).checkpoint()
+    names = c.names(lines)
     for name, frame in {
-        "by_day_service_region": R.by_day_service_region(records, names),
-        "by_usage_group": R.by_usage_group(records),
-        "daily": R.daily(records),
-        "by_application": R.by_application(records),
-        "monthly_summary": R.monthly_summary(records, names),
+        "by_day_service_region": R.by_day_service_region(lines, names),
+        "by_usage_group": R.by_usage_group(lines),
+        "daily": R.daily(lines),
+        "by_application": R.by_application(lines),
+        "monthly_summary": R.monthly_summary(lines, names),
     }.items():
         frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "billing_period").parquet(f"{out}/{name}")

@@ -25,8 +25,8 @@ export_outcomes AS (
   SELECT *,
     TRY_CAST(unblended_cost AS DECIMAL(28,10)) AS cost_dec,
     CASE WHEN NOT coalesce(line_item_type IN ('Usage', 'SavingsPlanCoveredUsage', 'DiscountedUsage', 'RIFee', 'SavingsPlanRecurringFee'), false) THEN 'wrong_type'
-         WHEN TRY_CAST(unblended_cost AS DECIMAL(28,10)) IS NULL OR TRY_CAST(unblended_cost AS DECIMAL(28,10)) = 0 THEN 'zero_cost'
-         ELSE 'kept' END AS outcome
+         WHEN isfinite(TRY_CAST(unblended_cost AS DOUBLE)) AND TRY_CAST(unblended_cost AS DOUBLE) <> 0 THEN 'kept'
+         ELSE 'zero_cost' END AS outcome
   FROM export_rows
 ),
 latest_outcomes AS (

@@ -1,16 +1,18 @@
 -- with: billing
 per_service AS (
-  SELECT k.billing_period, k.export_id, k.service, round_even(sum(k.cost_dec), 6) AS cost
+  SELECT k.billing_period, k.export_id, k.service, round_even(sum(k.cost_dec), 6) AS cost, sum(k.cost_dec) AS exact
   FROM kept_normal k GROUP BY ALL
 ),
-per_export AS (
-  SELECT e.billing_period, e.export_id, e.exported_at,
-    count(p.service) AS services,
-    round_even(coalesce((SELECT sum(k.cost_dec) FROM kept_normal k WHERE k.export_id = e.export_id AND k.billing_period = e.billing_period), 0), 6)::DECIMAL(28,6) AS total,
-    list_sort(list(p.service || '=' || p.cost::VARCHAR) FILTER (WHERE p.service IS NOT NULL)) AS content
-  FROM export_rank e LEFT JOIN per_service p USING (billing_period, export_id)
-  GROUP BY ALL
+summaries AS (
+  SELECT billing_period, export_id, count(*) AS services, round_even(sum(exact), 6)::DECIMAL(28,6) AS total,
+    list_sort(list(service || '=' || cost::VARCHAR)) AS content
+  FROM per_service GROUP BY ALL
+),
+compared AS (
+  SELECT s.*, (s.content, s.total) IS DISTINCT FROM
+      lag((s.content, s.total)) OVER (PARTITION BY s.billing_period ORDER BY e.exported_at, s.export_id) AS changed
+  FROM summaries s JOIN export_list e USING (billing_period, export_id)
 )
-SELECT billing_period, export_id, exported_at, services, total,
-  coalesce((content || [total::VARCHAR]) <> lag(content || [total::VARCHAR]) OVER (PARTITION BY billing_period ORDER BY exported_at, export_id), true) AS changed
-FROM per_export
+SELECT e.billing_period, e.export_id, e.exported_at, coalesce(c.services, 0) AS services,
+  coalesce(c.total, 0)::DECIMAL(28,6) AS total, coalesce(c.changed, false) AS changed
+FROM export_list e LEFT JOIN compared c USING (billing_period, export_id)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import hour_start, ts_literal, utc
 from skyledger.operators import logs as L
+from skyledger.operators.frames import held
 from skyledger.sources.tables import Tables
 
 RUN_AS_OF = "2027-01-01T00:00:00Z"
@@ -107,6 +108,30 @@ def log_payload_batches(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
     )
 
 
+def log_cursor_replay(spark: SparkSession, root: str, first: str = "2026-12-31T23:00:00Z",
+                      second: str = RUN_AS_OF, cap: int = L.EVENT_CAP) -> DataFrame:
+    """Two runs in a row over all events and backlogs, the first failing for its busiest known group.
+
+    One row per run and group with its outcome and its cursor after the run.
+    The second run starts from the cursors that the first one left, so it
+    delivers again what failed and goes on where the cap had cut a group.
+    """
+    t = Tables(spark, root)
+    events = t.log_events.unionByName(t.log_bursts)
+    cursors, runs = t.log_cursors, []
+    for number, as_of in enumerate((first, second), 1):
+        ranges = L.ranges(events, cursors, as_of)
+        report = L.cap_report(L.candidates(events, ranges), cap)
+        known = ranges.where("has_cursor and not skipped").join(report, "log_group", "left")
+        busiest = known.orderBy(F.desc_nulls_last("candidates"), "log_group").limit(1 if number == 1 else 0)
+        failed = held(busiest.select("log_group"))
+        delivered = ranges.join(failed, "log_group", "left_anti")
+        cursors = held(L.advance_cursors(events, cursors, report, ranges, delivered, as_of))
+        runs.append(L.run_outcomes(ranges, report, failed).join(cursors, "log_group", "left").select(
+            F.lit(number).alias("run"), "log_group", "status", "candidates", "delivered", "last_fetch"))
+    return runs[0].unionByName(runs[1])
+
+
 # --------------------------------------------------------------------------- panels
 
 
@@ -180,7 +205,7 @@ def run_log_job(spark: SparkSession, root: str, state_root: str, as_of: str = RU
                 cap: int = L.EVENT_CAP, transport_factory=None) -> DataFrame:
     """The scheduled log job: deliver each group's capped range in payloads of 500,
     then save the new cursor table in one commit.  Groups with a failed payload
-    keep their cursor; the returned frame is the run summary per source.
+    keep their cursor.  Returns every group's outcome (see :func:`skyledger.operators.logs.run_outcomes`).
 
     Cursors start from the committed cursor state under ``state_root``, or from
     the landed ``log_cursors`` table on the first run.
@@ -212,11 +237,8 @@ def run_log_job(spark: SparkSession, root: str, state_root: str, as_of: str = RU
         F.col("records").cast("bigint").alias("records"), "payload",
     )
     receipts = DL.deliver(payloads, transport_factory or DL.checking_transport).checkpoint(eager=True)
-    per_group = receipts.groupBy("source").agg(F.min(F.col("ok").cast("int")).alias("all_ok"))
-    ok_groups = ranges.select("log_group").join(
-        per_group.where("all_ok = 0").select(F.col("source").alias("log_group")), "log_group", "left_anti"
-    )
-    new_cursors = L.advance_cursors(t.log_events, cursors, L.cap_report(cands, cap), ranges,
-                                    ok_groups, as_of)
-    state.write(new_cursors)
-    return DL.run_summary(receipts.withColumn("source", F.lit("logs")))
+    failed = held(receipts.where(~F.col("ok")).select(F.col("source").alias("log_group")).distinct())
+    report = L.cap_report(cands, cap)
+    delivered_groups = ranges.join(failed, "log_group", "left_anti")
+    state.write(L.advance_cursors(t.log_events, cursors, report, ranges, delivered_groups, as_of))
+    return L.run_outcomes(ranges, report, failed)

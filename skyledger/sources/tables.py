@@ -26,6 +26,10 @@ SCHEMAS: dict[str, str] = {
         "event_id BIGINT, log_group STRING, log_stream STRING, ts TIMESTAMP, "
         "ingest_ts TIMESTAMP, message STRING"
     ),
+    "log_bursts": (
+        "event_id BIGINT, log_group STRING, log_stream STRING, ts TIMESTAMP, "
+        "ingest_ts TIMESTAMP, message STRING"
+    ),
     "log_cursors": "log_group STRING, last_fetch TIMESTAMP, updated_at TIMESTAMP",
     "cloud_resources": (
         "resource_id STRING, service STRING, name STRING, version STRING, region STRING, "
@@ -34,6 +38,10 @@ SCHEMAS: dict[str, str] = {
     "metric_samples": (
         "service STRING, dimension STRING, metric STRING, unit STRING, ts TIMESTAMP, value DOUBLE"
     ),
+    "metric_arrivals": (
+        "sample_id BIGINT, service STRING, dimension STRING, metric STRING, unit STRING, "
+        "ts TIMESTAMP, value DOUBLE, arrived_at TIMESTAMP"
+    ),
     "bucket_objects": "bucket STRING, key STRING, size BIGINT, modified TIMESTAMP",
     "db_server_stats": (
         "instance STRING, snapshot_ts TIMESTAMP, db_name STRING, size_bytes BIGINT, "
