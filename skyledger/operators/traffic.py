@@ -25,7 +25,7 @@ from skyledger.functions.numbers import (
 )
 from skyledger.functions.text import strip_whitespace
 from skyledger.functions.times import date_literal, utc_date
-from skyledger.operators.frames import with_one_row
+from skyledger.operators.frames import held, with_one_row
 from skyledger.sources.rules import Rule
 
 # Accepted keys of each access record field, in priority order.
@@ -454,3 +454,70 @@ def audience(spark: SparkSession, window: DataFrame) -> DataFrame:
         F.pmod(F.col("slot_start") + 3, F.lit(24)).cast("int").alias("slot_end"),
         F.when(mobile_pct > 60, "mobile-first").otherwise("desktop-first").alias("audience_label"),
     )
+
+
+# --------------------------------------------------------------------------- reports
+
+
+def report_parts(records: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """What reports are added up from: request counts by hour and country, and the distinct clients.
+
+    Both are kept apart by ``keys``.  The records are read once; their counts
+    per client are saved.
+    """
+    secure = F.upper("protocol").isin(*SECURE_PROTOCOLS)
+    flags = {"mobile": F.col("device") == "Mobile", "errors": F.col("status").between(400, 599), "secure": secure,
+             "hits": F.col("result_type").isin(*CACHE_HIT_TYPES), "misses": F.col("result_type") == CACHE_MISS_TYPE}
+    saved = records.groupBy(*keys, "hour", "country", "ip").agg(
+        F.count(F.lit(1)).alias("requests"), *[F.count_if(c).alias(name) for name, c in flags.items()]).checkpoint()
+    counts = saved.groupBy(*keys, "hour", "country").agg(*[F.sum(c).alias(c) for c in ("requests", *flags)])
+    return counts, saved.where("ip != ''").select(*keys, "ip").distinct()
+
+
+def reports(counts: DataFrame, clients: DataFrame, days: int) -> DataFrame:
+    """One summary row for each ``report_date`` of the counts and distinct clients."""
+    key = "report_date"
+    base = counts.groupBy(key).agg(
+        *[F.sum(c).alias(c) for c in ("requests", "mobile", "errors", "secure", "hits", "misses")])
+    # The greatest count wins; among equals the earliest hour and the first country.
+    hours = counts.groupBy(key, "hour").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
+        F.min(F.struct("n", "hour")).alias("peak"))
+    countries = counts.groupBy(key, "country").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
+        F.min(F.struct("n", "country")).alias("top"))
+    ips = clients.groupBy(key).agg(F.count(F.lit(1)).alias("ips"))
+    total = "requests"
+    mobile = F.coalesce(half_even_percent("mobile", total, 0), F.lit(0)).cast("bigint")
+    looked_up = F.col("hits") + F.col("misses")
+    return base.join(hours, key).join(countries, key).join(ips, key, "left").select(
+        key, F.col(total).alias("total_requests"), F.coalesce("ips", F.lit(0)).cast("bigint").alias("unique_ips"),
+        F.expr(f"{total} div {days}").alias("avg_daily"), mobile.alias("mobile_pct"),
+        (F.lit(100) - mobile).cast("bigint").alias("desktop_pct"),
+        F.format_string("%02d:00", F.col("peak.hour")).alias("peak_hour"),
+        F.coalesce(half_even_percent("errors", total, 1), F.lit(0.0)).alias("error_rate"),
+        F.coalesce(half_even_percent("hits", looked_up, 1), F.lit(0.0)).alias("cache_hit_pct"),
+        F.coalesce(half_even_percent("secure", total, 1), F.lit(0.0)).alias("https_pct"),
+        F.col("top.country").alias("top_country"))
+
+
+def report_history(records: DataFrame, days: int) -> DataFrame:
+    """The report of every date in the records, from what had landed by then.
+
+    A record lands on the date in its file's name, else on its own date.  It
+    counts in all reports from its landing until ``days`` after its own date, so
+    records are added up once per landing and record date and those sums are
+    shared.  One row per report and date of its range; ``newest`` marks the
+    last report that counts a date.
+    """
+    landed = F.coalesce(file_stamp_date(F.col("file_name")), F.col("date"))
+    dated = records.where(F.col("date").isNotNull()).withColumn("landed", landed)
+    counts, clients = report_parts(dated, "landed", "date")
+    dates = held(counts.select(F.col("date").alias("report_date")).distinct())
+    counts_in = (F.col("landed") <= F.col("report_date")) & (F.col("date") >= F.date_sub("report_date", days))
+    per_report = counts.join(dates, counts_in)
+    rows = reports(per_report, clients.join(dates, counts_in).select("report_date", "ip").distinct(), days)
+    daily = per_report.groupBy("report_date", "date").agg(F.sum("requests").alias("requests"))
+    every = rows.withColumn("date", F.explode(F.sequence(F.date_sub("report_date", days), "report_date")))
+    last = F.max("report_date").over(Window.partitionBy("date"))
+    return every.join(daily, ["report_date", "date"], "left").select(
+        "report_date", "date", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        (F.col("report_date") == last).alias("newest"), *[c for c in rows.columns if c != "report_date"])

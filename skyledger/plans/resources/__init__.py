@@ -188,3 +188,23 @@ def metric_period_stream(spark: SparkSession, root: str, out: str | None = None,
     samples = table_stream(spark, root, "metric_samples", max_files_per_trigger)
     SM.period_stats_stream(samples, r.series, out, f"{out}/_checkpoint")
     return SM.current_windows(spark, out)
+
+
+def resource_metrics_restatement(spark: SparkSession, root: str, failed: tuple[str, ...] = ("2026-12-15T00:00:00Z",),
+                                 out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily deliveries of five-minute statistics while samples arrive, some of them days late.
+
+    ``metric_arrivals`` is read as a stream.  One row per window: how often it
+    was delivered, its first and its last value.  Runs listed in ``failed``
+    deliver nothing, and the next run takes their samples up.
+    """
+    import uuid
+
+    from skyledger.session import checkpoint_root
+    from skyledger.streaming import arrivals
+    from skyledger.streaming.sources import table_stream
+
+    out = out or f"{checkpoint_root(spark)}/metric-arrivals-{uuid.uuid4().hex}"
+    stream = table_stream(spark, root, "metric_arrivals", max_files_per_trigger)
+    arrivals.land_window_parts(stream, ResourceInputs(spark, root).series, out, f"{out}/_checkpoint")
+    return arrivals.restatements(arrivals.taken_up(arrivals.window_parts(spark, out), list(failed)))

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import half_even_percent
-from skyledger.functions.times import utc
+from skyledger.functions.times import date_literal, utc
 from skyledger.operators import traffic as T
 from skyledger.operators.frames import side_by_side
+from skyledger.session import checkpoint_root
 from skyledger.sources.rules import rules_of
 from skyledger.sources.tables import Tables
 
@@ -243,37 +244,20 @@ def web_traffic_report(spark: SparkSession, root: str) -> DataFrame:
     Reads only the files a run must read for the window's cutoff.
     """
     c = TrafficInputs(spark, root)
-    window = c.window(prune=True, enrich=True)
-    secure = F.upper("protocol").isin(*T.SECURE_PROTOCOLS)
-    hits = F.col("result_type").isin(*T.CACHE_HIT_TYPES)
-    misses = F.col("result_type") == T.CACHE_MISS_TYPE
-    errors = F.col("status").between(400, 599)
-    base = window.agg(
-        F.count(F.lit(1)).alias("total_requests"),
-        F.count_distinct(F.nullif("ip", F.lit(""))).alias("unique_ips"),
-        F.count_if(F.col("device") == "Mobile").alias("mobile"),
-        F.count_if(errors).alias("errors"),
-        F.count_if(hits).alias("hits"),
-        F.count_if(misses).alias("misses"),
-        F.count_if(secure).alias("secure"),
-    ).where(F.col("total_requests") > 0)
-    peak = T.peak(T.hourly_counts(spark, window)).select(F.col("label").alias("peak_hour"))
-    top = T.share(window, "country", 0, 1).select(F.col("country").alias("top_country"))
-    mobile_pct = F.coalesce(half_even_percent("mobile", "total_requests", 0), F.lit(0)).cast("bigint")
-    return side_by_side(base, peak, top).select(
-        "total_requests",
-        "unique_ips",
-        F.expr(f"total_requests div {c.days}").alias("avg_daily"),
-        mobile_pct.alias("mobile_pct"),
-        (F.lit(100) - mobile_pct).cast("bigint").alias("desktop_pct"),
-        "peak_hour",
-        F.coalesce(half_even_percent("errors", "total_requests", 1), F.lit(0.0)).alias("error_rate"),
-        F.coalesce(half_even_percent("hits", F.col("hits") + F.col("misses"), 1), F.lit(0.0)).alias(
-            "cache_hit_pct"
-        ),
-        F.coalesce(half_even_percent("secure", "total_requests", 1), F.lit(0.0)).alias("https_pct"),
-        "top_country",
-    )
+    checkpoint_root(spark)
+    window = c.window(prune=True, enrich=True).withColumn("report_date", date_literal(utc(c.as_of).date()))
+    return T.reports(*T.report_parts(window, "report_date"), c.days).drop("report_date")
+
+
+def traffic_report_history(spark: SparkSession, root: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """The rolling report of every day of the logs, each from the lines landed by then.
+
+    Reports overlap, and a date's count grows while late files land.  Dashboards
+    may add up only the counts marked ``newest``.
+    """
+    checkpoint_root(spark)
+    c = TrafficInputs(spark, root)
+    return T.report_history(T.enrich(c.records(), c.edge_codes), days)
 
 
 TRAFFIC_PREFIX = "aws.webtraffic."
