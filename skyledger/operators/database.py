@@ -108,12 +108,15 @@ def connection_label() -> Column:
 
 
 def connection_states(sessions: DataFrame, database: str = "postgres") -> DataFrame:
-    """Sessions of the current database per snapshot and state, plus a total row."""
-    current = sessions.where(F.col("datname") == database)
-    by_state = current.groupBy(*SNAPSHOT, connection_label().alias("state")).agg(
+    """Sessions of the current database per snapshot and state, plus a total row.
+
+    A snapshot whose sessions all belong to other databases has a total of 0.
+    """
+    current = F.coalesce(F.col("datname") == database, F.lit(False))
+    by_state = sessions.where(current).groupBy(*SNAPSHOT, connection_label().alias("state")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
-    totals = by_state.groupBy(*SNAPSHOT).agg(F.sum("sessions").alias("sessions")).select(
+    totals = sessions.groupBy(*SNAPSHOT).agg(F.count_if(current).alias("sessions")).select(
         *SNAPSHOT, F.lit("total").alias("state"), "sessions"
     )
     return by_state.unionByName(totals).select(

@@ -100,6 +100,26 @@ def deliver(payloads: DataFrame, transport_factory: Callable[[], Transport] = ch
     )
 
 
+def deliver_once(payloads: DataFrame, folder: str, transport_factory: Callable[[], Transport] = checking_transport,
+                 **options) -> DataFrame:
+    """Send payloads, store their receipts in ``folder`` and return the stored receipts.
+
+    Reading the result sends nothing again.  Another call with the same payloads
+    sends only those without a receipt of success, so a failed run is finished
+    by repeating it.
+    """
+    spark = payloads.sparkSession
+    batch = ["run_id", "source", "batch_id"]
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        accepted = spark.read.schema(RECEIPT_SCHEMA).parquet(folder).where("ok").select(*batch)
+        payloads = payloads.join(accepted, batch, "left_anti")
+    deliver(payloads, transport_factory, **options).write.mode("append").parquet(folder)
+    stored = spark.read.schema(RECEIPT_SCHEMA).parquet(folder)
+    last = F.max_by(F.struct("records", "attempts", "ok", "status"), F.struct("ok", "attempts"))
+    return stored.groupBy(*batch).agg(last.alias("r")).select(*batch, "r.*")
+
+
 def run_summary(receipts: DataFrame) -> DataFrame:
     """Sent and failed records and batches per run and source."""
     return receipts.groupBy("run_id", "source").agg(

@@ -10,14 +10,16 @@
 * :func:`gate_snapshots` decides which snapshots to send: new, changed, or
   unchanged but stale (last push missing or older than the heartbeat).
 * :class:`VersionedTable` keeps state as numbered Parquet versions in a shared
-  folder; a version counts once its commit marker exists, so a failed run
-  leaves the previous state in force.
+  folder; a version counts once its file exists, so a failed run leaves the
+  previous state in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,17 +101,25 @@ def changed_in_sequence(digests: DataFrame, partition: list[str], order: list[st
     )
 
 
+def last_delivered(value: Column, by: list[str], order: list[str]) -> Column:
+    """What the runs before this one had delivered of a value; NULL where nothing was.
+
+    ``delivered`` says whether a run's delivery succeeds.  Such a run leaves its
+    own value behind, sent now or equal to the one sent before.
+    """
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(F.when(F.col("delivered"), value), ignorenulls=True).over(earlier)
+
+
 def points_due(points: DataFrame, identity: list[str], order: list[str], places: int = 6) -> DataFrame:
     """Mark the points that each run of a series has to send as ``due``.
 
-    A row is a point in a run; ``delivered`` says whether that run's delivery
-    succeeds.  A point is due when its ``value`` differs, at ``places``
-    decimals, from the last delivered one of the same identity, or none was.
+    A row is a point in a run.  It is due when its ``value`` differs, at
+    ``places`` decimals, from the last delivered one of the same identity, or
+    none was delivered.
     """
-    earlier = Window.partitionBy(*identity).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    value = rounded(F.col("value"), places)
-    # A delivered run leaves its own value behind, sent now or equal to the one sent before.
-    last = F.last(F.when(F.col("delivered"), value), ignorenulls=True).over(earlier)
+    value = rounded("value", places)
+    last = last_delivered(value, identity, order)
     return points.withColumn("due", last.isNull() | (last != value))
 
 
@@ -180,12 +190,18 @@ def next_snapshot_state(state: DataFrame, decisions: DataFrame, delivered_ok: bo
     return old.join(sent.select("source"), "source", "left_anti").unionByName(sent)
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed the version that this one started from."""
+
+
 class VersionedTable:
-    """A table kept as numbered Parquet versions under one shared folder.
+    """A table kept as numbered versions under one shared folder.
 
-    ``write`` stores version n+1 and then its ``_COMMITTED`` marker; ``read``
-    returns the highest committed version, or an empty frame of ``schema``.
-    Uses the cluster file system, so the folder may be on any Hadoop path.
+    ``write`` stores its rows in a folder of their own and then creates the next
+    version's file, which names that folder.  A version file is never replaced:
+    of two writers that start from one version, the later one fails.  ``read``
+    returns the highest version, or an empty frame of ``schema``.  Uses the
+    cluster file system, so the folder may be on any Hadoop path.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -193,36 +209,39 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _file(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def committed_versions(self) -> list[int]:
-        root, fs = self._fs()
+        root, fs = self._file("versions")
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")
-                if fs.exists(marker):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def read(self) -> DataFrame:
+        return sorted(int(status.getPath().getName()) for status in fs.listStatus(root))
+
+    def read(self, version: int | None = None) -> DataFrame:
         versions = self.committed_versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{versions[-1]}")
-
-    def write(self, df: DataFrame) -> int:
+        path, fs = self._file(f"versions/{version or versions[-1]}")
+        stream = fs.open(path)
+        folder = stream.readUTF()
+        stream.close()
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+
+    def write(self, df: DataFrame, after: int | None = None) -> int:
+        """Commit ``df`` as the version behind ``after`` (default: the newest)."""
         versions = self.committed_versions()
-        n = (versions[-1] + 1) if versions else 1
-        target = f"{self.path}/v{n}"
-        df.write.mode("overwrite").parquet(target)
-        _, fs = self._fs()
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(target, "_COMMITTED")
-        fs.create(marker, True).close()
-        return n
+        number = (after if after is not None else max(versions, default=0)) + 1
+        folder = f"rows-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{folder}")
+        path, fs = self._file(f"versions/{number}")
+        try:
+            stream = fs.create(path, False)
+        except Py4JJavaError as error:
+            if fs.exists(path):
+                raise ConcurrentWrite(f"version {number} of {self.path} exists") from error
+            raise
+        stream.writeUTF(folder)
+        stream.close()
+        return number

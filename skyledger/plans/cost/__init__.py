@@ -21,6 +21,7 @@ from skyledger.operators import billing as B
 from skyledger.operators import incremental as I
 from skyledger.operators import cost_points as CP
 from skyledger.operators import cost_rollups as R
+from skyledger.operators import cost_table as CT
 from skyledger.operators.delivery import checking_transport, deliver
 from skyledger.operators.frames import held
 from skyledger.operators.points import POINT_COLUMNS, as_metric_points, metric_payloads, union_points
@@ -347,28 +348,17 @@ def cost_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cost_records_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current line items of each period after applying every export in order,
-    with whether an earlier export held a different cost and how many did.
+def cost_records_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The current cost table after all exports were merged into it.
 
-    One aggregate per (period, line item) over all exports: the newest export's
-    row wins and the history counts come along, with no second pass.
+    ``folder`` is the shared folder that holds the table; exports merged there
+    before are not merged again.  By default a new table is made.
     """
+    folder = folder or f"{checkpoint_root(spark)}/cost-table-{uuid.uuid4().hex}"
     rows = Tables(spark, root).billing_rows
-    exports = B.ranked_exports(rows).select("billing_period", "export_id", "recency")
-    marked = B.with_period(rows).join(exports, ["billing_period", "export_id"])
-    text = F.coalesce(F.col("unblended_cost"), F.lit("\u0000"))
-    newest = F.when(F.col("recency") == 1, F.lit(1))
-    per_item = marked.groupBy("billing_period", "line_item_id").agg(
-        F.count_distinct("export_id").alias("versions"),
-        (F.min(text) != F.max(text)).alias("revised"),
-        F.max_by("export_id", newest).alias("export_id"),
-        F.max_by("unblended_cost", newest).alias("unblended_cost"),
-        F.max(newest).alias("_in_newest"),
-    )
-    return per_item.where(F.col("_in_newest") == 1).select(
-        "billing_period", "line_item_id", "export_id", "unblended_cost", "revised", "versions"
-    )
+    CT.merge_exports(spark, folder, rows)
+    periods = [r[0] for r in B.with_period(rows).select("billing_period").distinct().collect()]
+    return CT.current_items(spark, folder, periods)
 
 
 def metric_payload_batches(spark: SparkSession, root: str, size: int = 500) -> DataFrame:

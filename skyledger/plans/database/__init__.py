@@ -6,12 +6,15 @@ Functions take ``(spark, root, ...)`` where ``root`` holds ``db_server_stats``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_date
 from skyledger.operators import database as D
+from skyledger.operators import incremental as I
+from skyledger.operators.frames import union_all
 from skyledger.operators.points import literal_map
+from skyledger.session import checkpoint_root
 from skyledger.sources.tables import Tables
 
 SNAPSHOT = D.SNAPSHOT
@@ -116,28 +119,55 @@ def snapshot_points(spark: SparkSession, root: str) -> DataFrame:
     return size.unionByName(conns).unionByName(tables).unionByName(bgw).unionByName(stmts)
 
 
-def database_health_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot: how many points it gives and whether its content changed from
-    the instance's previous snapshot (times play no part)."""
+def _snapshot_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot of any table with the number and a digest of its points."""
     t = Tables(spark, root)
-    keys = (
-        t.db_server_stats.select(*SNAPSHOT)
-        .unionByName(t.db_sessions.select(*SNAPSHOT))
-        .unionByName(t.db_table_stats.select(*SNAPSHOT))
-        .unionByName(t.db_statement_stats.select(*SNAPSHOT))
-        .distinct()
-    )
+    tables = (t.db_server_stats, t.db_sessions, t.db_table_stats, t.db_statement_stats)
+    keys = union_all([table.select(*SNAPSHOT) for table in tables]).distinct()
     points = snapshot_points(spark, root).withColumn(
         "fingerprint", D.point_fingerprint(F.col("name"), F.col("attributes"), F.col("value"))
     )
-    counts = points.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("points"))
-    digests = keys.join(D.snapshot_digests(points), SNAPSHOT, "left").fillna(
-        {"distinct_points": 0}
-    )
-    changed = D.changed_snapshots(digests)
-    return keys.join(counts, SNAPSHOT, "left").join(changed, SNAPSHOT).select(
-        *SNAPSHOT, F.coalesce("points", F.lit(0)).cast("bigint").alias("points"), "changed"
-    )
+    # Equal points of a snapshot are one row with a count, so one pass gives both results.
+    distinct = points.groupBy(*SNAPSHOT, "fingerprint").agg(F.count(F.lit(1)).alias("n"))
+    counts = distinct.groupBy(*SNAPSHOT).agg(F.sum("n").alias("points"))
+    return keys.join(counts, SNAPSHOT, "left").join(D.snapshot_digests(distinct), SNAPSHOT, "left").fillna(
+        {"points": 0, "distinct_points": 0})
+
+
+def database_health_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: how many points it gives and whether its content changed from
+    the instance's previous snapshot (times play no part)."""
+    checkpoint_root(spark)
+    contents = _snapshot_contents(spark, root).checkpoint()
+    return contents.select(*SNAPSHOT, F.col("points").cast("bigint").alias("points")).join(
+        D.changed_snapshots(contents), SNAPSHOT)
+
+
+def database_forward_replay(spark: SparkSession, root: str, failing_hour: int = 12,
+                            payload_points: int = 2000) -> DataFrame:
+    """The scheduled database job run over all snapshots in time order.
+
+    Each snapshot time is one run over the instances seen then.  An instance's
+    points are sent when they differ from those last delivered for it.
+    Deliveries fail in runs at ``failing_hour`` (UTC), and the next run compares
+    with what was delivered before.  One row per run: instances processed,
+    failed and skipped, and points and payloads sent or not.
+    """
+    content = F.to_json(F.struct("distinct_points", "digest_a", "digest_b"))
+    runs = _snapshot_contents(spark, root).withColumn("delivered", F.hour("snapshot_ts") != failing_hour)
+    some = F.col("points") > 0
+    before = I.last_delivered(F.when(some, content), ["instance"], ["snapshot_ts"])
+    due = some & (before.isNull() | (before != content))
+    marked = runs.withColumn("due", due).withColumn("sent", F.col("due") & F.col("delivered"))
+    failed = F.col("due") & ~F.col("delivered")
+
+    def points(of: Column) -> Column:
+        return F.sum(F.when(of, F.col("points")).otherwise(0)).cast("bigint")
+
+    return marked.groupBy(F.col("snapshot_ts").alias("run_ts")).agg(
+        F.count_if("sent").alias("processed"), F.count_if(failed).alias("failed"),
+        F.count_if(~F.col("due")).alias("skipped"), points(F.col("sent")).alias("sent"), points(failed).alias("unsent"),
+        F.sum(F.when(F.col("due"), F.ceil(F.col("points") / payload_points)).otherwise(0)).cast("bigint").alias("payloads"))
 
 
 # --------------------------------------------------------------------------- panels

@@ -12,7 +12,7 @@ conn_states AS (
 ),
 conn_all AS (
   SELECT * FROM conn_states
-  UNION ALL SELECT instance, snapshot_ts, 'total', sum(sessions)::BIGINT FROM conn_states GROUP BY 1, 2
+  UNION ALL SELECT instance, snapshot_ts, 'total', count(*) FILTER (WHERE datname = 'postgres') FROM db_sessions GROUP BY 1, 2
 ),
 slow AS (
   SELECT * FROM (

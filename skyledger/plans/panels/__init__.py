@@ -9,15 +9,20 @@ aggregates receipts per run and source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY_MS
+from skyledger.functions.times import DAY_MS, hour_start
 from skyledger.operators import delivery as DL
 from skyledger.operators import logs as L
 from skyledger.operators import resources as RS
+from skyledger.operators import traffic as T
+from skyledger.operators.frames import union_all
 from skyledger.operators.points import as_metric_points, metric_payloads, union_points
 from skyledger.plans import cost, database, logs, resources, traffic
+from skyledger.session import checkpoint_root
 from skyledger.sources.tables import Tables
 
 RUN_AS_OF = "2027-01-01T00:00:00Z"
@@ -78,17 +83,46 @@ def _log_payloads(spark: SparkSession, root: str, run_id: str) -> DataFrame:
 
 
 def batch_delivery(spark: SparkSession, root: str, transport_factory=None,
-                   run_id: str = "run") -> DataFrame:
+                   run_id: str = "run", receipts: str | None = None) -> DataFrame:
     """Send the cost service points and the run's log events in payloads of 500 and
-    return one receipt per payload (attempts, accepted or not)."""
+    return the stored receipt of each payload (attempts, accepted or not).
+
+    ``receipts`` is the shared folder that holds them; by default a fresh one.
+    """
     points = cost.cost_service_points(spark, root)
     mp = as_metric_points(points, ["service", "service_name", "region", "date", "billing_period"])
     metric = metric_payloads(mp, run_id, "cost", {"source": "cost"})
     payloads = metric.unionByName(_log_payloads(spark, root, run_id))
-    return DL.deliver(payloads, transport_factory or DL.checking_transport)
+    folder = receipts or f"{checkpoint_root(spark)}/receipts-{uuid.uuid4().hex}"
+    return DL.deliver_once(payloads, folder, transport_factory or DL.checking_transport)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sent, failed and batch counts per run and source of a delivery run."""
     return DL.run_summary(batch_delivery(spark, root))
 
+
+def hourly_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Web requests, server errors, log events, log errors and function errors by hour.
+
+    Each source is added up on its own and padded with zeros, so an hour shows
+    what all of them saw.  Function figures come from the five-minute statistics.
+    """
+    t = Tables(spark, root)
+    lines = T.parse_access_lines(t.access_lines).where(F.col("ts").isNotNull()).select(
+        hour_start("ts").alias("hour"), F.lit(1).alias("requests"),
+        F.col("status").between(500, 599).cast("int").alias("server_errors"))
+    events = t.log_events.select(
+        hour_start("ts").alias("hour"), F.lit(1).alias("log_events"),
+        L.error_like(F.col("message")).cast("int").alias("log_errors"))
+    functions = resources.ResourceInputs(spark, root).stats().where("service = 'lambda'").where(
+        F.col("metric").isin("Invocations", "Errors")).select(
+        hour_start("window_start").alias("hour"),
+        F.when(F.col("metric") == "Invocations", F.col("value")).alias("invocations"),
+        F.when(F.col("metric") == "Errors", F.col("value")).alias("function_errors"))
+    counts = {"requests": "bigint", "server_errors": "bigint", "log_events": "bigint", "log_errors": "bigint",
+              "invocations": "double", "function_errors": "double"}
+    sums = [f.groupBy("hour").agg(*[F.sum(c).alias(c) for c in f.columns if c != "hour"])
+            for f in (lines, events, functions)]
+    return union_all(sums).groupBy("hour").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in counts.items()])
