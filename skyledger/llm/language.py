@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.labelled_sample import labelled_sample, text_key
 from skyledger.llm.words import LOWER, slices, text_bytes
 
 BUCKETS = 1 << 14
@@ -17,16 +18,23 @@ TRAINING_ROWS = 4000  # labelled documents fitted on, chosen by hash
 
 
 def subwords(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each run of four bytes, and each text's first run."""
+    """Bucket of each run of up to four bytes of one text, and each text's first run."""
     data, offsets = text_bytes(text)
     x = np.concatenate([LOWER[data], np.zeros(3, np.uint8)]).astype(np.uint32)
-    runs = (x[:-3] | x[1:-2] << 8 | x[2:-1] << 16 | x[3:] << 24) * np.uint32(2654435761)
-    return runs >> np.uint32(32 - 14), offsets
+    runs = x[:-3] | x[1:-2] << 8 | x[2:-1] << 16 | x[3:] << 24
+    # The last runs of a text hold nothing of the next one.
+    for size in (1, 2, 3):
+        at = offsets[1:] - size
+        runs[at[at >= offsets[:-1]]] &= np.uint32((1 << 8 * size) - 1)
+    return runs * np.uint32(2654435761) >> np.uint32(32 - 14), offsets
 
 
 def _mean(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0, dtype=float)])
-    return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
+    """Mean of each text's rows, added up text by text; zeros for an empty text."""
+    count, sums = np.diff(offsets), np.zeros((len(offsets) - 1, values.shape[1]))
+    if len(values):
+        sums[count > 0] = np.add.reduceat(values.astype(float), offsets[:-1][count > 0], axis=0)
+    return sums / np.maximum(count, 1)[:, None]
 
 
 def train(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int = 8) -> dict:
@@ -78,13 +86,14 @@ def _predict(batches: Iterator[pa.RecordBatch], model: dict) -> Iterator[pa.Reco
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``lang_pred``, ``score`` and ``accepted`` of each (doc_id, text) row.
 
-    The model is fitted on up to ``TRAINING_ROWS`` (text, lang) rows.  Texts
+    The model is fitted on up to ``TRAINING_ROWS`` distinct texts of ``labelled`` (text, lang).  Texts
     that are null or have no letter are ``und`` with score 0.  Without any
     labelled row all texts are.  ``accepted`` is false for scores below those
     of 99 in 100 held-back rows.
     """
-    rows = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("text"), "lang").limit(TRAINING_ROWS).select("text", "lang").collect()
-    model = train([r[0] for r in rows], [r[1] for r in rows]) if rows else {"names": ["und"], "table": np.zeros((BUCKETS, 1), np.float32), "reject": 2.0}
+    texts, names = labelled_sample(labelled, labelled.where("text is not null").select(text_key(), F.col("lang").alias("label")),
+                                   TRAINING_ROWS)
+    model = train(texts, names) if texts else {"names": ["und"], "table": np.zeros((BUCKETS, 1), np.float32), "reject": 2.0}
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     found = docs.select("doc_id", "text", letters).mapInArrow(partial(_predict, model=model), "doc_id long, letters boolean, lang string, p double, sure boolean")
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang")).otherwise("und").alias("lang_pred"),

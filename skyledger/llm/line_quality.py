@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.labelled_sample import labelled_sample, text_key
 from skyledger.llm.words import slices, split_words
 
 TRAINING_ROWS = 4000  # labelled documents fitted on, chosen by hash
@@ -97,13 +98,15 @@ def _score(batches: Iterator[pa.RecordBatch], model: dict) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``score`` (0 to 1) and ``predicted`` of each (doc_id, text) row.
 
-    Fitted on up to ``TRAINING_ROWS`` (text, quality) rows; null or empty texts score 0.
+    Fitted on up to ``TRAINING_ROWS`` distinct texts whose ids have a ``quality``
+    in ``labels``; null or empty texts score 0.
     """
-    rows = labelled.where("text is not null and quality is not null").orderBy(F.xxhash64("text"), "quality").limit(TRAINING_ROWS).select("text", "quality").collect()
-    model = train([r[0] for r in rows], [int(r[1]) for r in rows])
+    keys = docs.where("text is not null").select("doc_id", text_key())
+    known = keys.join(labels.select("doc_id", F.col("quality").cast("int").alias("label")), "doc_id")
+    model = train(*labelled_sample(docs, known.select("text_key", "label"), TRAINING_ROWS))
     return docs.select("doc_id", "text").mapInArrow(partial(_score, model=model), "doc_id long, score double").withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -111,6 +114,5 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def document_line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of them, by id, is held out of training."""
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
-    held = lambda: F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    known = docs.select("doc_id", "text").join(labels.where(~held()).select("doc_id", "quality"), "doc_id")
-    return score_quality(docs, known).select("doc_id", held().alias("held_out"), "score", "predicted")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return score_quality(docs, labels.where(~held_out)).select("doc_id", held_out.alias("held_out"), "score", "predicted")

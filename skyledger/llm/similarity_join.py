@@ -171,8 +171,11 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
     sets = spark.read.parquet(f"{work}/sets")
     # A few hundred size classes at most: they grow with the logarithm of the longest text.
     lengths = {r["band"]: _run_length(r["band"], r["count"], similarity) for r in sets.groupBy("band").count().collect()}
-    docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=lengths), "key long, node long, long_run boolean") \
-        .distinct().write.parquet(f"{work}/keys")
+    found = docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=lengths), "key long, node long, long_run boolean")
+    # Most keys occur in one set only and link nothing; they are never saved.
+    found.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other") \
+        .select("key").write.parquet(f"{work}/shared-keys")
+    found.join(spark.read.parquet(f"{work}/shared-keys"), "key", "left_semi").distinct().write.parquet(f"{work}/keys")
     keys = spark.read.parquet(f"{work}/keys")
     sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("doc_id").alias("group"), F.first("n_shingles").alias("n"),
@@ -196,8 +199,7 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
     nodes = _grouped(nodes, _links(to_hub, nodes, docs, f"{work}/hubs", size, similarity), f"{work}/hubs")
 
     keys = keys.where("not long_run")
-    shared = keys.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other")
-    keys.join(shared, "key", "left_semi").join(nodes, "node").select("key", "node", "group", "n", "sketch").write.parquet(f"{work}/shared")
+    keys.join(nodes, "node").select("key", "node", "group", "n", "sketch").write.parquet(f"{work}/shared")
     keys = spark.read.parquet(f"{work}/shared")
     mixed = keys.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one < other")
     keys = keys.join(mixed, "key", "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from os.path import commonprefix
@@ -51,12 +52,16 @@ class PrefixCounter:
 
     def piece(self, text: str) -> list[int]:
         """Counts after each byte; an added special token counts once, from its first byte."""
-        for token in self.special:
-            if token in text:
-                left, right = text.split(token, 1)
-                out = self.piece(left)
-                n = out[-1] if out else 0
-                return out + [n + 1] * len(token.encode()) + [n + 1 + k for k in self.piece(right)]
+        if not any(token in text for token in self.special):
+            return self.plain(text)
+        out: list[int] = []
+        for part in re.split("(" + "|".join(map(re.escape, self.special)) + ")", text):
+            n = out[-1] if out else 0
+            out += [n + 1] * len(part.encode()) if part in self.special else [n + k for k in self.plain(part)]
+        return out
+
+    def plain(self, text: str) -> list[int]:
+        """Counts after each byte of a text without special tokens."""
         # The byte alphabet writes a space as U+0120.  A word and the marks behind it are split.
         if text[:1] == " " and text.isascii():
             word = text.rstrip(MARKS)
