@@ -172,10 +172,12 @@ def similar_documents(docs: DataFrame, work: str, size: int = 3, similarity: flo
     # A few hundred size classes at most: they grow with the logarithm of the longest text.
     lengths = {r["band"]: _run_length(r["band"], r["count"], similarity) for r in sets.groupBy("band").count().collect()}
     found = docs.mapInArrow(partial(_keys, size=size, similarity=similarity, runs=lengths), "key long, node long, long_run boolean")
-    # Most keys occur in one set only and link nothing; they are never saved.
-    found.groupBy("key").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one < other") \
-        .select("key").write.parquet(f"{work}/shared-keys")
-    found.join(spark.read.parquet(f"{work}/shared-keys"), "key", "left_semi").distinct().write.parquet(f"{work}/keys")
+    # Most keys occur in one set only and link nothing; they are never saved.  The upper bits of
+    # keys and nodes tell them apart well enough and make the shuffle smaller.
+    part, node = F.shiftright("key", 24), F.shiftright("node", 16)
+    found.groupBy(part.alias("part")).agg(F.min(node).alias("one"), F.max(node).alias("other")).where("one < other") \
+        .select("part").write.parquet(f"{work}/shared-keys")
+    found.join(spark.read.parquet(f"{work}/shared-keys"), part == F.col("part"), "left_semi").distinct().write.parquet(f"{work}/keys")
     keys = spark.read.parquet(f"{work}/keys")
     sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("doc_id").alias("group"), F.first("n_shingles").alias("n"),
