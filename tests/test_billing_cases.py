@@ -61,6 +61,11 @@ def records(spark):
     return B.cost_records(B.latest_rows(rows), rules, extra=("product_name", "service_name_text"))
 
 
+@pytest.fixture(scope="module")
+def lines(records):
+    return R.cost_lines(records)
+
+
 def _schema_of(cols):
     full = dict(
         (part.split(" ", 1)[0], part.split(" ", 1)[1])
@@ -88,9 +93,9 @@ def test_regions_and_usage_group_fallback(records):
     assert got["3"][0] == "global"
 
 
-def test_day_service_region_rollup(spark, records):
-    names = B.service_names(records, B.BillingRules(spark.createDataFrame(RULES, SCHEMAS["lookup_rules"])))
-    rows = R.by_day_service_region(records, names).collect()
+def test_day_service_region_rollup(spark, lines):
+    names = B.service_names(lines, B.BillingRules(spark.createDataFrame(RULES, SCHEMAS["lookup_rules"])))
+    rows = R.by_day_service_region(lines, names).collect()
     got = {(r.date.day, r.service, r.region): (r.cost, r.records) for r in rows}
     assert got == {
         (5, "Compute", "us-east-1"): (Decimal("2.000000"), 2),
@@ -100,20 +105,20 @@ def test_day_service_region_rollup(spark, records):
     }
 
 
-def test_daily_monthly_and_application_rollups_agree(spark, records):
+def test_daily_monthly_and_application_rollups_agree(spark, lines):
     daily = {(r.level, r.date.day if r.date else None, r.service): r.cost
-             for r in R.daily(records).collect()}
+             for r in R.daily(lines).collect()}
     assert daily[("day", 5, None)] == Decimal("5.000000")
     assert daily[("day", 6, None)] == Decimal("1.500000")
     assert daily[("month", None, None)] == Decimal("6.500000")
-    apps = {r.application: r.cost for r in R.by_application(records).where("level = 'app'").collect()}
+    apps = {r.application: r.cost for r in R.by_application(lines).where("level = 'app'").collect()}
     assert apps == {"analytics": Decimal("3.000000"), "prod-eu": Decimal("2.000000"),
                     "storefront": Decimal("2.000000"), "uncategorized": Decimal("-0.500000")}
     ranks = [r.application for r in
-             R.by_application(records).where("level = 'app'").orderBy("rank").collect()]
+             R.by_application(lines).where("level = 'app'").orderBy("rank").collect()]
     assert ranks == ["analytics", "prod-eu", "storefront", "uncategorized"]
     coverage = {r.tag_source: r.records for r in
-                R.attribution_coverage(records).where(F.col("application").isNull()).collect()}
+                R.attribution_coverage(lines).where(F.col("application").isNull()).collect()}
     assert coverage == {"tag": 3, "resource_id": 1, "none": 1}
 
 
@@ -124,6 +129,14 @@ def test_outcomes_of_dropped_rows(spark):
     assert got["6"] == "wrong_type" and got["7"] == "zero_cost" and got["4"] == "kept"
 
 
+@pytest.mark.parametrize("text, outcome", [
+    ("1e-11", "kept"), ("1e19", "kept"), ("-2.5E3", "kept"), (".5", "kept"), ("0", "zero_cost"), ("0.00e9", "zero_cost"),
+    ("NaN", "zero_cost"), ("Infinity", "zero_cost"), ("1d", "zero_cost"), ("", "zero_cost"), (None, "zero_cost")])
+def test_any_finite_amount_but_zero_is_a_cost(spark, text, outcome):
+    rows = spark.createDataFrame([("Usage", text)], "line_item_type string, unblended_cost string")
+    assert B.with_cost_outcome(rows).first().outcome == outcome
+
+
 def test_slug_and_alias_edge_cases(spark):
     df = spark.createDataFrame(
         [("!!!",), ("  Shop  ",), ("Café Web",), ("my-data-ops",), ("ops-shop",)], "t string"
