@@ -107,6 +107,14 @@ def test_cost_job_sends_nothing_twice_until_a_day_passed(spark, root):
     assert sent("2024-02-02T12:00:00Z") > 1
 
 
+def test_scheduled_cost_job_lands_records_and_rollups(spark, root):
+    out = folder(spark)
+    # The newest export has two items with a cost.
+    assert cost.run_cost_job(spark, root, out) == {"kept": 2}
+    totals = {(r.level, r.service): float(r.cost) for r in spark.read.parquet(f"{out}/daily").collect()}
+    assert totals == {("day_service", "Compute"): 3, ("day_service", "Storage"): 2, ("day", None): 5, ("month", None): 5}
+
+
 def test_cost_table_takes_each_export_once_and_none_late(spark, root):
     rows, step = spark.read.schema(SCHEMAS["billing_rows"]).parquet(f"{root}/billing_rows.parquet"), folder(spark)
     for export, changes in (("e1", True), ("e1", False), ("e4", True), ("e2", False), ("e4", False)):
