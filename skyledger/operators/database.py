@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR_MS
+from skyledger.functions.times import HOUR_MS, ts_literal
 
 DB_PREFIX = "supabase."
 
@@ -157,6 +157,34 @@ def slow_statements(statements: DataFrame, top: int = SLOW_STATEMENTS) -> DataFr
     )
 
 
+def statement_slowdowns(statements: DataFrame, since: str) -> DataFrame:
+    """Mean time per call of each statement after ``since`` and before.
+
+    Statistics are lifetime values, so calls and time are the increases between
+    a statement's snapshots.  Where either fell, the counters had been reset
+    and the new values are the increase.  Rows of one snapshot and text (one
+    per database user, say) are added up first; exact copies count once.
+    """
+    kept = statements.dropDuplicates().where(~F.col("query").contains("pg_stat"))
+    totals = kept.groupBy("instance", "query", "snapshot_ts").agg(
+        F.sum("calls").alias("calls"), F.sum("total_exec_time").alias("ms"))
+    w = Window.partitionBy("instance", "query").orderBy("snapshot_ts")
+    steps = totals.withColumns({"_calls": F.lag("calls").over(w), "_ms": F.lag("ms").over(w)})
+    reset = (F.col("calls") < F.col("_calls")) | (F.col("ms") < F.col("_ms"))
+    recent, known = F.col("snapshot_ts") > ts_literal(since), F.col("_calls").isNotNull()
+
+    def increase(column: str, when: Column) -> Column:
+        grown = F.when(reset, F.col(column)).otherwise(F.col(column) - F.col("_" + column))
+        return F.coalesce(F.sum(F.when(when & known, grown)), F.lit(0))
+
+    sums = steps.groupBy("instance", "query").agg(
+        increase("calls", recent).alias("recent_calls"), increase("calls", ~recent).alias("earlier_calls"),
+        increase("ms", recent).alias("_recent"), increase("ms", ~recent).alias("_earlier"))
+    mean = lambda part: F.when(F.col(f"{part}_calls") != 0, F.col(f"_{part}") / F.col(f"{part}_calls")).alias(f"{part}_ms")
+    return sums.select("instance", "query", "recent_calls", "earlier_calls", mean("recent"), mean("earlier")).withColumn(
+        "slowdown", F.when(F.col("earlier_ms") != 0, F.col("recent_ms") / F.col("earlier_ms")))
+
+
 def query_label(query: Column) -> Column:
     """First 200 characters of a statement with newlines as spaces."""
     return F.translate(F.substring(query, 1, QUERY_LABEL_CHARS), "\n", " ")

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import round_money
+from skyledger.functions.times import utc_date
 from skyledger.operators import batching as BT
 from skyledger.operators import billing as B
 from skyledger.operators import incremental as I
+from skyledger.operators import cost_analysis as CA
 from skyledger.operators import cost_points as CP
 from skyledger.operators import cost_rollups as R
 from skyledger.operators import cost_table as CT
+from skyledger.operators import resources as RS
 from skyledger.operators.delivery import checking_transport, deliver
 from skyledger.operators.frames import held
 from skyledger.operators.points import POINT_COLUMNS, as_metric_points, metric_payloads, union_points
@@ -226,6 +229,30 @@ def attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
     return R.attribution_coverage(CostInputs(spark, root).lines())
 
 
+def application_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Each period's whole bill, taxes, credits and refunds included, split among applications."""
+    c = CostInputs(spark, root)
+    return CA.chargeback(c.lines(), CA.bills(c.latest()))
+
+
+def cost_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of each service and day beside the week before, with its costliest application."""
+    return CA.spikes(CostInputs(spark, root).lines())
+
+
+def function_unit_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Billed cost of each function and month beside its invocations."""
+    c = CostInputs(spark, root)
+    named = c.rows.where(F.col("resource_id").contains(CA.FUNCTION_MARK))
+    records = B.cost_records(B.rows_of_exports(named, B.latest_exports(c.rows)), c.rules, extra=("resource_id",))
+    functions = c.tables.cloud_resources.where("service = 'lambda'")
+    series = RS.series(RS.inventory(functions), RS.catalog(c.tables.lookup_rules)).where("metric = 'Invocations'")
+    month = F.date_format(utc_date("window_start"), "yyyy-MM")
+    calls = RS.period_stats(RS.matched_samples(c.tables.metric_samples, series)).groupBy(
+        month.alias("billing_period"), F.col("resource_id").alias("function")).agg(F.sum("value").alias("invocations"))
+    return CA.function_unit_costs(records, calls, functions.select(F.col("resource_id").alias("function")))
+
+
 # --------------------------------------------------------------------------- points
 
 

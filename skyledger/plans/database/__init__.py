@@ -229,3 +229,8 @@ def statement_leaderboard(spark: SparkSession, root: str, top: int = 10) -> Data
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "query", "mean_ms", "calls", "rows",
     )
+
+
+def statement_slowdowns(spark: SparkSession, root: str, since: str = "2026-12-25T00:00:00Z") -> DataFrame:
+    """Time per call of every statement in the snapshots after ``since``, against all before."""
+    return D.statement_slowdowns(Tables(spark, root).db_statement_stats, since)

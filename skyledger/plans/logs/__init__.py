@@ -163,6 +163,12 @@ def log_error_volume(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) ->
     )
 
 
+def log_error_patterns(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Error lines of events and backlogs that differ only in ids and numbers, and which are new."""
+    t = Tables(spark, root)
+    return L.error_patterns(t.log_events.unionByName(t.log_bursts), as_of)
+
+
 def log_tail(spark: SparkSession, root: str, lines: int = 100) -> DataFrame:
     """The newest log lines, with an attribute no event carries shown as NULL."""
     events = Tables(spark, root).log_events

@@ -19,6 +19,7 @@ from skyledger.functions.numbers import half_even_percent
 from skyledger.functions.times import date_literal, utc
 from skyledger.operators import traffic as T
 from skyledger.operators.frames import side_by_side
+from skyledger.operators.visits import landing_pages, visits
 from skyledger.session import checkpoint_root
 from skyledger.sources.rules import rules_of
 from skyledger.sources.tables import Tables
@@ -263,6 +264,11 @@ def traffic_report_history(spark: SparkSession, root: str, days: int = WINDOW_DA
 TRAFFIC_PREFIX = "aws.webtraffic."
 
 
+def traffic_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and bounce rate of every landing page and day, over all access records."""
+    return landing_pages(visits(TrafficInputs(spark, root).records()))
+
+
 def traffic_points(spark: SparkSession, root: str, as_of: str = AS_OF,
                    prefix: str = TRAFFIC_PREFIX) -> DataFrame:
     """The rolling report as its 29 families of one-day gauge points (``metric_points``).
