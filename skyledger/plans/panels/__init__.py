@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY_MS, hour_start
+from skyledger.operators import dashboards as DB
 from skyledger.operators import delivery as DL
 from skyledger.operators import logs as L
 from skyledger.operators import resources as RS
 from skyledger.operators import traffic as T
 from skyledger.operators.frames import union_all
-from skyledger.operators.points import as_metric_points, metric_payloads, union_points
+from skyledger.operators.points import POINT_COLUMNS, as_metric_points, explode_metrics, metric, metric_payloads, union_points
 from skyledger.plans import cost, database, logs, resources, traffic
+from skyledger.plans.panels import dashboards
 from skyledger.session import checkpoint_root
+from skyledger.sources.rules import rules_of
 from skyledger.sources.tables import Tables
 
 RUN_AS_OF = "2027-01-01T00:00:00Z"
@@ -126,3 +129,40 @@ def hourly_signals(spark: SparkSession, root: str) -> DataFrame:
             for f in (lines, events, functions)]
     return union_all(sums).groupBy("hour").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in counts.items()])
+
+
+def _counted_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Log events and error lines per group and hour as metric points."""
+    hourly = Tables(spark, root).log_events.groupBy("log_group", hour_start("ts").alias("ts")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(L.error_like(F.col("message"))).alias("errors"))
+    counts = explode_metrics(
+        hourly.withColumns({"interval_ms": F.lit(3_600_000), "of_function": F.col("log_group").contains("/lambda/")}),
+        [metric(dashboards.LOG_EVENTS, F.col("events"), "count"), metric(dashboards.LOG_ERRORS, F.col("errors"), "count")],
+        ["ts", "interval_ms", "log_group", "of_function"])
+    return as_metric_points(counts, ["log_group", "of_function"], {"source": "logs"})
+
+
+def _scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What each run of the database job sent and skipped, as metric points."""
+    runs = database.database_forward_replay(spark, root).select(
+        "*", F.col("run_ts").alias("ts"), F.lit(None).cast("bigint").alias("interval_ms"))
+    counts = [metric(dashboards.RUN_PREFIX + c, F.col(c)) for c in dashboards.RUN_COUNTS]
+    return as_metric_points(explode_metrics(runs, counts, ["ts", "interval_ms"]), [], {"service.name": "database"})
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Every panel of the resource, cost, database and traffic dashboards at ``as_of``.
+
+    All collectors' points are saved as one table that the panels are then
+    filled from.  The newest log lines are a panel too; their text is the split.
+    """
+    services = {rule.pattern for rule in rules_of(Tables(spark, root).lookup_rules, "service_name")}
+    panels = dashboards.all_panels(sorted(services))
+    wanted = {name for p in panels for name in p.metrics.values()}
+    points = union_points([metric_points_union(spark, root, as_of), _counted_logs(spark, root), _scheduled_runs(spark, root)])
+    checkpoint_root(spark)
+    shared = points.where(F.col("name").isin(*wanted)).select(*POINT_COLUMNS, "attributes").checkpoint()
+    tail = logs.log_tail(spark, root).select(
+        F.lit("resources").alias("dashboard"), F.lit("newest log lines").alias("panel"), F.array("log_group", "message").alias("facet"),
+        F.col("ts").alias("span"), F.lit(None).cast("map<string,double>").alias("values"))
+    return DB.fill(shared, panels, as_of).unionByName(tail)
