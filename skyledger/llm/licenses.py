@@ -1,12 +1,23 @@
-"""License phrases, and license templates contained in text blocks."""
+"""License phrases, and license templates contained in text blocks.
+
+Templates and blocks meet in an exact set-similarity join.  A block is a run of
+words a quarter longer than its template, on one line or several.  The words of
+a template are put in order of their frequency in all documents, rarest first.
+A block that holds enough of them must hold one of the first few, so only blocks
+around those are looked at (prefix filter); texts shorter than the least overlap
+are passed over (length filter); and a block is dropped as soon as the words
+still to come in that order cannot make up what it lacks (positional filter).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.llm.words import LETTER_OR_DIGIT, slices, split_words
 
@@ -47,18 +58,53 @@ def _phrase(h: np.ndarray, doc: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hit)
 
 
-def _near(at: np.ndarray, first: np.ndarray, size: int, n: int) -> np.ndarray:
-    """+1 and -1 where runs of windows begin and end that hold one of the sorted places ``at``."""
-    low = np.maximum(at - size + 1, first)
-    low[1:] = np.maximum(low[1:], at[:-1] + 1)
-    return np.bincount(low, minlength=n + 1) - np.bincount(at + 1, minlength=n + 1)
+def _hashes(words: str) -> np.ndarray:
+    return split_words(pa.array([words]), LETTER_OR_DIGIT).hashes()
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each of the sorted ``words`` (hashes) occurs in a task's texts."""
+    total = np.zeros(len(words), np.int64)
+    for batch in slices(batches):
+        h = split_words(batch.column("text"), LETTER_OR_DIGIT).hashes()
+        at = np.minimum(np.searchsorted(words, h), len(words) - 1)
+        total += np.bincount(at[words[at] == h], minlength=len(words))
+    yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(total)], names=["word", "times"])
+
+
+def _inside(places: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which blocks [start, end) hold one of the sorted ``places``."""
+    return np.searchsorted(places, start) < np.searchsorted(places, end)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = lambda words: split_words(pa.array([words]), LETTER_OR_DIGIT).hashes()
-    known = [(label, hashes(key), hashes(words)) for label, key, words in TEMPLATES]
+def _blocks(places: list[np.ndarray], length: int, least: int, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all blocks that hold ``least`` of a template's words, and how many they hold.
+
+    ``places`` has the sorted places of each word, rarest word first; ``first``
+    and ``last`` bound the text that a place lies in.
+    """
+    rare = np.concatenate(places[:len(places) - least + 1])
+    rare = np.unique(rare[last[rare] - first[rare] >= least])
+    low = np.maximum(rare - length + 1, first[rare])
+    low[1:] = np.maximum(low[1:], rare[:-1] + 1)
+    count = rare - low + 1
+    start = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+    end, held = np.minimum(start + length, last[start]), np.zeros(len(start), np.int64)
+    for left, word in zip(range(len(places) - 1, -1, -1), places):
+        held += _inside(word, start, end)
+        keep = held + left >= least
+        start, end, held = start[keep], end[keep], held[keep]
+    return start, held
+
+
+def _scan(batches: Iterator[pa.RecordBatch], templates: list[tuple[str, str, str]], times: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    known = []
+    for label, key, text in templates:
+        words = _hashes(text)
+        in_order = sorted(set(words.tolist()), key=lambda w: (times.get(w, 0), w))
+        known.append((label, _hashes(key), len(words) + -(-len(words) // 4), np.array(in_order, np.uint64)))
     wanted = np.unique(np.concatenate([words for *_, words in known]))
-    phrases = [(hashes(p), label) for p, label in PHRASES.items()]
+    phrases = [(_hashes(p), label) for p, label in PHRASES.items()]
     for batch in slices(batches):
         text = batch.column("text")
         w = split_words(text, LETTER_OR_DIGIT)
@@ -72,24 +118,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 base[d].add(label)
         at = np.sort(np.concatenate(starts))
         n_base = np.bincount(w.doc[at], minlength=w.n_docs)
-        # Blocks are all windows of words a quarter longer than the template, across lines.
-        score, start = np.zeros(w.n_docs), w.first[w.doc]
+        score, first, last = np.zeros(w.n_docs), w.first[w.doc], w.first[w.doc + 1]
         spots = np.flatnonzero(np.isin(h, wanted))
         order = np.argsort(h[spots], kind="stable")
         spots, spot_hash = spots[order], h[spots][order]
-        for label, key, words in known:
-            size, tokens = len(words) + -(-len(words) // 4), np.unique(words)
-            least = int(np.ceil(CONTAINMENT * len(tokens) - 1e-9))
-            low, high = np.searchsorted(spot_hash, tokens), np.searchsorted(spot_hash, tokens, "right")
-            keys = _phrase(h, w.doc, key) if len(key) else None
-            if np.sum(high > low) < least or keys is not None and not len(keys):
-                continue
-            held = np.cumsum(sum(_near(spots[a:b], start[spots[a:b]], size, len(h)) for a, b in zip(low, high) if b > a))[:-1]
-            if keys is not None:
-                held = np.where(np.cumsum(_near(keys, start[keys], size, len(h)))[:-1] > 0, held, 0)
-            # Windows never count words of another text.
-            found = np.flatnonzero(held >= least)
-            np.maximum.at(score, w.doc[found], held[found] / len(tokens))
+        for label, key, length, words in known:
+            places = [spots[a:b] for a, b in zip(np.searchsorted(spot_hash, words), np.searchsorted(spot_hash, words, "right"))]
+            found, held = _blocks(places, length, int(np.ceil(CONTAINMENT * len(words) - 1e-9)), first, last)
+            if len(key):
+                told = _inside(_phrase(h, w.doc, key), found, np.minimum(found + length, last[found]))
+                found, held = found[told], held[told]
+            np.maximum.at(score, w.doc[found], held / len(words))
             for d in np.unique(w.doc[found]).tolist():
                 labels[d].add(label)
         score[n_base > 0] = 1.0
@@ -104,14 +143,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES) -> DataFrame:
     """License phrases and contained templates of each (doc_id, text) row.
 
-    A text matches a template when words close together, also on several lines,
-    hold ``CONTAINMENT`` of its distinct words.  Null or empty texts have no words and no labels.
+    ``templates`` has a label, words that must stand in the block too (or none)
+    and the text of each notice; every task gets all of them.  A text matches
+    where a block holds ``CONTAINMENT`` of a notice's distinct words.  Null or
+    empty texts have no words and no labels.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+    docs = docs.select("doc_id", "text")
+    words = np.unique(np.concatenate([_hashes(text) for *_, text in templates]))
+    counts = docs.mapInArrow(partial(_frequencies, words=words), "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    # One row per word of the templates, however many documents there are.
+    times = {r["word"] % (1 << 64): r["times"] for r in counts.collect()}
+    return docs.mapInArrow(
+        partial(_scan, templates=templates, times=times),
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
