@@ -144,15 +144,18 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begin = np.cumsum(count) - count
     model, ids = _Model(vocabulary, lanes), np.zeros(n, np.uint32)
     low, width = np.zeros(lanes, _U), np.full(lanes, _U(2**64 - 1))
+    c = None
     for step in range(count[0] if n else 0):
         m = int((count > step).sum())
         model.predict(m)
-        c = model.cumulative
+        if c is not model.cumulative:
+            c = model.cumulative
+            id_at = np.repeat(np.arange(vocabulary, dtype=np.int32), np.diff(c))
         unit = width[:m] >> _U(_BITS + 8)
         value = ((code[:m] - low[:m]) // unit).astype(np.int64)
         both = (model.first + model.second) << _BITS
         two, one = value < model.second << _BITS, value < both
-        now = np.searchsorted(c, np.maximum(value - both, 0) // model.rest, "right") - 1
+        now = id_at[np.minimum(np.maximum(value - both, 0) // model.rest, len(id_at) - 1)]
         now = np.where(two, model.said[1], np.where(one, model.said[0], now))
         start = np.where(two, 0, np.where(one, model.second << _BITS, both + c[now] * model.rest))
         size = np.where(two, model.second << _BITS,
