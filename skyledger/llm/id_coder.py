@@ -91,13 +91,16 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
         raise ValueError("ids must be below 2**19")
     lanes = max(1, min(4096, n // 128))
     count = _lane_lengths(n, lanes)
-    begin = np.cumsum(count) - count
+    # Ids and words have a row per step, so what the lanes touch in one step lies together.
+    steps = np.zeros((lanes, count[0]), np.int64)
+    steps[np.arange(count[0]) < count[:, None]] = ids
+    steps = np.ascontiguousarray(steps.T)
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, _U), np.full(lanes, _U(2**64 - 1))
-    words, used = np.zeros((lanes, (count[0] if n else 0) + 2), np.uint32), np.zeros(lanes, np.int64)
-    for step in range(count[0] if n else 0):
+    words, used = np.zeros((count[0] + 2, lanes), np.uint32), np.zeros(lanes, np.int64)
+    for step in range(count[0]):
         m = int((count > step).sum())
-        now = ids[begin[:m] + step].astype(np.int64)
+        now = steps[step, :m]
         model.predict(m)
         c = model.cumulative
         start = ((model.first + model.second) << _BITS) + c[now] * model.rest
@@ -109,16 +112,16 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
         low[:m] += unit * start.astype(_U)
         width[:m] = unit * size.astype(_U)
         at = _renew(low[:m], width[:m])
-        words[at, used[at]] = low[at] >> _WORD
+        words[used[at], at] = low[at] >> _WORD
         used[at] += 1
         low[at] <<= _WORD
         model.learn(now)
     # One more word names a value inside the last range.
-    words[np.arange(lanes), used] = (low + _U(0xFFFFFFFF)) >> _WORD
+    words[used, np.arange(lanes)] = (low + _U(0xFFFFFFFF)) >> _WORD
     used += 1
     body = (_HEAD.pack(MAGIC, lanes, len(doc_ids), n, vocabulary) + doc_ids.astype("<i8").tobytes()
             + lengths.astype("<i8").tobytes() + used.astype("<u4").tobytes()
-            + words[np.arange(words.shape[1]) < used[:, None]].astype("<u4").tobytes())
+            + words.T[np.arange(len(words)) < used[:, None]].astype("<u4").tobytes())
     return body + struct.pack("<I", zlib.crc32(body))
 
 
@@ -131,21 +134,21 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     doc_ids, lengths = np.frombuffer(block, "<i8", 2 * docs, at).reshape(2, docs)
     at += 16 * docs
     used = np.frombuffer(block, "<u4", lanes, at).astype(np.int64)
-    words = np.concatenate([np.frombuffer(block[at + 4 * lanes:-4], "<u4"), [0, 0, 0]]).astype(_U)
-    end = np.cumsum(used)
-    read = end - used
-    take = lambda k: np.where(read[k] < end[k], words[np.minimum(read[k], len(words) - 1)], _U(0))
-    every = np.arange(lanes)
+    # A row per word, so what the lanes read in one step lies together; zeros follow each lane's last word.
+    words = np.zeros((lanes, used.max() + 2), np.uint32)
+    words[np.arange(words.shape[1]) < used[:, None]] = np.frombuffer(block[at + 4 * lanes:-4], "<u4")
+    words = np.ascontiguousarray(words.T)
+    read, every = np.zeros(lanes, np.int64), np.arange(lanes)
+    take = lambda k: words[read[k], k].astype(_U)
     code = take(every) << _WORD
     read += 1
     code |= take(every)
     read += 1
     count = _lane_lengths(n, lanes)
-    begin = np.cumsum(count) - count
-    model, ids = _Model(vocabulary, lanes), np.zeros(n, np.uint32)
+    model, steps = _Model(vocabulary, lanes), np.zeros((count[0], lanes), np.uint32)
     low, width = np.zeros(lanes, _U), np.full(lanes, _U(2**64 - 1))
     c = None
-    for step in range(count[0] if n else 0):
+    for step in range(count[0]):
         m = int((count > step).sum())
         model.predict(m)
         if c is not model.cumulative:
@@ -166,6 +169,6 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low[at] <<= _WORD
         code[at] = (code[at] << _WORD) | take(at)
         read[at] += 1
-        ids[begin[:m] + step] = now
+        steps[step, :m] = now
         model.learn(now)
-    return doc_ids, lengths, ids
+    return doc_ids, lengths, steps.T[np.arange(len(steps)) < count[:, None]]

@@ -11,10 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from skyledger.llm.words import text_hashes
+
 # A cut before a space is safe unless the space has white space on both sides.
 # Texts with such spaces, or with what may be a special token, stay whole.
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WHOLE = rf"{_SPACE} (?:{_SPACE}|$)|<\|"
+_JOINS = r"^ [^<]*[^<\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
 _RUN = 1_000  # pieces encoded as one text
 _KNOWN_BYTES = 96 << 20  # pieces and ids that a process remembers before it starts anew
 
@@ -60,11 +63,11 @@ def text_pieces(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all pieces, and where each piece's ids begin and how many they are.
 
-    Pieces that start with a space and end in a letter or digit can stand
-    behind each other without merging, so they are encoded in long runs; the
-    bytes that each id stands for tell where a piece ends.
+    Pieces that start with a space and end in anything but white space can
+    stand behind each other without merging, so they are encoded in long runs;
+    the bytes that each id stands for tell where a piece ends.
     """
-    joins = pc.match_substring_regex(pieces, r"^ [^<]*[A-Za-z0-9]$").to_numpy(zero_copy_only=False)
+    joins = pc.match_substring_regex(pieces, _JOINS).to_numpy(zero_copy_only=False)
     order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
     texts = pieces.take(pa.array(order[:joins.sum()])).to_pylist()
     runs = ["".join(texts[k:k + _RUN]) for k in range(0, len(texts), _RUN)]
@@ -89,13 +92,37 @@ class _Known:
     ids: np.ndarray
     begin: np.ndarray
     length: np.ndarray
+    hashes: np.ndarray  # of the pieces, ascending
+    place: np.ndarray   # the piece that each hash is of
 
     @classmethod
     def nothing(cls) -> _Known:
-        return cls(pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
-
-    def add(self, pieces: pa.Array, path: str) -> None:
+        none = np.zeros(0, np.int64)
+        return cls(pa.array([], pa.large_string()), np.zeros(0, np.uint32), none, none, np.zeros(0, np.uint64), none)
+
+    @property
+    def nbytes(self) -> int:
+        return self.pieces.nbytes + self.ids.nbytes
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece is, and which ones are not there; equal hashes are checked by their text."""
+        if not len(self.pieces):
+            return np.zeros(len(pieces), np.int64), np.ones(len(pieces), bool)
+        order = np.argsort(hashes)
+        at = np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self.hashes, hashes[order])
+        at[at == len(self.hashes)] = 0
+        place, found = self.place[at], self.hashes[at] == hashes
+        here = np.flatnonzero(found)
+        found[here] = pc.equal(pieces.take(pa.array(here)), self.pieces.take(pa.array(place[here])))
+        return place, ~found
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, path: str) -> None:
         ids, begin, length = _piece_ids(pieces, path)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.place = np.insert(self.place, at, len(self.pieces) + order)
+        self.hashes = np.insert(self.hashes, at, hashes[order])
         self.pieces = pa.concat_arrays([self.pieces, pieces])
         self.begin = np.concatenate([self.begin, begin + len(self.ids)])
         self.length = np.concatenate([self.length, length])
@@ -108,14 +135,13 @@ _known: dict[str, _Known] = {}
 def _remembered(pieces: pa.Array, path: str) -> tuple[_Known, np.ndarray]:
     """What is known, and where each of the distinct pieces is in it."""
     known = _known.get(path)
-    if known is None or known.pieces.nbytes + known.ids.nbytes > _KNOWN_BYTES:
+    if known is None or known.nbytes > _KNOWN_BYTES:
         known = _known[path] = _Known.nothing()
-    place = pc.index_in(pieces, value_set=known.pieces)
-    new = place.is_null().to_numpy(zero_copy_only=False)
-    place = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    hashes = text_hashes(pieces)
+    place, new = known.find(pieces, hashes)
     place[new] = len(known.pieces) + np.arange(new.sum())
     if new.any():
-        known.add(pieces.filter(pa.array(new)), path)
+        known.add(pieces.filter(pa.array(new)), hashes[new], path)
     return known, place
 
 

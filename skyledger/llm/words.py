@@ -111,6 +111,13 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_hashes(text: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole text's bytes."""
+    data, offsets = text_bytes(text)
+    every = np.arange(len(offsets))
+    return Words(data, offsets, offsets[:-1], offsets[1:], every[:-1], every).hashes(lower=False)
+
+
 def split_words(text: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """Find the words of every text; a word never spans two texts."""
     data, offsets = text_bytes(text)
