@@ -72,15 +72,19 @@ def _inverse(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["fit_group", "mean", "inverse"])
 
 
-def _distances(stats: DataFrame, chosen: Column) -> DataFrame:
-    """Distance of all rows from the centre of the chosen ones of their group."""
+def _distances(stats: DataFrame, rows: DataFrame, chosen: Column, folder: str) -> DataFrame:
+    """Distance of all rows from the centre of the chosen ``rows`` of their group.
+
+    The fits are saved in the new ``folder``, so that later steps don't plan and run earlier ones again.
+    """
     d, x = range(DIMENSIONS), F.col("x")
     total = lambda value: F.sum(F.when(chosen, value))
-    sums = stats.groupBy("fit_group").agg(
+    sums = rows.groupBy("fit_group").agg(
         F.count_if(chosen).cast("double").alias("n"), F.array(*[total(x[i]) for i in d]).alias("s"),
         F.array(*[total(x[i] * x[j]) for i in d for j in d]).alias("ss"),
         F.array(*[F.var_pop(F.when(~F.col("base_failed"), x[i])) for i in d]).alias("spread")).where("n > 0")
-    fits = sums.mapInPandas(_inverse, "fit_group string, mean array<double>, inverse array<double>")
+    sums.mapInPandas(_inverse, "fit_group string, mean array<double>, inverse array<double>").write.parquet(folder)
+    fits = stats.sparkSession.read.parquet(folder)
     diff = [x[i] - F.col("mean")[i] for i in d]
     square = sum((diff[i] * diff[j] * F.col("inverse")[i * DIMENSIONS + j] for i in d for j in d), F.lit(0.0))
     return stats.join(F.broadcast(fits), "fit_group", "left").withColumn("distance", square).drop("mean", "inverse")
@@ -93,12 +97,12 @@ def judge_quality(docs: DataFrame, work: str, steps: int = 2) -> DataFrame:
     rows, by concentration steps: each step refits centre and covariance on the half of the group nearest to the
     last fit, which approaches the minimum covariance determinant.  All rows
     take part; only sums and a quantile sketch leave a task.  ``work`` is a new
-    folder, shared by all executors, for the counts.  Null or empty texts have
+    folder, shared by all executors, for counts and fits.  Null or empty texts have
     zero words and fail the fixed rules.
     """
     kinds = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in [*COUNTS, "n_lines"])
-    docs.select("doc_id", "lang", "source", "text").mapInArrow(text_counts, kinds).write.parquet(work)
-    stats = docs.sparkSession.read.parquet(work)
+    docs.select("doc_id", "lang", "source", "text").mapInArrow(text_counts, kinds).write.parquet(f"{work}/counts")
+    stats = counts = docs.sparkSession.read.parquet(f"{work}/counts")
     n = F.greatest("n_words", F.lit(1))
     x = F.array(F.col("word_chars") / n, F.log1p(100 * F.col("n_symbols") / n),
                 F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 4 * F.col("n_repeat_words") / n)
@@ -106,15 +110,15 @@ def judge_quality(docs: DataFrame, work: str, steps: int = 2) -> DataFrame:
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     lang = F.coalesce("lang", F.lit("?"))
     for name, key in ("own", F.concat_ws("/", lang, F.coalesce("source", F.lit("?")))), ("wider", lang):
-        large = stats.groupBy(key.alias(name)).count().where(F.col("count") >= MIN_GROUP).select(name)
+        large = counts.groupBy(key.alias(name)).count().where(F.col("count") >= MIN_GROUP).select(name)
         stats = stats.join(F.broadcast(large), key == F.col(name), "left")
     # A row takes part in the fits of all its groups and is judged by the narrowest.
     stats = stats.withColumn("judge", F.coalesce("own", "wider", F.lit(EVERY))).withColumn(
         "fit_group", F.explode(F.array_compact(F.array("own", "wider", F.lit(EVERY))))).drop("own", "wider")
-    near = _distances(stats, ~F.col("base_failed"))
-    for _ in range(steps):
+    near = _distances(stats, stats, ~F.col("base_failed"), f"{work}/fit-0")
+    for k in range(steps):
         half = near.groupBy("fit_group").agg(F.percentile_approx("distance", F.lit(0.5), F.lit(1000)).alias("half"))
-        near = _distances(near.join(F.broadcast(half), "fit_group"), F.col("distance") <= F.col("half")).drop("half")
+        near = _distances(stats, near.join(F.broadcast(half), "fit_group"), F.col("distance") <= F.col("half"), f"{work}/fit-{k + 1}")
     near = near.where("fit_group = judge").drop("judge")
     return near.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
 
