@@ -14,22 +14,24 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TIDB"
+MAGIC = b"TID2"
 _HEAD = struct.Struct("<4sIIQI")  # magic, lanes, documents, ids, vocabulary
 _BITS = 20                        # order-0 frequencies add up to 2**20
 _SHARES = 256
+_CONTEXTS = 1 << 18
 _U = np.uint64
 _WORD = _U(32)
 
 
 class _Model:
+    """What all lanes have seen.  A context's slot holds the id it predicts, times 8, and how far that is trusted."""
+
     def __init__(self, vocabulary: int, lanes: int):
         self.vocabulary = vocabulary
         self.counts = np.zeros(vocabulary, np.int64)
         self.uncounted: list[np.ndarray] = []
         self.renewal = 0
-        self.guess = [np.zeros(vocabulary, np.int32), np.zeros(1 << 18, np.int32)]
-        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << 18, np.int8)]
+        self.slots = [np.zeros(vocabulary, np.int32), np.zeros(_CONTEXTS, np.int32)]
         self.right = np.full((2, 8), 0.2)
         self.tried = np.ones((2, 8))
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -37,37 +39,45 @@ class _Model:
 
     def predict(self, n: int) -> None:
         """Predictions for the next id of the first ``n`` lanes."""
-        # Frequencies change ever more slowly, so they are renewed after each sixteenth more.
+        # Frequencies change ever more slowly, so they are renewed after each quarter more.
         if self.step >= self.renewal:
             if self.uncounted:
                 self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.vocabulary)
                 self.uncounted.clear()
-            self.renewal = self.step + 1 + self.step // 16
+            self.renewal = self.step + 1 + self.step // 4
             total = max(1, self.counts.sum())
             sums = np.concatenate([[0], np.cumsum(self.counts)])
-            self.cumulative = sums * ((1 << _BITS) - self.vocabulary) // total + np.arange(self.vocabulary + 1)
-            self.cumulative[-1] = 1 << _BITS
-        last, before = self.last[:n], self.before[:n]
-        self.at = [last, (last * 40503 + before * 30011) & ((1 << 18) - 1)]
-        self.said = [self.guess[k][self.at[k]] for k in (0, 1)]
-        self.level = [self.trust[k][self.at[k]] for k in (0, 1)]
-        share = (self.right / self.tried * 120).astype(np.int64) + 1
-        self.second = share[1][self.level[1]]
-        self.first = share[0][self.level[0]]
-        self.rest = _SHARES - self.first - self.second
-
-    def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for k in (0, 1):
-            hit, level, at = self.said[k] == ids, self.level[k], self.at[k]
-            if self.step < 16 or self.step % 4 == 0:
+            ends = sums * ((1 << _BITS) - self.vocabulary) // total + np.arange(self.vocabulary + 1)
+            ends[-1] = 1 << _BITS
+            self.cumulative, self.frequency = ends[:-1].astype(np.int32), np.diff(ends).astype(np.int32)
+        if self._samples() or self.step == 0:
+            # For each pair of trusts: the parts of the range that order 2, and both orders, take.
+            share = (self.right / self.tried * 120).astype(np.int32) + 1
+            self.second_of = np.repeat(share[1], 8)
+            self.both_of = self.second_of + np.tile(share[0], 8)
+        last = self.last[:n]
+        self.at = [last, (last * 40503 + self.before[:n]) & (_CONTEXTS - 1)]
+        self.found = [slots.take(at) for slots, at in zip(self.slots, self.at)]
+        self.said = [found >> 3 for found in self.found]
+        self.level = [found & 7 for found in self.found]
+        pair = (self.level[1] * 8 + self.level[0]).astype(np.int64)
+        both = self.both_of.take(pair)
+        self.second, self.both, self.rest = self.second_of.take(pair) << _BITS, both << _BITS, _SHARES - both
+
+    def _samples(self) -> bool:
+        return self.step < 16 or self.step % 4 == 1
+
+    def learn(self, ids: np.ndarray, hits: list[np.ndarray]) -> None:
+        """Take in the ids that came; ``hits`` marks where order 1 and order 2 had said so."""
+        n, fresh = len(ids), ids.astype(np.int32) << 3
+        self.step += 1
+        for k, (hit, found, level) in enumerate(zip(hits, self.found, self.level)):
+            if self._samples():
                 self.right[k] += np.bincount(level[hit], minlength=8)
                 self.tried[k] += np.bincount(level, minlength=8)
-            self.guess[k][at] = np.where(hit | (level > 0), self.said[k], ids)
-            self.trust[k][at] = np.where(hit, np.minimum(level + 1, 7), np.maximum(level - 1, 0))
+            self.slots[k][self.at[k]] = np.where(hit, found + (level < 7), np.where(level > 0, found - 1, fresh))
         self.uncounted.append(ids)
-        self.before[:n], self.last[:n] = self.last[:n], ids
-        self.step += 1
+        self.before[:n], self.last[:n] = self.last[:n] * 30011, ids
 
 
 def _renew(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -89,10 +99,10 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
     n, vocabulary = len(ids), int(ids.max(initial=0)) + 1
     if vocabulary >= 1 << (_BITS - 1):
         raise ValueError("ids must be below 2**19")
-    lanes = max(1, min(4096, n // 128))
+    lanes = max(1, min(16384, n // 128))
     count = _lane_lengths(n, lanes)
     # Ids and words have a row per step, so what the lanes touch in one step lies together.
-    steps = np.zeros((lanes, count[0]), np.int64)
+    steps = np.zeros((lanes, count[0]), np.uint32)
     steps[np.arange(count[0]) < count[:, None]] = ids
     steps = np.ascontiguousarray(steps.T)
     model = _Model(vocabulary, lanes)
@@ -100,14 +110,12 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
     words, used = np.zeros((count[0] + 2, lanes), np.uint32), np.zeros(lanes, np.int64)
     for step in range(count[0]):
         m = int((count > step).sum())
-        now = steps[step, :m]
+        now = steps[step, :m].astype(np.int64)
         model.predict(m)
-        c = model.cumulative
-        start = ((model.first + model.second) << _BITS) + c[now] * model.rest
-        size = (c[now + 1] - c[now]) * model.rest
-        one, two = model.said[0] == now, model.said[1] == now
-        start = np.where(two, 0, np.where(one, model.second << _BITS, start))
-        size = np.where(two, model.second << _BITS, np.where(one, model.first << _BITS, size))
+        one, two = hits = [said == now for said in model.said]
+        start = np.where(one, model.second, model.both + model.cumulative.take(now) * model.rest)
+        size = np.where(one, model.both - model.second, model.frequency.take(now) * model.rest)
+        start[two], size[two] = 0, model.second[two]
         unit = width[:m] >> _U(_BITS + 8)
         low[:m] += unit * start.astype(_U)
         width[:m] = unit * size.astype(_U)
@@ -115,7 +123,7 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
         words[used[at], at] = low[at] >> _WORD
         used[at] += 1
         low[at] <<= _WORD
-        model.learn(now)
+        model.learn(now, hits)
     # One more word names a value inside the last range.
     words[used, np.arange(lanes)] = (low + _U(0xFFFFFFFF)) >> _WORD
     used += 1
@@ -153,16 +161,15 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         model.predict(m)
         if c is not model.cumulative:
             c = model.cumulative
-            id_at = np.repeat(np.arange(vocabulary, dtype=np.int32), np.diff(c))
+            id_at = np.repeat(np.arange(vocabulary, dtype=np.int32), model.frequency)
         unit = width[:m] >> _U(_BITS + 8)
-        value = ((code[:m] - low[:m]) // unit).astype(np.int64)
-        both = (model.first + model.second) << _BITS
-        two, one = value < model.second << _BITS, value < both
-        now = id_at[np.minimum(np.maximum(value - both, 0) // model.rest, len(id_at) - 1)]
-        now = np.where(two, model.said[1], np.where(one, model.said[0], now))
-        start = np.where(two, 0, np.where(one, model.second << _BITS, both + c[now] * model.rest))
-        size = np.where(two, model.second << _BITS,
-                        np.where(one, model.first << _BITS, (c[now + 1] - c[now]) * model.rest))
+        value = ((code[:m] - low[:m]) // unit).astype(np.int32)
+        two, one = value < model.second, value < model.both
+        now = id_at.take(((value - model.both) / model.rest).astype(np.int64), mode="clip")
+        now = np.where(two, model.said[1], np.where(one, model.said[0], now)).astype(np.int64)
+        start = np.where(one, model.second, model.both + c.take(now) * model.rest)
+        size = np.where(one, model.both - model.second, model.frequency.take(now) * model.rest)
+        start[two], size[two] = 0, model.second[two]
         low[:m] += unit * start.astype(_U)
         width[:m] = unit * size.astype(_U)
         at = _renew(low[:m], width[:m])
@@ -170,5 +177,5 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         code[at] = (code[at] << _WORD) | take(at)
         read[at] += 1
         steps[step, :m] = now
-        model.learn(now)
+        model.learn(now, [said == now for said in model.said])
     return doc_ids, lengths, steps.T[np.arange(len(steps)) < count[:, None]]

@@ -18,8 +18,9 @@ from skyledger.llm.words import text_hashes
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WHOLE = rf"{_SPACE} (?:{_SPACE}|$)|<\|"
 _JOINS = r"^ [^<]*[^<\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
-_RUN = 1_000  # pieces encoded as one text
-_KNOWN_BYTES = 96 << 20  # pieces and ids that a process remembers before it starts anew
+_RUN = 200  # pieces encoded as one text, or texts at once: the library takes some 500 bytes a token meanwhile
+_KNOWN_BYTES = 192 << 20  # what a process remembers of pieces before it drops the oldest
+_PART = 750_000  # pieces remembered in one part at most
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -69,11 +70,13 @@ def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.
     """
     joins = pc.match_substring_regex(pieces, _JOINS).to_numpy(zero_copy_only=False)
     order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
-    texts = pieces.take(pa.array(order[:joins.sum()])).to_pylist()
-    runs = ["".join(texts[k:k + _RUN]) for k in range(0, len(texts), _RUN)]
-    alone = pieces.take(pa.array(order[joins.sum():])).to_pylist()
-    found = load_tokenizer(path).encode_batch_fast(runs + alone, add_special_tokens=False)
-    ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+    tokenizer, found = load_tokenizer(path), [np.zeros(0, np.uint32)]
+    for part, joined in ((order[:joins.sum()], True), (order[joins.sum():], False)):
+        for k in range(0, len(part), _RUN):
+            texts = pieces.take(pa.array(part[k:k + _RUN])).to_pylist()
+            encoded = tokenizer.encode_batch_fast(["".join(texts)] if joined else texts, add_special_tokens=False)
+            found += [np.array(e.ids, np.uint32) for e in encoded]
+    ids = np.concatenate(found)
     ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False)[order].astype(np.int64))
     last = np.searchsorted(np.cumsum(_token_bytes(path)[ids]), ends, "right")
     # Back to the order of the pieces.
@@ -84,73 +87,85 @@ def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.
     return ids, begin, size
 
 
+def _spans(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Every position of the given spans, one span after the other."""
+    ends = np.cumsum(length)
+    return np.repeat(begin - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+
+
 @dataclass
 class _Known:
-    """Pieces that this process has encoded, so words common to many batches are encoded once."""
+    """Encoded pieces in the order of their hashes."""
 
+    hashes: np.ndarray
     pieces: pa.Array
-    ids: np.ndarray
-    begin: np.ndarray
-    length: np.ndarray
-    hashes: np.ndarray  # of the pieces, ascending
-    place: np.ndarray   # the piece that each hash is of
+    ids: np.ndarray    # of all pieces, in their order
+    first: np.ndarray  # where each piece's ids begin, and the end
 
     @classmethod
-    def nothing(cls) -> _Known:
-        none = np.zeros(0, np.int64)
-        return cls(pa.array([], pa.large_string()), np.zeros(0, np.uint32), none, none, np.zeros(0, np.uint64), none)
+    def of(cls, hashes: np.ndarray, pieces: pa.Array, ids: np.ndarray, begin: np.ndarray, length: np.ndarray) -> _Known:
+        order = np.argsort(hashes, kind="stable")
+        length = length[order]
+        return cls(hashes[order], pieces.take(pa.array(order)), ids[_spans(begin[order], length)],
+                   np.concatenate([[0], np.cumsum(length)]))
+
+    def joined(self, other: _Known) -> _Known:
+        first = np.concatenate([self.first, self.first[-1] + other.first[1:]])
+        return _Known.of(np.concatenate([self.hashes, other.hashes]), pa.concat_arrays([self.pieces, other.pieces]),
+                         np.concatenate([self.ids, other.ids]), first[:-1], np.diff(first))
 
     @property
     def nbytes(self) -> int:
-        return self.pieces.nbytes + self.ids.nbytes
-
-    def find(self, pieces: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece is, and which ones are not there; equal hashes are checked by their text."""
-        if not len(self.pieces):
-            return np.zeros(len(pieces), np.int64), np.ones(len(pieces), bool)
-        order = np.argsort(hashes)
-        at = np.empty(len(hashes), np.int64)
-        at[order] = np.searchsorted(self.hashes, hashes[order])
-        at[at == len(self.hashes)] = 0
-        place, found = self.place[at], self.hashes[at] == hashes
-        here = np.flatnonzero(found)
-        found[here] = pc.equal(pieces.take(pa.array(here)), self.pieces.take(pa.array(place[here])))
-        return place, ~found
-
-    def add(self, pieces: pa.Array, hashes: np.ndarray, path: str) -> None:
-        ids, begin, length = _piece_ids(pieces, path)
-        order = np.argsort(hashes)
-        at = np.searchsorted(self.hashes, hashes[order])
-        self.place = np.insert(self.place, at, len(self.pieces) + order)
-        self.hashes = np.insert(self.hashes, at, hashes[order])
-        self.pieces = pa.concat_arrays([self.pieces, pieces])
-        self.begin = np.concatenate([self.begin, begin + len(self.ids)])
-        self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, ids])
-
-
-_known: dict[str, _Known] = {}
-
-
-def _remembered(pieces: pa.Array, path: str) -> tuple[_Known, np.ndarray]:
-    """What is known, and where each of the distinct pieces is in it."""
-    known = _known.get(path)
-    if known is None or known.nbytes > _KNOWN_BYTES:
-        known = _known[path] = _Known.nothing()
+        return self.hashes.nbytes + self.pieces.nbytes + self.ids.nbytes + self.first.nbytes
+
+
+# Pieces that this process has encoded, so words common to many batches are encoded once.
+_known: dict[str, list[_Known]] = {}
+
+
+def _remember(known: list[_Known], new: _Known) -> None:
+    """Add pieces; only small parts of similar size are joined, so what is known is seldom copied."""
+    while known and len(known[-1].hashes) < min(4 * len(new.hashes), _PART - len(new.hashes)):
+        new = known.pop().joined(new)
+    known.append(new)
+
+
+def _remembered(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_piece_ids``, for distinct pieces of which many may be known."""
+    known = _known.setdefault(path, [])
+    while sum(part.nbytes for part in known) > _KNOWN_BYTES:
+        known.pop(0)
     hashes = text_hashes(pieces)
-    place, new = known.find(pieces, hashes)
-    place[new] = len(known.pieces) + np.arange(new.sum())
-    if new.any():
-        known.add(pieces.filter(pa.array(new)), hashes[new], path)
-    return known, place
+    begin, length = np.zeros((2, len(pieces)), np.int64)
+    left, found, size = np.argsort(hashes), [np.zeros(0, np.uint32)], 0
+
+    def take(which: np.ndarray, ids: np.ndarray, start: np.ndarray, n: np.ndarray) -> None:
+        nonlocal size
+        found.append(ids[_spans(start, n)])
+        begin[which], length[which] = size + np.cumsum(n) - n, n
+        size += len(found[-1])
+
+    for part in known:
+        at = np.searchsorted(part.hashes, hashes[left])
+        at[at == len(part.hashes)] = 0
+        same = part.hashes[at] == hashes[left]
+        # Equal hashes are checked by their text.
+        same[same] = pc.equal(pieces.take(pa.array(left[same])), part.pieces.take(pa.array(at[same])))
+        at = at[same]
+        take(left[same], part.ids, part.first[at], part.first[at + 1] - part.first[at])
+        left = left[~same]
+    if len(left):
+        fresh = pieces.take(pa.array(left))
+        encoded = _piece_ids(fresh, path)
+        take(left, *encoded)
+        _remember(known, _Known.of(hashes[left], fresh, *encoded))
+    return np.concatenate(found), begin, length
 
 
 def token_ids(text: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's ids begin (and the end)."""
     distinct, pieces, first = text_pieces(text)
-    known, place = _remembered(distinct, path)
-    flat, begin, length = known.ids, known.begin[place], known.length[place]
+    ids, begin, length = _remembered(distinct, path)
     sizes = length[pieces]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    source = np.repeat(begin[pieces] - ends[:-1], sizes) + np.arange(ends[-1])
-    return flat[source], ends[first]
+    return ids[_spans(begin[pieces], sizes)], ends[first]
