@@ -115,7 +115,7 @@ def encode_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
         one, two = hits = [said == now for said in model.said]
         start = np.where(one, model.second, model.both + model.cumulative.take(now) * model.rest)
         size = np.where(one, model.both - model.second, model.frequency.take(now) * model.rest)
-        start[two], size[two] = 0, model.second[two]
+        start, size = np.where(two, 0, start), np.where(two, model.second, size)
         unit = width[:m] >> _U(_BITS + 8)
         low[:m] += unit * start.astype(_U)
         width[:m] = unit * size.astype(_U)
@@ -169,7 +169,7 @@ def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         now = np.where(two, model.said[1], np.where(one, model.said[0], now)).astype(np.int64)
         start = np.where(one, model.second, model.both + c.take(now) * model.rest)
         size = np.where(one, model.both - model.second, model.frequency.take(now) * model.rest)
-        start[two], size[two] = 0, model.second[two]
+        start, size = np.where(two, 0, start), np.where(two, model.second, size)
         low[:m] += unit * start.astype(_U)
         width[:m] = unit * size.astype(_U)
         at = _renew(low[:m], width[:m])

@@ -33,7 +33,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
         number, before = number + 1, before + len(ids)
         return pa.RecordBatch.from_pylist([row])
 
-    for batch in slices(batches):
+    for batch in slices(batches, size=4 << 20):
         ids, first = token_ids(batch.column("text"), path)
         ids = np.insert(ids, first[1:], end_id)
         held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(first) + 1, ids))

@@ -11,15 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyledger.llm.words import text_hashes
+from skyledger.llm.words import text_bytes, text_hashes
 
 # A cut before a space is safe unless the space has white space on both sides.
 # Texts with such spaces, or with what may be a special token, stay whole.
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _WHOLE = rf"{_SPACE} (?:{_SPACE}|$)|<\|"
 _JOINS = r"^ [^<]*[^<\s\x0b\x1c-\x1f\x{85}\p{Z}]$"
-_RUN = 200  # pieces encoded as one text, or texts at once: the library takes some 500 bytes a token meanwhile
-_KNOWN_BYTES = 192 << 20  # what a process remembers of pieces before it drops the oldest
+_RUN = 100  # pieces encoded as one text, or texts at once: the library takes some 500 bytes a token meanwhile
+_KNOWN_BYTES = 224 << 20  # what a process remembers of pieces before it drops the oldest
 _PART = 750_000  # pieces remembered in one part at most
 
 
@@ -70,15 +70,16 @@ def _piece_ids(pieces: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.
     """
     joins = pc.match_substring_regex(pieces, _JOINS).to_numpy(zero_copy_only=False)
     order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
-    tokenizer, found = load_tokenizer(path), [np.zeros(0, np.uint32)]
-    for part, joined in ((order[:joins.sum()], True), (order[joins.sum():], False)):
-        for k in range(0, len(part), _RUN):
-            texts = pieces.take(pa.array(part[k:k + _RUN])).to_pylist()
-            encoded = tokenizer.encode_batch_fast(["".join(texts)] if joined else texts, add_special_tokens=False)
-            found += [np.array(e.ids, np.uint32) for e in encoded]
+    tokenizer, found, joined = load_tokenizer(path), [np.zeros(0, np.uint32)], int(joins.sum())
+    data, offsets = text_bytes(pieces.take(pa.array(order)))
+    for k in range(0, joined, _RUN):
+        run = data[offsets[k]:offsets[min(k + _RUN, joined)]].tobytes().decode()
+        found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast([run], add_special_tokens=False)]
+    for k in range(joined, len(order), _RUN):
+        texts = pieces.take(pa.array(order[k:k + _RUN])).to_pylist()
+        found += [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     ids = np.concatenate(found)
-    ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False)[order].astype(np.int64))
-    last = np.searchsorted(np.cumsum(_token_bytes(path)[ids]), ends, "right")
+    last = np.searchsorted(np.cumsum(_token_bytes(path)[ids]), offsets[1:], "right")
     # Back to the order of the pieces.
     size = np.empty(len(order), np.int64)
     size[order] = np.diff(last, prepend=0)
