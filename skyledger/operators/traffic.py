traffic_report_history: clients are no longer copied into every report before counting

Symptom: the history of traffic reports shuffled far more data than it read, and the surplus grew with the number of days a report covers.
Evidence: of 137 MB shuffle written (145 MB read) on 0.05 GB of log lines, 28 MB were client addresses copied once for each of their reports, and 29 MB were counts per hour, country and client, nearly one per log line.
Fix: requests are grouped by hour, by country and by client in one pass. A client's days in the reports become spans that don't overlap, so equal spans are added up before they meet the report dates.
Effect: at 1 GB of input CPU 975 -> 808 s, shuffle 1.53 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 436 -> 386 MB; at 6 GB of input CPU 3935 -> 3312 s, shuffle 9.20 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 84 -> 78 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 916 -> 844 s, shuffle 1.53 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 436 -> 386 MB.

@@ -460,31 +460,34 @@ def audience(spark: SparkSession, window: DataFrame) -> DataFrame:
 
 
 def report_parts(records: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """What reports are added up from: request counts by hour and country, and the distinct clients.
+    """What reports are added up from: request counts, and the distinct clients.
 
-    Both are kept apart by ``keys``.  The records are read once; their counts
-    per client are saved.
+    Both are kept apart by ``keys``.  Every record is counted once by hour and once
+    by country; the column that a count does not belong to is NULL.  The records are read
+    once for all of these groups, and only the groups are saved.
     """
     secure = F.upper("protocol").isin(*SECURE_PROTOCOLS)
     flags = {"mobile": F.col("device") == "Mobile", "errors": F.col("status").between(400, 599), "secure": secure,
              "hits": F.col("result_type").isin(*CACHE_HIT_TYPES), "misses": F.col("result_type") == CACHE_MISS_TYPE}
-    saved = records.groupBy(*keys, "hour", "country", "ip").agg(
+    groups = ["hour", "country", "ip"]
+    saved = records.groupingSets([[*keys, g] for g in groups], *keys, *groups).agg(
         F.count(F.lit(1)).alias("requests"), *[F.count_if(c).alias(name) for name, c in flags.items()]).checkpoint()
-    counts = saved.groupBy(*keys, "hour", "country").agg(*[F.sum(c).alias(c) for c in ("requests", *flags)])
-    return counts, saved.where("ip != ''").select(*keys, "ip").distinct()
+    clients = saved.where("ip != ''").select(*keys, "ip", F.lit(1).alias("clients"))
+    return saved.where("ip IS NULL").drop("ip"), clients
 
 
 def reports(counts: DataFrame, clients: DataFrame, days: int) -> DataFrame:
-    """One summary row for each ``report_date`` of the counts and distinct clients."""
+    """One summary row for each ``report_date`` of the counts and numbers of distinct ``clients``."""
     key = "report_date"
-    base = counts.groupBy(key).agg(
+    by_hour = counts.where("hour IS NOT NULL")
+    base = by_hour.groupBy(key).agg(
         *[F.sum(c).alias(c) for c in ("requests", "mobile", "errors", "secure", "hits", "misses")])
     # The greatest count wins; among equals the earliest hour and the first country.
-    hours = counts.groupBy(key, "hour").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
+    hours = by_hour.groupBy(key, "hour").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
         F.min(F.struct("n", "hour")).alias("peak"))
-    countries = counts.groupBy(key, "country").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
+    countries = counts.where("country IS NOT NULL").groupBy(key, "country").agg((-F.sum("requests")).alias("n")).groupBy(key).agg(
         F.min(F.struct("n", "country")).alias("top"))
-    ips = clients.groupBy(key).agg(F.count(F.lit(1)).alias("ips"))
+    ips = clients.groupBy(key).agg(F.sum("clients").alias("ips"))
     total = "requests"
     mobile = F.coalesce(half_even_percent("mobile", total, 0), F.lit(0)).cast("bigint")
     looked_up = F.col("hits") + F.col("misses")
@@ -499,6 +502,20 @@ def reports(counts: DataFrame, clients: DataFrame, days: int) -> DataFrame:
         F.col("top.country").alias("top_country"))
 
 
+def clients_of_reports(clients: DataFrame, dates: DataFrame, days: int) -> DataFrame:
+    """Number of distinct ``clients`` in the report of each of the ``dates``.
+
+    A client is in all reports from a landing until ``days`` after the record's
+    date.  Each such span leaves out the days that the client's earlier ones cover, so no
+    report meets a client twice and equal spans are added up before they meet the reports.
+    """
+    earlier = Window.partitionBy("ip").orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
+    until = F.date_add("date", days)
+    spans = clients.select(F.greatest("landed", F.date_add(F.max(until).over(earlier), 1)).alias("since"), until.alias("until"))
+    return spans.where("since <= until").groupBy("since", "until").agg(F.count(F.lit(1)).alias("clients")).join(
+        dates, F.col("report_date").between(F.col("since"), F.col("until"))).select("report_date", "clients")
+
+
 def report_history(records: DataFrame, days: int) -> DataFrame:
     """The report of every date in the records, from what had landed by then.
 
@@ -514,8 +531,8 @@ def report_history(records: DataFrame, days: int) -> DataFrame:
     dates = held(counts.select(F.col("date").alias("report_date")).distinct())
     counts_in = (F.col("landed") <= F.col("report_date")) & (F.col("date") >= F.date_sub("report_date", days))
     per_report = counts.join(dates, counts_in)
-    rows = reports(per_report, clients.join(dates, counts_in).select("report_date", "ip").distinct(), days)
-    daily = per_report.groupBy("report_date", "date").agg(F.sum("requests").alias("requests"))
+    rows = reports(per_report, clients_of_reports(clients, dates, days), days)
+    daily = per_report.where("hour IS NOT NULL").groupBy("report_date", "date").agg(F.sum("requests").alias("requests"))
     every = rows.withColumn("date", F.explode(F.sequence(F.date_sub("report_date", days), "report_date")))
     last = F.max("report_date").over(Window.partitionBy("date"))
     return every.join(daily, ["report_date", "date"], "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -159,3 +160,26 @@ def test_distinct_ip_estimate_is_exact_when_small_and_close_when_large(spark, tm
     large = rows[dt.date(2026, 12, 30)]
     assert large.requests == 80_000
     assert abs(large.unique_ips - 40_000) <= 0.05 * 40_000
+
+
+def test_reports_of_a_history_count_each_client_once(spark):
+    # Made-up requests: client, landing day and own day in January, hour and country.
+    seen = [("a", 1, 1, 5, "UK"), ("a", 1, 1, 5, "UK"), ("a", 2, 2, 6, "DE"), ("a", 9, 9, 6, "DE"), ("b", 3, 1, 7, "DE"),
+            ("b", 9, 2, 7, "DE"), ("b", 4, 6, 5, "UK"), ("", 3, 3, 5, "UK"), ("c", 5, 5, 1, "DE"), ("c", 5, 3, 2, "DE")]
+    day, days = (lambda n: dt.date(2024, 1, n)), 3
+    records = spark.createDataFrame(
+        [(f"DIST.2024-01-{landed:02d}-00.x.gz", day(own), hour, country, ip, "Desktop", 200, "HTTPS", "Hit")
+         for ip, landed, own, hour, country in seen],
+        "file_name string, date date, hour int, country string, ip string, device string, status bigint, "
+        "protocol string, result_type string")
+    history = T.report_history(records, days)
+    got = {(r.report_date, r.total_requests, r.unique_ips) for r in history.collect()}
+    expected = set()
+    for n in {own for _, _, own, *_ in seen}:
+        ips = [ip for ip, landed, own, *_ in seen if landed <= n <= own + days]
+        if ips:
+            expected.add((day(n), len(ips), len({*ips} - {""})))
+    assert got == expected
+    # No copy of a client for every report travels between tasks.
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ip#" in plan and not re.search(r"hashpartitioning\(report_date#\d+, ip#", plan)
