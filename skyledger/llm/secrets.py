op4_secret_scan: texts are searched for secrets once instead of twice

Symptom: the secret scan used about twice the CPU time that searching the texts takes.
Evidence: two stages of 84 and 91 CPU seconds each ran all patterns over all 256,410 texts, one to count the owners of each value and one for the spans; 353 task seconds and 347 JVM CPU seconds a GB.
Fix: the candidates found in the texts, a few thousand rows there, are saved in the checkpoint folder, and both steps read them from it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 417 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4460 -> 1280 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.09 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 274 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 35 -> 68 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import checkpoint_root
+
 # Kind, pattern, group that holds the value, and the least length of the value.
 KINDS = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -46,8 +48,12 @@ def find_secrets(docs: DataFrame, example_owners: int = 3) -> DataFrame:
     A value that ``example_owners`` or more sources hold is a copied example;
     one that a single source holds looks live.  ``owners`` has the number of
     sources that hold each span's value.  Null texts have no secrets.
+
+    The candidates are saved, as both their owners and the spans come from them;
+    texts are searched once.
     """
-    spans = candidates(docs)
+    checkpoint_root(docs.sparkSession)
+    spans = candidates(docs).checkpoint()
     owners = spans.groupBy("value", "source").agg(F.count("*").alias("n")).groupBy("value").agg(
         F.count("*").alias("owners")).withColumnRenamed("value", "of")
     spans = spans.join(owners, F.col("value") == F.col("of")).where(
