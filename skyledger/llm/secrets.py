op4_secret_scan: two of the secret patterns pass over ordinary text faster

Symptom: nearly all of the secret scan's CPU time went into two of its four patterns.
Evidence: over 168 million characters, the patterns for assigned and for long mixed values took about 2 s each, beside 0.6 s for hexadecimal values and next to nothing for access keys.
Fix: the first pattern looks at the first letter before it tries its five words. The second runs only on texts that have a digit within a long run, which every such value has. The new test guards that no value is missed; it holds for the former pattern too.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 417 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4460 -> 1280 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 6.09 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 274 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 35 -> 68 MB.

@@ -9,12 +9,14 @@ from skyledger.session import checkpoint_root
 
 # Kind, pattern, group that holds the value, and the least length of the value.
 KINDS = [
-    ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", r"""(?=[pPsStTaA])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
     # Long mixed strings count unless they are copied examples.
     ("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}", 0, 32),
 ]
+# A digit within a long run, as every "mixed" value has.  Texts without one are passed over much faster.
+DIGIT_IN_RUN = r"[0-9](?:[A-Za-z0-9+/_-]{15}|(?<=[A-Za-z0-9+/_-]{17}))"
 
 
 def _labelled(kind: str, rank: int):
@@ -37,7 +39,8 @@ def candidates(docs: DataFrame) -> DataFrame:
                 F.when(F.length(s["value"]) >= least, F.concat(a["out"], F.array(F.struct(
                     (a["at"] + F.length(s["gap"])).alias("start"), (a["at"] + F.length(s["gap"]) + F.length(s["hit"])).alias("end"),
                     s["value"].alias("value"))))).otherwise(a["out"]).alias("out")), lambda a: a["out"])
-        found.append(F.when(F.col("text").rlike(pattern), F.transform(moved, _labelled(kind, rank))))
+        likely = F.col("text").rlike(DIGIT_IN_RUN) if kind == "mixed" else F.lit(True)
+        found.append(F.when(likely & F.col("text").rlike(pattern), F.transform(moved, _labelled(kind, rank))))
     spans = F.flatten(F.array_compact(F.array(*found)))
     return docs.select("doc_id", "source", F.explode(spans).alias("s")).select("doc_id", "source", "s.*")
 
